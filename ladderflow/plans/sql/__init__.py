@@ -1,0 +1,20 @@
+"""Reference SQL for the reports whose result SQL can state exactly.
+
+Each `<report>.sql` file computes the same rows as the job of that name, in
+plain SQL over the landed and stored tables registered as views under their
+table names. The tests run them on DuckDB and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_queries() -> dict[str, str]:
+    """Report name -> SQL text."""
+    folder = resources.files(__name__)
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in folder.iterdir()
+        if entry.name.endswith(".sql")
+    }
