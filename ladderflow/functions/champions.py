@@ -28,9 +28,24 @@ def fold_name(name: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).casefold()
 
 
-@F.pandas_udf(T.StringType())
-def _fold_names(names: pd.Series) -> pd.Series:
-    return names.map(fold_name, na_action="ignore")
+def _make_fold_udf():
+    """The fold as a pandas UDF whose code travels with the task.
+
+    The function is local, so it is serialised by value: executors need only
+    the standard library and pandas, not this package.
+    """
+
+    def fold_names(names: pd.Series) -> pd.Series:
+        def fold(name: str) -> str:
+            decomposed = unicodedata.normalize("NFKD", name)
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).casefold()
+
+        return names.map(fold, na_action="ignore")
+
+    return F.pandas_udf(fold_names, T.StringType())
+
+
+_fold_names = _make_fold_udf()
 
 
 def champion_key_map(df: DataFrame, name_col: str = "championName") -> DataFrame:
