@@ -1,0 +1,2 @@
+-- The stored leaderboard, every row and column.
+SELECT * FROM players ORDER BY leaderboardRank ASC NULLS FIRST
