@@ -16,11 +16,21 @@ from ladderflow.operators.ladder import board_rows, ladder_entries, rank_snapsho
 LADDER = ["platform", "queue"]
 
 
+def _number(snaps: DataFrame) -> DataFrame:
+    """Number snapshots per ladder in (fetched_at, fetch_id) order.
+
+    The numbering sorts only (ladder, fetched_at, fetch_id); the boards join
+    back on fetch_id afterwards.
+    """
+    w = Window.partitionBy(*LADDER).orderBy("fetched_at", "fetch_id")
+    seq = snaps.select(*LADDER, "fetched_at", "fetch_id").withColumn("_seq", F.row_number().over(w))
+    return snaps.join(seq.select("fetch_id", "_seq"), "fetch_id")
+
+
 def _numbered_snapshots(pages: DataFrame) -> DataFrame:
     """Distinct successful snapshots with at least one kept row, numbered per ladder."""
     snaps = rank_snapshots(pages).dropDuplicates(["fetch_id"]).where(F.col("kept") > 0)
-    w = Window.partitionBy(*LADDER).orderBy("fetched_at", "fetch_id")
-    return snaps.withColumn("_seq", F.row_number().over(w))
+    return _number(snaps)
 
 
 def ladder_rank_movement(pages: DataFrame) -> DataFrame:
@@ -47,17 +57,15 @@ def ladder_rank_movement(pages: DataFrame) -> DataFrame:
 
 def ladder_churn(pages: DataFrame) -> DataFrame:
     """Players entering, leaving and staying in a ladder's top 100 between consecutive snapshots."""
-    snaps = _numbered_snapshots(pages)
+    snaps = rank_snapshots(pages).dropDuplicates(["fetch_id"]).where(F.col("kept") > 0)
     sets = snaps.select(
         *LADDER,
         "fetch_id",
         "fetched_at",
-        "_seq",
         F.array_distinct(F.filter(F.col("board.puuid"), lambda p: p.isNotNull())).alias("_set"),
     ).where(F.size("_set") > 0)
     # Re-number over non-empty sets only, so "previous" skips empty snapshots.
-    w = Window.partitionBy(*LADDER).orderBy("fetched_at", "fetch_id")
-    sets = sets.withColumn("_seq", F.row_number().over(w))
+    sets = _number(sets.drop("_seq"))
     prev = sets.select(*LADDER, (F.col("_seq") + 1).alias("_seq"), F.col("_set").alias("_prev"))
     pairs = sets.join(prev, [*LADDER, "_seq"], "inner")
     return pairs.select(

@@ -1,8 +1,12 @@
 """Per-player sequences: win/loss streaks and play sessions.
 
-Both are gaps-and-islands computations over one player's games in order: a
-flag marks where a new run (or session) begins, a running sum of the flags
-numbers the runs, and a grouped aggregation measures them.
+Both follow each player's games in order, which a plain window would do by
+sending all of a player's games to one task. One account can take part in a
+large share of all games, so the sequence is cut into buckets (a range of game
+ids, or of start times) and the row-level windows run per (player, bucket).
+What a bucket needs to know about the buckets before it (how many rows, of
+which outcome, or the latest end so far) comes from a per-bucket summary: a
+table with one row per player and bucket, whose own window per player is small.
 """
 
 from __future__ import annotations
@@ -12,44 +16,78 @@ from pyspark.sql import functions as F
 
 from ladderflow.operators.documents import current_participant_rows
 
+BEFORE = (Window.unboundedPreceding, -1)
+UPTO = (Window.unboundedPreceding, 0)
 
-def player_streaks(stored: DataFrame) -> DataFrame:
+
+def _prefix_before(summary: DataFrame, keys: list[str], order: str, cols: dict[str, str]) -> DataFrame:
+    """Add, for each bucket, `agg` of `col` over the earlier buckets of the same keys."""
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(*BEFORE)
+    out = summary
+    for name, (agg, col) in cols.items():
+        out = out.withColumn(name, agg(col).over(w))
+    return out
+
+
+def player_streaks(stored: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     """Longest win and loss streaks and the current streak per player, in matchId order.
 
     A null win ends any streak and belongs to none. `current` is the length of
     the run holding the last row: positive for wins, negative for losses, 0
     when the last row's win is null.
+
+    Runs are found by the row-number difference: for a row with outcome s,
+    (rows before it) - (rows before it with outcome s) is constant along a run
+    and changes whenever another outcome, or a null, comes between. Both counts
+    are a per-(player, bucket) row number plus the count of earlier buckets.
     """
-    rows = stored.select("puuid", "matchId", "win")
-    w = Window.partitionBy("puuid").orderBy("matchId")
-    starts = ~F.coalesce(F.lag("win").over(w).eqNullSafe(F.col("win")) & F.col("win").isNotNull(), F.lit(False))
-    runs = rows.withColumn("_run", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    lengths = runs.groupBy("puuid", "_run").agg(
-        F.first("win").alias("win"), F.count(F.lit(1)).alias("n"), F.max("matchId").alias("_end")
+    rows = stored.select("puuid", "matchId", "win", F.floor(F.col("matchId") / bucket_size).alias("_b"))
+    per_bucket = rows.groupBy("puuid", "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("win").alias("_nt"), F.count_if(~F.col("win")).alias("_nf")
+    )
+    offsets = _prefix_before(
+        per_bucket, ["puuid"], "_b", {"_before": (F.sum, "_n"), "_before_t": (F.sum, "_nt"), "_before_f": (F.sum, "_nf")}
+    ).select("puuid", "_b", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("_before", "_before_t", "_before_f")])
+    local = Window.partitionBy("puuid", "_b").orderBy("matchId")
+    local_state = Window.partitionBy("puuid", "_b", "win").orderBy("matchId")
+    numbered = rows.withColumn("_i", F.row_number().over(local)).withColumn("_j", F.row_number().over(local_state))
+    numbered = numbered.join(offsets, ["puuid", "_b"])
+    same_before = F.when(F.col("win"), F.col("_before_t")).when(~F.col("win"), F.col("_before_f"))
+    island = (F.col("_before") + F.col("_i")) - (same_before + F.col("_j"))
+    runs = (
+        numbered.where(F.col("win").isNotNull())
+        .groupBy("puuid", "win", island.alias("_island"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("matchId").alias("_end"))
     )
-    out = lengths.groupBy("puuid").agg(
-        F.sum("n").alias("games"),
-        F.coalesce(F.max(F.when(F.col("win"), F.col("n"))), F.lit(0)).cast("int").alias("longest_win"),
-        F.coalesce(F.max(F.when(~F.col("win"), F.col("n"))), F.lit(0)).cast("int").alias("longest_loss"),
-        F.max_by(F.struct("win", "n"), "_end").alias("_last"),
+    per_player = rows.groupBy("puuid").agg(
+        F.count(F.lit(1)).alias("games"), F.max_by("win", "matchId").alias("_last_win"), F.max("matchId").alias("_last")
     )
-    current = (
-        F.when(F.col("_last.win"), F.col("_last.n"))
-        .when(~F.col("_last.win"), -F.col("_last.n"))
-        .otherwise(F.lit(0))
+    run_stats = runs.groupBy("puuid").agg(
+        F.max(F.when(F.col("win"), F.col("n"))).alias("_lw"),
+        F.max(F.when(~F.col("win"), F.col("n"))).alias("_ll"),
+        F.max_by(F.struct("_end", "n"), "_end").alias("_tail"),
     )
+    out = per_player.join(run_stats, "puuid", "left")
+    tail = F.when(F.col("_tail._end") == F.col("_last"), F.col("_tail.n"))
+    current = F.when(F.col("_last_win"), tail).when(~F.col("_last_win"), -tail).otherwise(F.lit(0))
     return out.select(
-        "puuid", F.col("games").cast("bigint").alias("games"), "longest_win", "longest_loss", current.cast("int").alias("current")
+        "puuid",
+        F.col("games").cast("bigint").alias("games"),
+        F.coalesce("_lw", F.lit(0)).cast("int").alias("longest_win"),
+        F.coalesce("_ll", F.lit(0)).cast("int").alias("longest_loss"),
+        F.coalesce(current, F.lit(0)).cast("int").alias("current"),
     )
 
 
-def player_sessions(docs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def player_sessions(docs: DataFrame, gap_minutes: int = 30, bucket_ms: int = 86_400_000) -> DataFrame:
     """Each player's games grouped into sessions split by breaks of more than `gap_minutes`.
 
     A game opens a new session when it starts more than the gap after the
-    latest end among the earlier games. Earlier sessions all ended before the
-    current one began, so the latest end over all earlier games is the latest
-    end of the current session.
+    latest end among the earlier games (earlier sessions all ended before the
+    current one began, so that is the latest end of the current session).
+    Games are bucketed by start time (`bucket_ms`, a day by default); the
+    latest end before a bucket and the number of sessions opened before it come
+    from the per-bucket summary.
     """
     rows = current_participant_rows(docs, ["puuid", "win"], info_fields=("gameCreation", "gameDuration"))
     games = rows.where(
@@ -60,12 +98,26 @@ def player_sessions(docs: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "win",
         F.col("gameCreation").alias("_start"),
         (F.col("gameCreation") + F.col("gameDuration").cast("bigint") * 1000).alias("_end"),
+        F.floor(F.col("gameCreation") / bucket_ms).alias("_b"),
+    )
+    ends = games.groupBy("puuid", "_b").agg(F.max("_end").alias("_bucket_end"))
+    ends = _prefix_before(ends, ["puuid"], "_b", {"_end_before": (F.max, "_bucket_end")}).select("puuid", "_b", "_end_before")
+    local = Window.partitionBy("puuid", "_b").orderBy("_start", "match_ref", "_end")
+    with_prev = games.join(ends, ["puuid", "_b"]).withColumn(
+        "_local_prev", F.max("_end").over(local.rowsBetween(*BEFORE))
     )
-    w = Window.partitionBy("puuid").orderBy("_start", "match_ref", "_end")
-    prev_end = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    prev_end = F.greatest("_end_before", "_local_prev")
     opens = prev_end.isNull() | (F.col("_start") > prev_end + gap_minutes * 60 * 1000)
-    flagged = games.withColumn("_opens", opens.cast("int"))
-    numbered = flagged.withColumn("_session", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    flagged = with_prev.withColumn("_opens", opens.cast("int")).withColumn(
+        "_local_sessions", F.sum("_opens").over(local.rowsBetween(*UPTO))
+    )
+    opened = flagged.groupBy("puuid", "_b").agg(F.sum("_opens").alias("_opened"))
+    opened = _prefix_before(opened, ["puuid"], "_b", {"_opened_before": (F.sum, "_opened")}).select(
+        "puuid", "_b", F.coalesce("_opened_before", F.lit(0)).alias("_opened_before")
+    )
+    numbered = flagged.join(opened, ["puuid", "_b"]).withColumn(
+        "_session", F.col("_opened_before") + F.col("_local_sessions")
+    )
     sessions = numbered.groupBy("puuid", "_session").agg(
         F.min("_start").alias("_s"),
         F.max("_end").alias("_e"),

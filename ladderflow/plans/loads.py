@@ -189,22 +189,24 @@ def run_counts(players: DataFrame, histories: DataFrame, docs: DataFrame, stored
     key_counts = keys.join(known, ["matchId", "puuid"], "left").agg(
         F.count_if(F.col("_s").isNull()).alias("inserted"), F.count_if(F.col("_s").isNotNull()).alias("updated")
     )
-    parts = [
-        seeds.agg(F.count(F.lit(1)).alias("seeds")),
-        found.agg(F.count(F.lit(1)).alias("histories")),
-        refs.agg(F.count(F.lit(1)).alias("distinct_ids")),
-        current.agg(F.count(F.lit(1)).alias("documents")),
-        batch.agg(
-            F.count(F.lit(1)).alias("batch_rows"),
-            F.coalesce(F.max(upsert.batch_violations(batch).cast("int")), F.lit(0)).alias("_bad"),
-        ),
-        key_counts,
+    metrics = [
+        ("seeds", seeds.agg(F.count(F.lit(1)))),
+        ("histories", found.agg(F.count(F.lit(1)))),
+        ("distinct_ids", refs.agg(F.count(F.lit(1)))),
+        ("documents", current.agg(F.count(F.lit(1)))),
+        ("batch_rows", batch.agg(F.count(F.lit(1)))),
+        ("_bad", batch.agg(F.coalesce(F.max(upsert.batch_violations(batch).cast("bigint")), F.lit(0)))),
+        ("inserted", key_counts.select("inserted")),
+        ("updated", key_counts.select("updated")),
     ]
-    row = parts[0].withColumn("_k", F.lit(1))
-    for p in parts[1:]:
-        row = row.join(p.withColumn("_k", F.lit(1)), "_k")
+    # One (metric, value) row per count, pivoted into a single row: no join between the counts.
+    long = None
+    for name, frame in metrics:
+        part = frame.select(F.lit(name).alias("metric"), F.col(frame.columns[0]).cast("bigint").alias("value"))
+        long = part if long is None else long.unionByName(part)
+    row = long.groupBy().pivot("metric", [m for m, _ in metrics]).agg(F.first("value"))
     return row.select(
-        *[F.col(c).cast("bigint").alias(c) for c in ("seeds", "histories", "distinct_ids", "documents", "batch_rows", "inserted", "updated")],
+        *[F.col(c).alias(c) for c in ("seeds", "histories", "distinct_ids", "documents", "batch_rows", "inserted", "updated")],
         (F.col("_bad") > 0).alias("rejected"),
     )
 
