@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.operators.documents import current_documents
 from ladderflow.operators.history import recent_match_ids
+from ladderflow.session import checkpoint_root
 
 
 def document_players(docs: DataFrame) -> DataFrame:
@@ -32,6 +33,7 @@ def crawl_frontier(seeds: DataFrame, histories: DataFrame, docs: DataFrame, roun
     `count` refs of their latest successful history; every participant of
     those refs' current documents not reached before is reached in this round.
     """
+    checkpoint_root(docs.sparkSession)
     listed = recent_match_ids(histories, count).select("puuid", "match_ref").persist(StorageLevel.MEMORY_AND_DISK)
     edges = document_players(docs).persist(StorageLevel.MEMORY_AND_DISK)
     reached = seeds.select("puuid", F.lit(0).alias("round")).distinct().checkpoint()
@@ -55,6 +57,7 @@ def coplay_components(docs: DataFrame, max_iterations: int = 50) -> DataFrame:
     documents, until no label changes. Labels start as the player's own puuid,
     so each component ends labelled by its smallest puuid.
     """
+    checkpoint_root(docs.sparkSession)
     edges = document_players(docs).checkpoint()
     labels = edges.select("puuid").distinct().withColumn("component", F.col("puuid")).checkpoint()
     for _ in range(max_iterations):

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.operators.documents import current_participant_rows
+from ladderflow.session import checkpoint_root
 
 BEFORE = (Window.unboundedPreceding, -1)
 UPTO = (Window.unboundedPreceding, 0)
 
 
-def _prefix_before(summary: DataFrame, keys: list[str], order: str, cols: dict[str, str]) -> DataFrame:
+def _prefix_before(summary: DataFrame, keys: list[str], order: str, cols: dict[str, tuple]) -> DataFrame:
     """Add, for each bucket, `agg` of `col` over the earlier buckets of the same keys."""
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(*BEFORE)
     out = summary
@@ -87,7 +88,8 @@ def player_sessions(docs: DataFrame, gap_minutes: int = 30, bucket_ms: int = 86_
     current one began, so that is the latest end of the current session).
     Games are bucketed by start time (`bucket_ms`, a day by default); the
     latest end before a bucket and the number of sessions opened before it come
-    from the per-bucket summary.
+    from the per-bucket summary. The narrow game rows are checkpointed once,
+    since every pass reads them.
     """
     rows = current_participant_rows(docs, ["puuid", "win"], info_fields=("gameCreation", "gameDuration"))
     games = rows.where(
@@ -100,6 +102,10 @@ def player_sessions(docs: DataFrame, gap_minutes: int = 30, bucket_ms: int = 86_
         (F.col("gameCreation") + F.col("gameDuration").cast("bigint") * 1000).alias("_end"),
         F.floor(F.col("gameCreation") / bucket_ms).alias("_b"),
     )
+    # The game rows feed several passes; write them once to the checkpoint folder
+    # instead of re-reading and re-choosing the documents for each pass.
+    checkpoint_root(docs.sparkSession)
+    games = games.checkpoint()
     ends = games.groupBy("puuid", "_b").agg(F.max("_end").alias("_bucket_end"))
     ends = _prefix_before(ends, ["puuid"], "_b", {"_end_before": (F.max, "_bucket_end")}).select("puuid", "_b", "_end_before")
     local = Window.partitionBy("puuid", "_b").orderBy("_start", "match_ref", "_end")
