@@ -33,6 +33,11 @@ QUARANTINE = "quarantine"
 LEADERBOARD_COLUMNS = ["platform", "queue", *schemas.PLAYER_COLUMNS]
 
 
+# Batches with at most this many rows have their keys broadcast during the
+# merge, so untouched stored rows are never shuffled (see upsert.merge_into).
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
 class BatchRejected(RuntimeError):
     """A batch broke a stored-table constraint; nothing was written."""
 
@@ -121,9 +126,10 @@ def upsert_fields() -> tuple[str, ...]:
     return ("puuid", "summonerName", "championName", "win", "kills", "deaths", "assists")
 
 
-def check_batch(batch: DataFrame) -> int:
-    """Number of rows breaking a stored-table constraint (one action)."""
-    return batch.where(upsert.batch_violations(batch)).count()
+def check_batch(batch: DataFrame) -> tuple[int, int]:
+    """(rows, rows breaking a stored-table constraint), in one action."""
+    row = batch.agg(F.count(F.lit(1)).alias("n"), F.count_if(upsert.batch_violations(batch)).alias("bad")).first()
+    return row["n"], row["bad"]
 
 
 def upsert_batch(
@@ -139,10 +145,12 @@ def upsert_batch(
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = check_batch(batch)
+        rows, bad = check_batch(batch)
         if bad:
-            raise BatchRejected(f"{bad} batch rows break a stored-table constraint")
-        merged = upsert.merge_participants(stored, batch, order_cols, order_types)
+            raise BatchRejected(f"{bad} of {rows} batch rows break a stored-table constraint")
+        merged = upsert.merge_participants(
+            stored, batch, order_cols, order_types, broadcast_keys=rows <= BROADCAST_BATCH_ROWS
+        )
         store.publish(PARTICIPANTS, merged)
     finally:
         batch.unpersist()
@@ -225,8 +233,9 @@ def backfill(docs: DataFrame, stored: DataFrame, store: TableStore) -> LoadResul
         bad = rows.where(F.col("reason").isNotNull()).dropDuplicates(["fetch_id", "pos"])
         store.publish(QUARANTINE, bad)
         good = rows.where(F.col("reason").isNull())
+        small = good.count() <= BROADCAST_BATCH_ROWS
         merged = upsert.merge_participants(
-            stored, good, ["fetched_at", "fetch_id", "pos"], ["timestamp", "bigint", "int"]
+            stored, good, ["fetched_at", "fetch_id", "pos"], ["timestamp", "bigint", "int"], broadcast_keys=small
         )
         store.publish(PARTICIPANTS, merged)
     finally:
