@@ -15,7 +15,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,10 +91,14 @@ def regroup_champions(
     with a null label.
     """
     keyed = partial.withColumn(KEY, fold_column(name_col))
-    grouped = keyed.groupBy(*keys, KEY).agg(*[F.sum(c).alias(c) for c in sums], *merges)
-    labels = label_groups(keyed, name_col)
-    out = grouped.join(labels, grouped[KEY].eqNullSafe(labels[KEY]), "left").drop(labels[KEY])
-    return out.withColumnRenamed("_label", name_col).drop(KEY)
+    grouped = keyed.groupBy(*keys, KEY).agg(
+        F.min(name_col).alias("_label"), *[F.sum(c).alias(c) for c in sums], *merges
+    )
+    if keys:
+        # The label is the smallest spelling over every key, taken over the
+        # grouped rows themselves, so the input is read once.
+        grouped = grouped.withColumn("_label", F.min("_label").over(Window.partitionBy(KEY)))
+    return grouped.withColumnRenamed("_label", name_col).drop(KEY)
 
 
 def win_rate_percent(wins: str | Column, plays: str | Column) -> Column:

@@ -76,7 +76,19 @@ def champion_stats_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     return export_json(spark, table, out_dir or work_folder(spark, "champion_stats_export"))
 
 
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def export_json(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
-    """Write `df` as JSON lines with null fields present, and read the records back."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(out_dir)
+    """Write `df` as JSON lines with null fields present, and read the records back.
+
+    Timestamps are written as ISO-8601 UTC text with microseconds, so the
+    records hold the stored values exactly.
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("ignoreNullFields", "false")
+        .option("timestampFormat", ISO_MICROS)
+        .json(out_dir)
+    )
     return spark.read.schema(df.schema).json(out_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ladderflow.operators import sequences
-from ladderflow.plans.sql import reference_queries
+from ladderflow.plans import reference_queries
 from ladderflow.sources import read_match_docs, read_participant_stats
 from tests.compare import diff, duckdb_views, spark_rows, sql_rows
 from tests.conftest import data_dir
