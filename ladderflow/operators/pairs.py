@@ -10,7 +10,7 @@ over the small per-spelling result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import KEY, fold_column, ratio
@@ -24,12 +24,33 @@ def _pairs(parts: Column, keep, emit) -> Column:
     )
 
 
-def _spelling_labels(current: DataFrame, parts: Column) -> DataFrame:
-    """(spelling, key, label) over the champion names of the kept participant rows."""
-    spellings = current.select(F.explode(parts["championName"]).alias("_spelling")).distinct()
-    keyed = spellings.withColumn(KEY, fold_column("_spelling"))
-    labels = keyed.groupBy(KEY).agg(F.min("_spelling").alias("_label"))
-    return keyed.join(labels, KEY)
+def _pair_and_name_counts(current: DataFrame, parts: Column, keep, pair) -> DataFrame:
+    """One aggregation over the documents giving both pair counts and the names seen.
+
+    Each document emits its kept names (kind 's') and its pairs (kind 'p') in
+    one explode, so the documents are read once; the pair counts and the label
+    spellings are then both taken from the small aggregated result.
+    """
+    singles = F.transform(
+        parts,
+        lambda p: F.struct(
+            F.lit("s").alias("kind"),
+            F.lit(None).cast("string").alias("position"),
+            p["championName"].alias("a"),
+            F.lit(None).cast("string").alias("b"),
+            F.lit(False).alias("win"),
+        ),
+    )
+    rows = current.select(F.explode(F.concat(singles, _pairs(parts, keep, pair))).alias("x"))
+    return rows.groupBy("x.kind", "x.position", "x.a", "x.b").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("x.win").alias("wins")
+    )
+
+
+def _labels(counts: DataFrame) -> DataFrame:
+    """(spelling, key, label) over the names seen in the kept rows."""
+    keyed = counts.where(F.col("kind") == "s").select(F.col("a").alias("_spelling")).withColumn(KEY, fold_column("_spelling"))
+    return keyed.withColumn("_label", F.min("_spelling").over(Window.partitionBy(KEY)))
 
 
 def champion_matchups(docs: DataFrame) -> DataFrame:
@@ -42,27 +63,22 @@ def champion_matchups(docs: DataFrame) -> DataFrame:
         & p["teamPosition"].isNotNull()
         & (p["teamPosition"] != ""),
     )
-    pairs = current.select(
-        F.explode(
-            _pairs(
-                parts,
-                lambda a, i, b, j: (a["teamId"] != b["teamId"]) & (a["teamPosition"] == b["teamPosition"]),
-                lambda a, b: F.struct(
-                    a["teamPosition"].alias("position"),
-                    a["championName"].alias("a"),
-                    b["championName"].alias("b"),
-                    a["win"].alias("win"),
-                ),
-            )
-        ).alias("x")
-    )
-    counts = pairs.groupBy("x.position", "x.a", "x.b").agg(
-        F.count(F.lit(1)).alias("games"), F.count_if(F.col("x.win")).alias("wins")
+    counts = _pair_and_name_counts(
+        current,
+        parts,
+        lambda a, i, b, j: (a["teamId"] != b["teamId"]) & (a["teamPosition"] == b["teamPosition"]),
+        lambda a, b: F.struct(
+            F.lit("p").alias("kind"),
+            a["teamPosition"].alias("position"),
+            a["championName"].alias("a"),
+            b["championName"].alias("b"),
+            F.coalesce(a["win"], F.lit(False)).alias("win"),
+        ),
     )
-    labels = _spelling_labels(current, parts)
-    la = labels.select(F.col("_spelling").alias("a"), F.col(KEY).alias("ka"), F.col("_label").alias("championName"))
-    lb = labels.select(F.col("_spelling").alias("b"), F.col(KEY).alias("kb"), F.col("_label").alias("opponent"))
-    keyed = counts.join(la, "a").join(lb, "b")
+    labels = _labels(counts)
+    la = labels.select(F.col("_spelling").alias("a"), F.col("_label").alias("championName"))
+    lb = labels.select(F.col("_spelling").alias("b"), F.col("_label").alias("opponent"))
+    keyed = counts.where(F.col("kind") == "p").join(la, "a").join(lb, "b")
     out = keyed.groupBy("position", "championName", "opponent").agg(
         F.sum("games").cast("bigint").alias("games"), F.sum("wins").cast("bigint").alias("wins")
     )
@@ -73,24 +89,22 @@ def champion_synergy(docs: DataFrame) -> DataFrame:
     """Games and wins for each pair of champion groups on the same team."""
     current = current_documents(docs, (), ("championName", "teamId", "win"))
     parts = F.filter("participants", lambda p: p["championName"].isNotNull() & p["teamId"].isNotNull())
-    pairs = current.select(
-        F.explode(
-            _pairs(
-                parts,
-                lambda a, i, b, j: (i < j) & (a["teamId"] == b["teamId"]),
-                lambda a, b: F.struct(
-                    a["championName"].alias("a"),
-                    b["championName"].alias("b"),
-                    (F.coalesce(a["win"], F.lit(False)) & F.coalesce(b["win"], F.lit(False))).alias("win"),
-                ),
-            )
-        ).alias("x")
+    counts = _pair_and_name_counts(
+        current,
+        parts,
+        lambda a, i, b, j: (i < j) & (a["teamId"] == b["teamId"]),
+        lambda a, b: F.struct(
+            F.lit("p").alias("kind"),
+            F.lit(None).cast("string").alias("position"),
+            a["championName"].alias("a"),
+            b["championName"].alias("b"),
+            (F.coalesce(a["win"], F.lit(False)) & F.coalesce(b["win"], F.lit(False))).alias("win"),
+        ),
     )
-    counts = pairs.groupBy("x.a", "x.b").agg(F.count(F.lit(1)).alias("games"), F.count_if("x.win").alias("wins"))
-    labels = _spelling_labels(current, parts)
+    labels = _labels(counts)
     la = labels.select(F.col("_spelling").alias("a"), F.col(KEY).alias("ka"), F.col("_label").alias("la"))
     lb = labels.select(F.col("_spelling").alias("b"), F.col(KEY).alias("kb"), F.col("_label").alias("lb"))
-    keyed = counts.join(la, "a").join(lb, "b").where(F.col("ka") != F.col("kb"))
+    keyed = counts.where(F.col("kind") == "p").join(la, "a").join(lb, "b").where(F.col("ka") != F.col("kb"))
     out = keyed.groupBy(
         F.least("la", "lb").alias("champion_a"), F.greatest("la", "lb").alias("champion_b")
     ).agg(F.sum("games").cast("bigint").alias("games"), F.sum("wins").cast("bigint").alias("wins"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderflow.functions.champions import KEY, ratio, with_champion_key
+from ladderflow.functions.champions import KEY, champion_key_map, ratio
 from ladderflow.operators.documents import current_participant_rows
 
 
@@ -57,15 +57,19 @@ def participant_rank_enrichment(stored: DataFrame, players: DataFrame) -> DataFr
 
 
 def _player_champion_counts(stored: DataFrame) -> DataFrame:
-    """(puuid, champion group label, rows, wins) with labels taken over the whole table."""
+    """(puuid, champion group label, rows, wins) with labels taken over the whole table.
+
+    The fact table is first reduced to one row per (player, spelling). The
+    spelling map (one row per distinct spelling) carries each group's label,
+    the smallest spelling of the group, so the label needs no second pass.
+    """
     named = stored.where(F.col("championName").isNotNull())
     per_spelling = named.groupBy("puuid", "championName").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("win")).alias("w")
     )
-    keyed = with_champion_key(per_spelling)
-    labels = keyed.groupBy(KEY).agg(F.min("championName").alias("_label"))
-    per_champion = keyed.groupBy("puuid", KEY).agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
-    return per_champion.join(labels, KEY).select("puuid", F.col("_label").alias("champion"), "n", "w")
+    mapping = champion_key_map(per_spelling).withColumn("_label", F.min("_spelling").over(Window.partitionBy(KEY)))
+    labelled = per_spelling.join(mapping, per_spelling["championName"] == mapping["_spelling"])
+    return labelled.groupBy("puuid", F.col("_label").alias("champion")).agg(F.sum("n").alias("n"), F.sum("w").alias("w"))
 
 
 def _with_top(counts: DataFrame) -> DataFrame:
