@@ -124,3 +124,33 @@ def player_first_last_seen(docs: DataFrame) -> DataFrame:
         "games",
         "platforms",
     )
+
+
+def player_form(stored: DataFrame, last: int = 20) -> DataFrame:
+    """Each player's win rate over their last `last` stored games next to their overall rate.
+
+    Games are ordered by matchId (game ids rise with time); rows with a null
+    win count as games but not wins. The cut is a per-player top-k, which
+    Spark limits inside each task before the shuffle, so a very active player
+    sends at most `last` rows per task.
+    """
+    overall = stored.groupBy("puuid").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("win")).alias("wins")
+    )
+    w = Window.partitionBy("puuid").orderBy(F.desc("matchId"))
+    recent = (
+        stored.select("puuid", "matchId", "win")
+        .withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") <= last)
+        .groupBy("puuid")
+        .agg(F.count(F.lit(1)).alias("recent_games"), F.count_if(F.col("win")).alias("recent_wins"))
+    )
+    out = overall.join(recent, "puuid")
+    return out.select(
+        "puuid",
+        "games",
+        ratio("wins", "games").alias("win_rate"),
+        "recent_games",
+        ratio("recent_wins", "recent_games").alias("recent_win_rate"),
+        (ratio("recent_wins", "recent_games") - ratio("wins", "games")).alias("form"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import regroup_champions, win_rate_percent
@@ -92,3 +92,29 @@ def winrate_by_duration(rows: DataFrame, bucket_minutes: int = 5) -> DataFrame:
         F.col("wins").cast("bigint").alias("wins"),
         (F.col("wins") / F.col("games")).alias("win_rate"),
     )
+
+
+def champion_pick_trend(rows: DataFrame, days: int = 7) -> DataFrame:
+    """Daily pick share per champion group, with its mean over the last `days` days.
+
+    `rows` are participant rows with `day` and a non-null championName. share
+    = the group's picks / all picks that day; share_avg is the mean share over
+    the `days` days ending that day, counting days without picks of the group
+    as 0. The window runs over one row per (group, day), which is small.
+    """
+    partial = rows.groupBy("day", "championName").agg(F.count(F.lit(1)).alias("picks"))
+    daily = regroup_champions(partial, ["day"], ["picks"])
+    totals = daily.groupBy("day").agg(F.sum("picks").alias("_total"))
+    shares = daily.join(totals, "day").withColumn("share", F.col("picks") / F.col("_total"))
+    w = (
+        Window.partitionBy("championName")
+        .orderBy(F.unix_date("day"))
+        .rangeBetween(-(days - 1), 0)
+    )
+    return shares.select(
+        "day",
+        "championName",
+        F.col("picks").cast("bigint").alias("picks"),
+        "share",
+        (F.sum("share").over(w) / F.lit(float(days))).alias("share_avg"),
+    )

@@ -92,3 +92,10 @@ def export_json(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
         .json(out_dir)
     )
     return spark.read.schema(df.schema).json(out_dir)
+
+
+def champion_pick_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily pick share per champion group with its seven-day mean, from current documents."""
+    rows = _current_rows(spark, tables_dir, ["championName"], ["gameCreation"])
+    rows = rows.where(F.col("championName").isNotNull() & F.col("gameCreation").isNotNull())
+    return stats.champion_pick_trend(rows.withColumn("day", F.to_date(F.timestamp_millis("gameCreation"))))

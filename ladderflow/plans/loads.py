@@ -154,6 +154,7 @@ def upsert_batch(
         store.publish(PARTICIPANTS, merged)
     finally:
         batch.unpersist()
+    log.info("upsert: %d batch rows merged", rows)
     return store.read(PARTICIPANTS, schemas.PARTICIPANT_STATS)
 
 
@@ -182,8 +183,15 @@ def match_load(
         log.info("match load: no seed players, nothing to do")
         return LoadResult(table=stored, counts={"seeds": 0})
     refs, current, batch = seed_batch(seeds, histories, docs, count)
+    counts = {
+        "seeds": seeds.count(),
+        "distinct_ids": refs.count(),
+        "documents": current.count(),
+    }
     table = upsert_batch(stored, batch, store, ["match_ref", "pos"], ["string", "int"])
-    return LoadResult(table=table)
+    counts["rows_written"] = table.count()
+    log.info("match load: %s", counts)
+    return LoadResult(table=table, counts=counts)
 
 
 def run_counts(players: DataFrame, histories: DataFrame, docs: DataFrame, stored: DataFrame, limit: int = 20, count: int = 10) -> DataFrame:
@@ -230,10 +238,11 @@ def backfill(docs: DataFrame, stored: DataFrame, store: TableStore) -> LoadResul
     rows = document_rows(docs).withColumn("reason", upsert.violation_reason())
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        tally = rows.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("good")).first()
         bad = rows.where(F.col("reason").isNotNull()).dropDuplicates(["fetch_id", "pos"])
         store.publish(QUARANTINE, bad)
         good = rows.where(F.col("reason").isNull())
-        small = good.count() <= BROADCAST_BATCH_ROWS
+        small = tally["good"] <= BROADCAST_BATCH_ROWS
         merged = upsert.merge_participants(
             stored, good, ["fetched_at", "fetch_id", "pos"], ["timestamp", "bigint", "int"], broadcast_keys=small
         )
@@ -241,7 +250,13 @@ def backfill(docs: DataFrame, stored: DataFrame, store: TableStore) -> LoadResul
     finally:
         rows.unpersist()
     table = store.read(PARTICIPANTS, schemas.PARTICIPANT_STATS)
-    return LoadResult(table=table)
+    counts = {
+        "rows_read": tally["read"],
+        "quarantined": store.read(QUARANTINE, bad.schema).count(),
+        "rows_written": table.count(),
+    }
+    log.info("backfill: %s", counts)
+    return LoadResult(table=table, counts=counts)
 
 
 # --- jobs over a folder of landed tables ------------------------------------

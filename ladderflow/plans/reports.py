@@ -251,3 +251,8 @@ def approx_distinct_listed_matches(spark: SparkSession, tables_dir: str) -> Data
 def sampled_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Champion win rates estimated from a 10% sample of current documents."""
     return approx.sampled_win_rates(read_match_docs(spark, tables_dir))
+
+
+def player_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's win rate over their last 20 stored games next to their overall rate."""
+    return players.player_form(read_participant_stats(spark, tables_dir))
