@@ -35,7 +35,8 @@ LEADERBOARD_COLUMNS = ["platform", "queue", *schemas.PLAYER_COLUMNS]
 
 # Batches with at most this many rows have their keys broadcast during the
 # merge, so untouched stored rows are never shuffled (see upsert.merge_into).
-BROADCAST_BATCH_ROWS = 2_000_000
+# 100,000 keys are a few megabytes; larger batches take the shuffle merge.
+BROADCAST_BATCH_ROWS = 100_000
 
 
 class BatchRejected(RuntimeError):
@@ -90,6 +91,7 @@ def refresh_leaderboards(
         "last_updated", F.lit(stamp).cast("timestamp")
     ).select(*LEADERBOARD_COLUMNS)
     counts = {f"{r.platform}/{r.queue}": (r.selected, r.kept, r.accepted) for r in report.collect()}
+    table = accepted.limit(0)
     if any(v[2] for v in counts.values()):
         new = accepted
         if previous is not None:
@@ -97,9 +99,12 @@ def refresh_leaderboards(
             kept_old = previous.join(replaced, ["platform", "queue"], "left_anti").select(*LEADERBOARD_COLUMNS)
             new = new.unionByName(kept_old)
         store.publish(LEADERBOARDS, new)
+        # This run's boards are the rows of the new version stamped with this run's time.
+        published = store.read(LEADERBOARDS, new.schema)
+        table = published.where(F.col("last_updated") == F.lit(stamp).cast("timestamp"))
     snaps.unpersist()
-    log.info("leaderboard refresh: %s", counts)
-    return LoadResult(table=accepted, counts=counts)
+    log.info("leaderboard refresh (selected, kept, accepted): %s", counts)
+    return LoadResult(table=table, counts=counts)
 
 
 # --- participant batches ----------------------------------------------------
@@ -183,6 +188,10 @@ def match_load(
         log.info("match load: no seed players, nothing to do")
         return LoadResult(table=stored, counts={"seeds": 0})
     refs, current, batch = seed_batch(seeds, histories, docs, count)
+    # Both are at most limit * count rows; keeping them makes the counts cheap.
+    refs = refs.persist(StorageLevel.MEMORY_AND_DISK)
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = document_rows(current)
     counts = {
         "seeds": seeds.count(),
         "distinct_ids": refs.count(),
@@ -190,6 +199,8 @@ def match_load(
     }
     table = upsert_batch(stored, batch, store, ["match_ref", "pos"], ["string", "int"])
     counts["rows_written"] = table.count()
+    refs.unpersist()
+    current.unpersist()
     log.info("match load: %s", counts)
     return LoadResult(table=table, counts=counts)
 
