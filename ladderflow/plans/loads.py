@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ladderflow import schemas
 from ladderflow.functions.fetches import latest_per_key, successful
@@ -51,6 +52,21 @@ class LoadResult:
     counts: dict[str, object] = field(default_factory=dict)
 
 
+def init_tables(store: TableStore) -> list[str]:
+    """Create the stored tables (empty, with their fixed schemas) where they do not exist yet."""
+    made = []
+    for name, schema in ((PARTICIPANTS, schemas.PARTICIPANT_STATS), (PLAYERS, schemas.PLAYERS), (LEADERBOARDS, _leaderboard_schema())):
+        if store.create_if_absent(name, schema):
+            made.append(name)
+    return made
+
+
+def _leaderboard_schema() -> T.StructType:
+    return T.StructType(
+        [T.StructField("platform", T.StringType()), T.StructField("queue", T.StringType()), *schemas.PLAYERS.fields]
+    )
+
+
 def _as_of(as_of: dt.datetime | None) -> dt.datetime:
     return as_of or dt.datetime.now(dt.timezone.utc)
 

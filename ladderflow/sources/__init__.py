@@ -1,6 +1,7 @@
 """Readers for landed API responses and the stored tables, and the versioned table store."""
 
 from ladderflow.sources.landed import (
+    read_database_table,
     read_ladder_pages,
     read_match_docs,
     read_match_histories,
@@ -13,6 +14,7 @@ from ladderflow.sources.store import TableStore
 
 __all__ = [
     "TableStore",
+    "read_database_table",
     "read_ladder_pages",
     "read_match_docs",
     "read_match_histories",

@@ -54,3 +54,15 @@ def read_participant_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "players"), "players")
+
+
+def read_database_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
+    """Read a stored table (`participant_stats` or `players`) from an existing database over JDBC.
+
+    Only the table's known columns are selected, in the fixed schema's types,
+    so the rest of the jobs see the same DataFrame as from parquet. The JDBC
+    driver of the database must be on Spark's classpath.
+    """
+    schema = schemas.LANDED[name]
+    table = spark.read.jdbc(url, name, properties=properties)
+    return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -77,6 +77,13 @@ class TableStore:
             return None
         return self.spark.read.schema(schema).parquet(path)
 
+    def create_if_absent(self, name: str, schema) -> bool:
+        """Publish an empty version of a table that has none yet; True if one was made."""
+        if self.versions(name) or self.initial.get(name):
+            return False
+        self.publish(name, self.spark.createDataFrame([], schema))
+        return True
+
     def publish(self, name: str, df: DataFrame, version: int | None = None) -> int:
         """Write `df` as a new committed version and return its number.
 

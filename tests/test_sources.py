@@ -40,3 +40,13 @@ def test_store_ignores_uncommitted_attempts(spark, scratch):
     os.makedirs(os.path.join(scratch, "t", "v00000002_0123456789ab"))
     assert store.versions("t") == [1]
     assert store.read("t", "x long").count() == 2
+
+
+def test_init_tables_creates_empty_typed_tables_once(spark, scratch):
+    from ladderflow.plans import loads
+
+    store = TableStore(spark, scratch)
+    assert sorted(loads.init_tables(store)) == ["leaderboards", "participant_stats", "players"]
+    assert loads.init_tables(store) == []
+    table = store.read("participant_stats", schemas.PARTICIPANT_STATS)
+    assert table.count() == 0 and table.schema == schemas.PARTICIPANT_STATS
