@@ -64,6 +64,14 @@ class TableStore:
         versions = self.versions(name)
         return versions[-1] if versions else None
 
+    def version_paths(self, name: str, after: int | None = None) -> dict[int, str]:
+        """Committed version number -> folder, for versions newer than `after`."""
+        return {
+            number: f"{self._table_dir(name)}/{folder}"
+            for number, folder in sorted(self._committed(name).items())
+            if after is None or number > after
+        }
+
     def current_path(self, name: str) -> str | None:
         committed = self._committed(name)
         if not committed:

@@ -34,14 +34,15 @@ def test_continuous_load_ignores_batch_boundaries_and_restarts(spark, scratch):
     # First run sees half the files, one per micro-batch; the second run resumes from the checkpoint.
     for f in files[:3]:
         os.link(os.path.join(staged, f), os.path.join(landing, f))
-    run_continuous_load(spark, landing, stored, work, files_per_batch=1)
+    first = run_continuous_load(spark, landing, stored, work, files_per_batch=1)
+    first.compact(3)
     for f in files[3:]:
         os.link(os.path.join(staged, f), os.path.join(landing, f))
     load = run_continuous_load(spark, landing, stored, work, files_per_batch=1)
     streamed = spark_rows(load.table())
     backfilled = spark_rows(loads.backfill(docs, stored, TableStore(spark, os.path.join(scratch, "batch"))).table)
     assert streamed == backfilled
-    assert len(load.store.versions("participant_state")) == 6
+    assert len(load.store.versions(load.DELTAS)) == 6
     # Running again over the same input changes nothing.
     again = run_continuous_load(spark, landing, stored, work, files_per_batch=1)
     assert spark_rows(again.table()) == streamed
