@@ -9,6 +9,7 @@ from ladderflow.session import work_folder
 from ladderflow.sources import TableStore
 from ladderflow.sources.landed import table_path
 from ladderflow.streaming.runner import drain_to_parquet, drain_with_batches, read_stream
+from ladderflow.streaming.state import DeltaTable
 
 SOURCES = {"ladder": "ladder_pages", "history": "match_histories", "match": "match_docs", "summoner": "summoner_docs"}
 
@@ -39,39 +40,32 @@ def outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+WINDOW_COUNTS = "source string, window_start timestamp, http_status int, requests bigint"
+
+
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("source", "window_start", "http_status").agg(F.sum("requests").cast("bigint").alias("requests"))
+
+
 class WindowCounts:
-    """Requests per (source, 15-minute window, status), summed across micro-batches.
+    """Requests per (source, window, status), summed across micro-batches in a `DeltaTable`.
 
-    Each fetch passes the de-duplication once, so its count is added once; the
-    totals are published as one table version per micro-batch.
+    Each fetch passes the de-duplication once, so its count is added once.
     """
 
-    TABLE = "fetch_windows"
-
     def __init__(self, spark: SparkSession, store: TableStore, minutes: int = 15):
-        self.spark = spark
-        self.store = store
         self.minutes = minutes
+        schema = spark.createDataFrame([], WINDOW_COUNTS).schema
+        self.counts = DeltaTable(spark, store, "fetch_windows", schema, _sum_counts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in self.store.versions(self.TABLE):
-            return
         counts = batch.groupBy(
             "source", F.window("fetched_at", f"{self.minutes} minutes").start.alias("window_start"), "http_status"
-        ).agg(F.count(F.lit(1)).alias("requests"))
-        previous = self.store.read(self.TABLE, counts.schema)
-        merged = counts if previous is None else previous.unionByName(counts)
-        totals = merged.groupBy("source", "window_start", "http_status").agg(F.sum("requests").alias("requests"))
-        self.store.publish(self.TABLE, totals, version=version)
+        ).agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
+        self.counts.append(counts, batch_id + 1)
 
     def table(self) -> DataFrame:
-        path = self.store.current_path(self.TABLE)
-        if path is None:
-            return self.spark.createDataFrame([], "source string, window_start timestamp, http_status int, requests bigint")
-        return self.spark.read.parquet(path).select(
-            "source", "window_start", "http_status", F.col("requests").cast("bigint").alias("requests")
-        )
+        return self.counts.read()
 
 
 def streaming_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:

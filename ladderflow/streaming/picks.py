@@ -4,7 +4,7 @@ A document counts for the hour its game ended in only if it landed within the
 allowed delay after that hour ends; later fetches are dropped. Each match
 counts once, through its earliest counting fetch, whatever order fetches
 arrive in: the state keeps, per match ref, the counting fetch that is first by
-(fetched_at, fetch_id), with its per-spelling picks.
+(fetched_at, fetch_id), with its picks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderflow import schemas
 from ladderflow.functions.champions import regroup_champions
 from ladderflow.functions.fetches import earliest_per_key, successful
 from ladderflow.operators.documents import participants_of
@@ -19,6 +20,7 @@ from ladderflow.session import work_folder
 from ladderflow.sources import TableStore
 from ladderflow.sources.landed import table_path
 from ladderflow.streaming.runner import drain_with_batches, read_stream
+from ladderflow.streaming.state import DeltaTable
 
 
 def counting_fetches(docs: DataFrame, delay_hours: int = 48) -> DataFrame:
@@ -42,28 +44,24 @@ def counting_fetches(docs: DataFrame, delay_hours: int = 48) -> DataFrame:
     return rows.where(F.col("fetched_at") <= deadline)
 
 
+def _earliest(rows: DataFrame) -> DataFrame:
+    return earliest_per_key(rows, ["match_ref"])
+
+
 class HourlyPicks:
-    TABLE = "chosen_fetches"
+    """The earliest counting fetch per match ref, as a `DeltaTable` (earliest-of is associative)."""
 
     def __init__(self, spark: SparkSession, store: TableStore, delay_hours: int = 48):
         self.spark = spark
-        self.store = store
         self.delay_hours = delay_hours
+        schema = counting_fetches(spark.createDataFrame([], schemas.MATCH_DOCS), delay_hours).schema
+        self.chosen = DeltaTable(spark, store, "chosen_fetches", schema, _earliest)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in self.store.versions(self.TABLE):
-            return
-        fresh = counting_fetches(batch, self.delay_hours)
-        previous = self.store.read(self.TABLE, fresh.schema)
-        candidates = fresh if previous is None else previous.unionByName(fresh)
-        self.store.publish(self.TABLE, earliest_per_key(candidates, ["match_ref"]), version=version)
+        self.chosen.append(counting_fetches(batch, self.delay_hours), batch_id + 1)
 
     def table(self) -> DataFrame:
-        path = self.store.current_path(self.TABLE)
-        chosen = self.spark.read.parquet(path) if path else None
-        if chosen is None:
-            return self.spark.createDataFrame([], "window_start timestamp, championName string, picks bigint, wins bigint")
+        chosen = self.chosen.read()
         rows = chosen.select("window_start", F.explode("picks").alias("p")).where(F.col("p.championName").isNotNull())
         partial = rows.groupBy("window_start", F.col("p.championName").alias("championName")).agg(
             F.count(F.lit(1)).alias("picks"), F.count_if("p.win").alias("wins")

@@ -63,3 +63,15 @@ def test_streaming_leaderboard_keeps_latest_accepted(spark, scratch):
     drain_with_batches(stream, os.path.join(scratch, "ckpt"), job.apply, "leaderboard_test")
     got = [(r.fetch_id, r.puuid, r.leaderboardRank) for r in job.boards().collect()]
     assert got == [(2, "b", 1)]
+
+
+def test_compaction_does_not_change_the_table(spark, scratch):
+    src = data_dir("odd")
+    docs = read_match_docs(spark, src)
+    stored = read_participant_stats(spark, src)
+    landing = os.path.join(scratch, "landing")
+    split_files(spark, docs, landing, 5, seed=9)
+    load = run_continuous_load(spark, landing, stored, os.path.join(scratch, "work"), files_per_batch=1, compact_every=2)
+    assert load.store.versions("participants_base") == [2, 4]
+    backfilled = loads.backfill(docs, stored, TableStore(spark, os.path.join(scratch, "batch"))).table
+    assert spark_rows(load.table()) == spark_rows(backfilled)
