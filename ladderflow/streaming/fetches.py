@@ -21,12 +21,20 @@ def dedup_fetches(stream: DataFrame) -> DataFrame:
     ).dropDuplicates(["fetch_id"])
 
 
+def run_dedup(spark: SparkSession, docs_path: str, work_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream `docs_path` through the de-duplication into `<work_dir>/out`; drain, stop, read back.
+
+    Rerunning with the same `work_dir` resumes from the checkpoint: fetches
+    already passed are neither lost nor emitted again.
+    """
+    stream = dedup_fetches(read_stream(spark, docs_path, "match_docs", files_per_batch))
+    drain_to_parquet(stream, f"{work_dir}/checkpoint", f"{work_dir}/out", "streaming_dedup_docs")
+    return spark.read.parquet(f"{work_dir}/out")
+
+
 def streaming_dedup_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct match-document fetch, after draining the document stream."""
-    work = work_folder(spark, "streaming_dedup_docs")
-    stream = dedup_fetches(read_stream(spark, table_path(tables_dir, "match_docs"), "match_docs"))
-    drain_to_parquet(stream, f"{work}/checkpoint", f"{work}/out", "streaming_dedup_docs")
-    return spark.read.parquet(f"{work}/out")
+    return run_dedup(spark, table_path(tables_dir, "match_docs"), work_folder(spark, "streaming_dedup_docs"))
 
 
 def outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

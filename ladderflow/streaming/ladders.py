@@ -10,7 +10,6 @@ replaces an accepted one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ladderflow.functions.fetches import latest_per_key
 from ladderflow.operators import ladder
@@ -28,7 +27,6 @@ class StreamingLeaderboard:
         self.spark = spark
         self.store = store
         self.top_n = top_n
-        self._schema = None
 
     def apply(self, pages: DataFrame, batch_id: int) -> None:
         version = batch_id + 1

@@ -209,6 +209,10 @@ def test_match_load_end_to_end(spark, scratch):
     rows = sorted((r.matchId, r.puuid, r.kills) for r in result.table.collect())
     assert rows == [(2, "b", 2), (2, "z", 5), (3, "x", None), (3, "y", None), (3, "z", 1)]
     assert store.versions(loads.PARTICIPANTS) == [1]
+    assert result.counts == {"seeds": 2, "distinct_ids": 3, "documents": 2, "rows_written": 5}
+    # Loading again on top of the result changes nothing.
+    again = loads.match_load(players, frame(spark, "match_histories", HISTORIES), frame(spark, "match_docs", DOCS), result.table, store, limit=2, count=2)
+    assert sorted(map(tuple, again.table.collect()), key=str) == sorted(map(tuple, result.table.collect()), key=str)
 
 
 def test_empty_leaderboard_keeps_old_rows(spark, scratch):
@@ -216,3 +220,14 @@ def test_empty_leaderboard_keeps_old_rows(spark, scratch):
     pages = frame(spark, "ladder_pages", [page(1, 0, {"entries": []})])
     result = loads.refresh_leaderboards(pages, None, store)
     assert result.table.count() == 0 and store.versions(loads.LEADERBOARDS) == []
+
+
+def test_backfill_quarantines_bad_rows_and_is_idempotent(spark, scratch):
+    store = TableStore(spark, scratch)
+    docs = DOCS + [doc(8, "NA1_8", 5, {"gameId": None, "participants": [P("w", "W", "Vi", True, 1, 1, 1)]})]
+    result = loads.backfill(frame(spark, "match_docs", docs), stored_g3(spark).limit(0), store)
+    assert result.counts == {"rows_read": 7, "quarantined": 1, "rows_written": 6}
+    bad = store.read(loads.QUARANTINE, "fetch_id long, pos int, reason string").collect()
+    assert [(r.fetch_id, r.pos, r.reason) for r in bad] == [(8, 0, "null_key")]
+    again = loads.backfill(frame(spark, "match_docs", docs), result.table, TableStore(spark, scratch + "/again"))
+    assert sorted(map(tuple, again.table.collect()), key=str) == sorted(map(tuple, result.table.collect()), key=str)

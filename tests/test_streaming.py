@@ -75,3 +75,23 @@ def test_compaction_does_not_change_the_table(spark, scratch):
     assert load.store.versions("participants_base") == [2, 4]
     backfilled = loads.backfill(docs, stored, TableStore(spark, os.path.join(scratch, "batch"))).table
     assert spark_rows(load.table()) == spark_rows(backfilled)
+
+
+def test_dedup_stream_passes_each_fetch_once_across_restarts(spark, scratch):
+    from ladderflow.streaming.fetches import run_dedup
+
+    docs = read_match_docs(spark, data_dir("odd"))
+    # Every delivery twice, so copies land in different files and batches.
+    doubled = docs.unionByName(docs)
+    staged = os.path.join(scratch, "staged")
+    files = split_files(spark, doubled, staged, 6, seed=5)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    work = os.path.join(scratch, "work")
+    for f in files[:2]:
+        os.link(os.path.join(staged, f), os.path.join(landing, f))
+    run_dedup(spark, landing, work, files_per_batch=1)
+    for f in files[2:]:
+        os.link(os.path.join(staged, f), os.path.join(landing, f))
+    out = run_dedup(spark, landing, work, files_per_batch=1)
+    assert out.count() == out.select("fetch_id").distinct().count() == docs.select("fetch_id").distinct().count()
