@@ -221,37 +221,47 @@ def match_load(
     return LoadResult(table=table, counts=counts)
 
 
+RUN_COUNTS = (
+    "seeds bigint, histories bigint, distinct_ids bigint, documents bigint, "
+    "batch_rows bigint, inserted bigint, updated bigint, rejected boolean"
+)
+
+
 def run_counts(players: DataFrame, histories: DataFrame, docs: DataFrame, stored: DataFrame, limit: int = 20, count: int = 10) -> DataFrame:
-    """The counts a match load reports, as one row, without writing anything."""
-    seeds = history.seed_players(players, limit)
-    refs, current, batch = seed_batch(seeds, histories, docs, count)
-    seed_ids = F.broadcast(seeds.select("puuid"))
-    found = successful(histories).join(seed_ids, "puuid", "left_semi").select("puuid").distinct()
-    keys = batch.groupBy("matchId", "puuid").agg(F.lit(1).alias("_b"))
-    known = stored.select("matchId", "puuid", F.lit(1).alias("_s"))
-    key_counts = keys.join(known, ["matchId", "puuid"], "left").agg(
-        F.count_if(F.col("_s").isNull()).alias("inserted"), F.count_if(F.col("_s").isNotNull()).alias("updated")
-    )
-    metrics = [
-        ("seeds", seeds.agg(F.count(F.lit(1)))),
-        ("histories", found.agg(F.count(F.lit(1)))),
-        ("distinct_ids", refs.agg(F.count(F.lit(1)))),
-        ("documents", current.agg(F.count(F.lit(1)))),
-        ("batch_rows", batch.agg(F.count(F.lit(1)))),
-        ("_bad", batch.agg(F.coalesce(F.max(upsert.batch_violations(batch).cast("bigint")), F.lit(0)))),
-        ("inserted", key_counts.select("inserted")),
-        ("updated", key_counts.select("updated")),
-    ]
-    # One (metric, value) row per count, pivoted into a single row: no join between the counts.
-    long = None
-    for name, frame in metrics:
-        part = frame.select(F.lit(name).alias("metric"), F.col(frame.columns[0]).cast("bigint").alias("value"))
-        long = part if long is None else long.unionByName(part)
-    row = long.groupBy().pivot("metric", [m for m, _ in metrics]).agg(F.first("value"))
-    return row.select(
-        *[F.col(c).alias(c) for c in ("seeds", "histories", "distinct_ids", "documents", "batch_rows", "inserted", "updated")],
-        (F.col("_bad") > 0).alias("rejected"),
-    )
+    """The counts a match load reports, as one row, without writing anything.
+
+    The seeds, discovered refs and their current documents are at most
+    `limit * count` rows, so they are cached and counted directly. The stored
+    table is only probed for the batch keys: broadcast when the batch is small
+    (the usual case), joined by shuffle otherwise.
+    """
+    spark = players.sparkSession
+    seeds = history.seed_players(players, limit).persist(StorageLevel.MEMORY_AND_DISK)
+    refs, current, _ = seed_batch(seeds, histories, docs, count)
+    refs = refs.persist(StorageLevel.MEMORY_AND_DISK)
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)
+    batch = document_rows(current).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = successful(histories).join(F.broadcast(seeds.select("puuid")), "puuid", "left_semi")
+        batch_rows, bad = check_batch(batch)
+        keys = batch.select("matchId", "puuid").distinct()
+        probe = F.broadcast(keys) if batch_rows <= BROADCAST_BATCH_ROWS else keys
+        distinct_keys = keys.count()
+        updated = stored.join(probe, ["matchId", "puuid"], "left_semi").select("matchId", "puuid").distinct().count()
+        row = (
+            seeds.count(),
+            found.select("puuid").distinct().count(),
+            refs.count(),
+            current.count(),
+            batch_rows,
+            distinct_keys - updated,
+            updated,
+            bad > 0,
+        )
+    finally:
+        for frame in (batch, current, refs, seeds):
+            frame.unpersist()
+    return spark.createDataFrame([row], RUN_COUNTS)
 
 
 def backfill(docs: DataFrame, stored: DataFrame, store: TableStore) -> LoadResult:
