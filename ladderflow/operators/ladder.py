@@ -6,8 +6,9 @@ entries without an id and validating are all done inside that row with array
 functions. Ranking therefore needs no shuffle and no window, and a ladder with
 very many entries or snapshots cannot skew a task.
 
-Entries stay JSON text until they are parsed one by one, so that an absent key
-can be told from an explicit null: absent keys take defaults, explicit nulls and
+Each response is parsed once into a VARIANT, which keeps every value's JSON
+type, so an absent key can be told from an explicit null and a value of the
+wrong JSON type from a right one: absent keys take defaults, explicit nulls and
 values of the wrong JSON type stay null.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ladderflow import schemas
 from ladderflow.functions.fetches import successful
@@ -47,13 +49,32 @@ ABSENT_DEFAULTS = {
 }
 
 
-def _entry(raw: Column, pos: Column) -> Column:
-    """One raw entry as struct(pos, keys, value)."""
-    return F.struct(
-        pos.alias("pos"),
-        F.json_object_keys(raw).alias("keys"),
-        F.from_json(raw, schemas.LADDER_ENTRY).alias("v"),
-    )
+_JSON_TYPES = {
+    T.StringType(): ("STRING", "string"),
+    T.IntegerType(): ("BIGINT", "int"),
+    T.BooleanType(): ("BOOLEAN", "boolean"),
+}
+
+
+def _typed(value: Column, data_type: T.DataType) -> Column:
+    """A JSON value as `data_type`, or null when it is null or of another JSON type.
+
+    JSON integers out of the int range also give null.
+    """
+    json_type, sql_type = _JSON_TYPES[data_type]
+    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", sql_type))
+
+
+def _entry(entry: Column, pos: Column) -> Column:
+    """One ladder entry (a JSON value) as struct(pos, keys, v).
+
+    `keys` lists the entry's keys that are present, even with a null value;
+    `v` holds each field typed, null when absent, null or of the wrong JSON type.
+    """
+    values = {f.name: F.try_variant_get(entry, f"$.{f.name}", "variant") for f in schemas.LADDER_ENTRY.fields}
+    keys = F.filter(F.array(*[F.when(v.isNotNull(), F.lit(k)) for k, v in values.items()]), lambda k: k.isNotNull())
+    typed = F.struct(*[_typed(values[f.name], f.dataType).alias(f.name) for f in schemas.LADDER_ENTRY.fields])
+    return F.struct(pos.alias("pos"), keys.alias("keys"), typed.alias("v"))
 
 
 def _has(entry: Column, key: str) -> Column:
@@ -63,9 +84,10 @@ def _has(entry: Column, key: str) -> Column:
 def parsed_entries(body: Column) -> Column:
     """The entries of a ladder response text as an array of struct(pos, keys, v).
 
-    Null when the body has no `entries` key.
+    The body is parsed once into a VARIANT, which keeps each value's JSON type.
+    Null when the body is not JSON or has no `entries` array.
     """
-    raw = F.from_json(body, "struct<entries: array<string>>")["entries"]
+    raw = F.try_variant_get(F.try_parse_json(body), "$.entries", "array<variant>")
     return F.transform(raw, lambda e, i: _entry(e, i))
 
 
@@ -94,15 +116,14 @@ def _board_entry(ranked: Column, rank: Column) -> Column:
     return F.struct(*values)
 
 
-def ranked_board(body: Column, top_n: int = 100) -> Column:
-    """The top-N leaderboard of one snapshot, as an array of board entries.
+def ranked_board(entries: Column, top_n: int = 100) -> Column:
+    """The top-N leaderboard of one snapshot's parsed entries, as an array of board entries.
 
     Entries sort by leaguePoints descending; absent points count as 0, null or
     non-integer points sort after all others, and ties keep array order. The
     first `top_n` get ranks 1..top_n. Entries without a `puuid` key are then
     dropped, so ranks keep their gaps and no entry moves up.
     """
-    entries = parsed_entries(body)
 
     def sort_key(e: Column) -> Column:
         present = _has(e, "leaguePoints")
@@ -141,12 +162,11 @@ def rank_snapshots(pages: DataFrame, top_n: int = 100) -> DataFrame:
     Adds `board` (array of board entries), `selected` (entries in the top N,
     before dropping those without an id), `kept` and `accepted`.
     """
-    ok = successful(pages)
-    entries = parsed_entries(F.col("body"))
-    snap = ok.select(
+    parsed = successful(pages).select(*SNAPSHOT_COLUMNS, parsed_entries(F.col("body")).alias("_entries"))
+    snap = parsed.select(
         *SNAPSHOT_COLUMNS,
-        ranked_board(F.col("body"), top_n).alias("board"),
-        F.least(F.coalesce(F.size(entries), F.lit(0)), F.lit(top_n)).alias("selected"),
+        ranked_board(F.col("_entries"), top_n).alias("board"),
+        F.least(F.coalesce(F.size("_entries"), F.lit(0)), F.lit(top_n)).alias("selected"),
     )
     snap = snap.withColumn("board", F.coalesce("board", F.array().cast(snap.schema["board"].dataType)))
     return snap.withColumn("kept", F.size("board")).withColumn("accepted", board_is_valid(F.col("board")))

@@ -231,3 +231,15 @@ def test_backfill_quarantines_bad_rows_and_is_idempotent(spark, scratch):
     assert [(r.fetch_id, r.pos, r.reason) for r in bad] == [(8, 0, "null_key")]
     again = loads.backfill(frame(spark, "match_docs", docs), result.table, TableStore(spark, scratch + "/again"))
     assert sorted(map(tuple, again.table.collect()), key=str) == sorted(map(tuple, result.table.collect()), key=str)
+
+
+def test_values_of_the_wrong_json_type_are_null(spark):
+    # Made-up entry with a numeric rank, an object puuid and a string flag.
+    body = '{"entries":[{"puuid":{"x":1},"rank":1,"summonerId":"s","wins":3.5,"losses":7,"veteran":"true"}]}'
+    pages = frame(spark, "ladder_pages", [page(1, 0, body), page(2, 0, "not json"), page(3, 0, '{"entries":{"a":1}}')])
+    rows = ladder.ladder_entries(pages).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.puuid, r.has_puuid, r.rank, r.summonerId, r.wins, r.losses, r.veteran, r.has_points) == (
+        None, True, None, "s", None, 7, None, False,
+    )
