@@ -64,3 +64,25 @@ def test_per_team_aggregation_reuses_the_document_partitioning(spark):
 def test_ladder_ranking_needs_no_window(spark):
     plan = physical(reports.leaderboard_history(spark, data_dir("sf0.001")))
     assert "Window" not in plan
+
+
+def _window_specs(plan: str) -> list[tuple[str, str]]:
+    """(partition columns, order columns) of every Window node."""
+    specs = []
+    for line in plan.splitlines():
+        if "Window [" in line and "WindowGroupLimit" not in line:
+            groups = re.findall(r"\[([^\[\]]*)\]", line)
+            specs.append((re.sub(r"#\d+L?", "", groups[-2]), re.sub(r"#\d+L?", "", groups[-1])))
+    return specs
+
+
+@pytest.mark.parametrize("job", [reports.player_streaks, reports.player_sessions])
+def test_per_player_windows_only_order_bucket_summaries(spark, job):
+    specs = _window_specs(physical(job(spark, data_dir("sf0.001"))))
+    assert specs
+    for partition, order in specs:
+        if partition == "puuid":
+            # A per-player window only ever runs over one row per bucket.
+            assert order.startswith("_b ")
+        else:
+            assert partition.startswith("puuid, _b")
