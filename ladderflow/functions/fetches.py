@@ -45,3 +45,33 @@ def distinct_fetches(df: DataFrame) -> DataFrame:
 def utc_from_millis(col: Column | str) -> Column:
     """Epoch milliseconds as a timestamp."""
     return F.timestamp_millis(F.col(col) if isinstance(col, str) else col)
+
+
+# UTC calendar parts computed from epoch values, so they do not depend on the
+# session time zone.
+_MS_PER_DAY = 86_400_000
+_MS_PER_HOUR = 3_600_000
+
+
+def _millis(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
+
+def utc_date_of_millis(ms: Column | str) -> Column:
+    """The UTC date of an epoch-milliseconds value."""
+    return F.date_from_unix_date(F.floor(_millis(ms) / _MS_PER_DAY).cast("int"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC date of a timestamp."""
+    return utc_date_of_millis(F.unix_millis(F.col(ts) if isinstance(ts, str) else ts))
+
+
+def utc_hour_of_millis(ms: Column | str) -> Column:
+    """The UTC hour of day (0-23) of an epoch-milliseconds value."""
+    return F.pmod(F.floor(_millis(ms) / _MS_PER_HOUR), F.lit(24)).cast("int")
+
+
+def utc_hour_start_of_millis(ms: Column | str) -> Column:
+    """The start of the UTC hour holding an epoch-milliseconds value, as a timestamp."""
+    return F.timestamp_millis(F.floor(_millis(ms) / _MS_PER_HOUR) * _MS_PER_HOUR)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import ratio, regroup_champions
-from ladderflow.functions.fetches import successful
+from ladderflow.functions.fetches import successful, utc_date, utc_date_of_millis
 from ladderflow.operators.documents import current_documents, current_participant_rows, explode_participants
 
 
@@ -55,7 +55,7 @@ def top_champions_per_day(docs: DataFrame, top_n: int = 10) -> DataFrame:
     """
     rows = current_participant_rows(docs, ["championName"], info_fields=("gameCreation",))
     rows = rows.where(F.col("championName").isNotNull() & F.col("gameCreation").isNotNull())
-    partial = rows.groupBy(F.to_date(F.timestamp_millis("gameCreation")).alias("day"), "championName").agg(
+    partial = rows.groupBy(utc_date_of_millis("gameCreation").alias("day"), "championName").agg(
         F.count(F.lit(1)).alias("picks")
     )
     merged = regroup_champions(partial, ["day"], ["picks"])
@@ -66,7 +66,7 @@ def top_champions_per_day(docs: DataFrame, top_n: int = 10) -> DataFrame:
 
 def approx_distinct_listed_matches(histories: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct refs listed per UTC day of fetch (HLL, ~0.4% error at lg_k 16)."""
-    rows = successful(histories).select(F.to_date("fetched_at").alias("day"), F.explode("body").alias("ref"))
+    rows = successful(histories).select(utc_date("fetched_at").alias("day"), F.explode("body").alias("ref"))
     return rows.groupBy("day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("ref", lg_k)).cast("double").alias("refs"))
 
 

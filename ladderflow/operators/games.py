@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import ratio
+from ladderflow.functions.fetches import utc_hour_of_millis
 from ladderflow.operators.documents import current_documents, explode_participants
 from ladderflow.operators.stats import patch_of
 
@@ -58,7 +59,7 @@ def hourly_activity(docs: DataFrame) -> DataFrame:
         F.col("gameCreation").isNotNull() & F.col("gameDuration").isNotNull() & F.col("platformId").isNotNull()
     )
     return games.groupBy(
-        F.col("platformId").alias("platform"), F.hour(F.timestamp_millis("gameCreation")).alias("hour")
+        F.col("platformId").alias("platform"), utc_hour_of_millis("gameCreation").alias("hour")
     ).agg(F.count(F.lit(1)).alias("games"), F.avg(F.col("gameDuration") / 60.0).alias("avg_minutes"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.functions.fetches import latest_per_key, successful
+from ladderflow.functions.fetches import latest_per_key, successful, utc_date
 from ladderflow.operators.history import latest_histories
 from ladderflow.operators.ladder import ladder_entries
 
@@ -37,7 +37,7 @@ def fetch_health(sources: dict[str, DataFrame]) -> DataFrame:
         F.first("has_body").alias("has_body"),
         F.count(F.lit(1)).alias("deliveries"),
     )
-    return per_request.groupBy("source", F.to_date("fetched_at").alias("day"), "http_status").agg(
+    return per_request.groupBy("source", utc_date("fetched_at").alias("day"), "http_status").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(~F.col("has_body")).alias("null_bodies"),
         F.sum("deliveries").cast("bigint").alias("deliveries"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderflow.functions.fetches import utc_date
 from ladderflow.operators.ladder import board_rows, ladder_entries, rank_snapshots
 
 LADDER = ["platform", "queue"]
@@ -84,7 +85,7 @@ def ladder_lp_daily(pages: DataFrame) -> DataFrame:
     per_fetch = entries.groupBy(*LADDER, "puuid", "fetch_id", "fetched_at").agg(
         F.max("leaguePoints").alias("_lp"), F.min("leaguePoints").alias("_min")
     )
-    return per_fetch.groupBy(*LADDER, "puuid", F.to_date("fetched_at").alias("day")).agg(
+    return per_fetch.groupBy(*LADDER, "puuid", utc_date("fetched_at").alias("day")).agg(
         F.max_by("_lp", F.struct("fetched_at", "fetch_id")).alias("lp"),
         F.min("_min").alias("min_lp"),
         F.max("_lp").alias("max_lp"),

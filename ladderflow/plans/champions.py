@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import percent_label
+from ladderflow.functions.fetches import utc_date_of_millis
 from ladderflow.operators import documents, pairs, stats
 from ladderflow.session import work_folder
 from ladderflow.sources import read_match_docs, read_participant_stats
@@ -98,4 +99,4 @@ def champion_pick_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily pick share per champion group with its seven-day mean, from current documents."""
     rows = _current_rows(spark, tables_dir, ["championName"], ["gameCreation"])
     rows = rows.where(F.col("championName").isNotNull() & F.col("gameCreation").isNotNull())
-    return stats.champion_pick_trend(rows.withColumn("day", F.to_date(F.timestamp_millis("gameCreation"))))
+    return stats.champion_pick_trend(rows.withColumn("day", utc_date_of_millis("gameCreation")))

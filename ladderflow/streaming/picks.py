@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ladderflow import schemas
 from ladderflow.functions.champions import regroup_champions
-from ladderflow.functions.fetches import earliest_per_key, successful
+from ladderflow.functions.fetches import earliest_per_key, successful, utc_hour_start_of_millis
 from ladderflow.operators.documents import participants_of
 from ladderflow.session import work_folder
 from ladderflow.sources import TableStore
@@ -32,12 +32,12 @@ def counting_fetches(docs: DataFrame, delay_hours: int = 48) -> DataFrame:
         & info["gameCreation"].isNotNull()
         & info["gameDuration"].isNotNull()
     )
-    end = F.timestamp_millis(info["gameCreation"] + info["gameDuration"].cast("bigint") * 1000)
+    end_ms = info["gameCreation"] + info["gameDuration"].cast("bigint") * 1000
     rows = ok.select(
         "match_ref",
         "fetched_at",
         "fetch_id",
-        F.date_trunc("hour", end).alias("window_start"),
+        utc_hour_start_of_millis(end_ms).alias("window_start"),
         participants_of(["championName", "win"]).alias("picks"),
     )
     deadline = F.col("window_start") + F.expr(f"INTERVAL {delay_hours + 1} HOURS")
