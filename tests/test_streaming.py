@@ -51,6 +51,7 @@ def test_continuous_load_ignores_batch_boundaries_and_restarts(spark, scratch):
 def test_streaming_leaderboard_keeps_latest_accepted(spark, scratch):
     from tests.builders import frame, page
 
+    # Made-up snapshots: an old valid one, a newer valid one delivered twice, and a newest invalid one.
     good_old = {"entries": [{"puuid": "a", "leaguePoints": 10}, {"puuid": "b", "leaguePoints": 5}]}
     good_new = {"entries": [{"puuid": "b", "leaguePoints": 20}]}
     invalid_newest = {"entries": [{"puuid": None, "leaguePoints": 30}]}
