@@ -37,7 +37,7 @@ def streaming_dedup_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_dedup(spark, table_path(tables_dir, "match_docs"), work_folder(spark, "streaming_dedup_docs"))
 
 
-def outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _outcome_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed sources as one stream of (source, fetch_id, fetched_at, http_status)."""
     out = None
     for source, table in SOURCES.items():
@@ -80,6 +80,6 @@ def streaming_fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per landed source, 15-minute fetch window and status, over the drained streams."""
     work = work_folder(spark, "streaming_fetch_health")
     job = WindowCounts(spark, TableStore(spark, f"{work}/tables"))
-    stream = outcome_stream(spark, tables_dir).dropDuplicates(["source", "fetch_id"])
+    stream = _outcome_stream(spark, tables_dir).dropDuplicates(["source", "fetch_id"])
     drain_with_batches(stream, f"{work}/checkpoint", job.apply, "streaming_fetch_health")
     return job.table()
