@@ -10,7 +10,9 @@ simply never seen. Nothing is ever deleted: each write attempt has its own
 folder, so a retry never has to clear the remains of an interrupted one.
 
 The store goes through the Hadoop FileSystem of the session, so the same code
-works on a local disk, HDFS or an object store.
+works on a local disk, HDFS or an object store. It assumes one writer per table
+at a time (one load job, or one streaming query); concurrent writers would
+need a table format with its own commit protocol.
 """
 
 from __future__ import annotations
