@@ -30,7 +30,7 @@ def draft_examples(docs: DataFrame) -> DataFrame:
         & (F.size(F.filter(parts, lambda p: p["teamId"] == 200)) == 5)
         & F.forall(parts, lambda p: p["championName"].isNotNull())
     )
-    blue_result = F.filter(parts, lambda p: (p["teamId"] == 100) & p["win"].isNotNull())[0]["win"]
+    blue_result = F.get(F.filter(parts, lambda p: (p["teamId"] == 100) & p["win"].isNotNull()), 0)["win"]
     labelled = usable.withColumn("_blue_win", blue_result).where(F.col("_blue_win").isNotNull())
     rows = explode_participants(labelled, keep=["gameId", "_blue_win"])
     keyed = with_champion_key(rows)
