@@ -32,7 +32,8 @@ def _make_fold_udf():
     """The fold as a pandas UDF whose code travels with the task.
 
     The function is local, so it is serialised by value: executors need only
-    the standard library and pandas, not this package.
+    the standard library and pandas, not this package. It repeats `fold_name`
+    for that reason; `test_fold_name` and the SQL comparisons cover both.
     """
 
     def fold_names(names: pd.Series) -> pd.Series:
