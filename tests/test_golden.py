@@ -243,3 +243,12 @@ def test_values_of_the_wrong_json_type_are_null(spark):
     assert (r.puuid, r.has_puuid, r.rank, r.summonerId, r.wins, r.losses, r.veteran, r.has_points) == (
         None, True, None, "s", None, 7, None, False,
     )
+
+
+def test_fold_udf_agrees_with_fold_name(spark):
+    from ladderflow.functions.champions import fold_column
+
+    # Made-up spellings: a ligature, sharp s, precomposed and combining accents, a trailing space, fullwidth letters.
+    names = ["ﬁora", "Straße", "Céismir", "Céismir", "Ahri ", "ＡＨＲＩ", "Kai'Sa", None]
+    rows = spark.createDataFrame([(n,) for n in names], "n string").select("n", fold_column("n").alias("k")).collect()
+    assert {r.n: r.k for r in rows} == {n: (fold_name(n) if n is not None else None) for n in names}
