@@ -154,3 +154,27 @@ def player_form(stored: DataFrame, last: int = 20) -> DataFrame:
         ratio("recent_wins", "recent_games").alias("recent_win_rate"),
         (ratio("recent_wins", "recent_games") - ratio("wins", "games")).alias("form"),
     )
+
+
+def inactive_leaders(players: DataFrame, docs: DataFrame, days: int = 7) -> DataFrame:
+    """Stored leaderboard players idle for more than `days` before the latest game played.
+
+    A player's last game is their latest game start among the current
+    documents. The latest game overall is a single aggregate value, computed
+    once and applied as a constant. Players without any game are idle too,
+    with null last_game and idle_days.
+    """
+    rows = current_participant_rows(docs, ["puuid"], info_fields=("gameCreation",)).where(
+        F.col("puuid").isNotNull() & F.col("gameCreation").isNotNull()
+    )
+    last = rows.groupBy("puuid").agg(F.max("gameCreation").alias("_last"))
+    latest = rows.agg(F.max("gameCreation")).first()[0]
+    board = players.select("puuid", "leaderboardRank").join(last, "puuid", "left")
+    idle = (F.lit(latest).cast("bigint") - F.col("_last")) / 86_400_000.0
+    out = board.where(F.col("_last").isNull() | (idle > days))
+    return out.select(
+        "puuid",
+        "leaderboardRank",
+        F.timestamp_millis("_last").alias("last_game"),
+        idle.alias("idle_days"),
+    )

@@ -256,3 +256,8 @@ def sampled_win_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's win rate over their last 20 stored games next to their overall rate."""
     return players.player_form(read_participant_stats(spark, tables_dir))
+
+
+def inactive_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored leaderboard players idle for more than seven days before the latest game played."""
+    return players.inactive_leaders(read_players(spark, tables_dir), read_match_docs(spark, tables_dir))
