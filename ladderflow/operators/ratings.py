@@ -12,7 +12,8 @@ Because a day's games only read start-of-day ratings, each day is one parallel
 Spark step however many games it holds or however active a player is; only
 the sequence of days is sequential. The game rows are written once to the
 checkpoint folder, partitioned by day, so each step reads only its own day, and
-the ratings are checkpointed after every day.
+the ratings are checkpointed after every day: caching alone would keep each
+day's plan nested inside the next one, and the plan would grow with every day.
 """
 
 from __future__ import annotations
