@@ -40,16 +40,23 @@ def leaderboard_with_names(players: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+# The stored leaderboard is broadcast when it has at most this many rows.
+BROADCAST_BOARD_ROWS = 1_000_000
+
+
 def participant_rank_enrichment(stored: DataFrame, players: DataFrame) -> DataFrame:
     """Stored rows with lp and ladderRank filled from the stored leaderboard.
 
-    The leaderboard is a top-N table (at most a few hundred rows per ladder),
-    so it is broadcast; the fact table is streamed through once.
+    The leaderboard is a top-N table, so after counting it (a small action) it
+    is broadcast and the fact table is streamed through once without a
+    shuffle; a leaderboard over the limit is joined by shuffle instead.
     """
     board = players.select(
         F.col("puuid").alias("_p"), F.col("leaguePoints").alias("_lp"), F.col("leaderboardRank").alias("_rank")
     ).dropDuplicates(["_p"])
-    joined = stored.join(F.broadcast(board), stored["puuid"] == board["_p"], "left")
+    if players.count() <= BROADCAST_BOARD_ROWS:
+        board = F.broadcast(board)
+    joined = stored.join(board, stored["puuid"] == board["_p"], "left")
     return joined.select(
         "matchId", "puuid", "summonerName", "championName", "win", "kills", "deaths", "assists",
         F.col("_lp").alias("lp"), F.col("_rank").alias("ladderRank"),
