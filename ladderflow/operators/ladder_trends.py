@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.fetches import utc_date
+from ladderflow.operators.players import player_form
 from ladderflow.operators.ladder import board_rows, ladder_entries, rank_snapshots
 
 LADDER = ["platform", "queue"]
@@ -91,3 +92,37 @@ def ladder_lp_daily(pages: DataFrame) -> DataFrame:
         F.max("_lp").alias("max_lp"),
         F.count(F.lit(1)).alias("snapshots"),
     )
+
+
+def points_vs_form(pages: DataFrame, stored: DataFrame, days: int = 7, last: int = 20) -> DataFrame:
+    """Each ladder player's league-point change over `days` days next to their recent win rate.
+
+    lp_now is the player's points in their latest ladder fetch (latest
+    fetched_at, then fetch_id; the larger value if listed twice), and
+    lp_before the same in their latest fetch at least `days` days earlier than
+    that one, null if there is none. The recent win rate comes from their last
+    `last` stored games (see `players.player_form`), null without stored games.
+    """
+    entries = ladder_entries(pages).where(F.col("puuid").isNotNull() & F.col("leaguePoints").isNotNull())
+    per_fetch = entries.groupBy(*LADDER, "puuid", "fetch_id", "fetched_at").agg(F.max("leaguePoints").alias("_lp"))
+    order = F.struct("fetched_at", "fetch_id")
+    now = per_fetch.groupBy(*LADDER, "puuid").agg(
+        F.max_by("_lp", order).alias("lp_now"), F.max("fetched_at").alias("_now")
+    )
+    earlier = (
+        per_fetch.join(now.select(*LADDER, "puuid", "_now"), [*LADDER, "puuid"])
+        .where(F.col("fetched_at") <= F.col("_now") - F.expr(f"INTERVAL {days} DAYS"))
+        .groupBy(*LADDER, "puuid")
+        .agg(F.max_by("_lp", order).alias("lp_before"))
+    )
+    form = player_form(stored, last).select("puuid", "recent_games", "recent_win_rate")
+    out = now.join(earlier, [*LADDER, "puuid"], "left").join(form, "puuid", "left")
+    return out.select(
+        *LADDER,
+        "puuid",
+        "lp_now",
+        "lp_before",
+        (F.col("lp_now") - F.col("lp_before")).alias("lp_change"),
+        F.coalesce("recent_games", F.lit(0)).cast("bigint").alias("recent_games"),
+        "recent_win_rate",
+    )

@@ -261,3 +261,8 @@ def player_form(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inactive_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored leaderboard players idle for more than seven days before the latest game played."""
     return players.inactive_leaders(read_players(spark, tables_dir), read_match_docs(spark, tables_dir))
+
+
+def points_vs_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ladder player's league-point change over a week next to their recent stored win rate."""
+    return ladder_trends.points_vs_form(read_ladder_pages(spark, tables_dir), read_participant_stats(spark, tables_dir))
