@@ -42,7 +42,7 @@ def test_continuous_load_ignores_batch_boundaries_and_restarts(spark, scratch):
     streamed = spark_rows(load.table())
     backfilled = spark_rows(loads.backfill(docs, stored, TableStore(spark, os.path.join(scratch, "batch"))).table)
     assert streamed == backfilled
-    assert len(load.store.versions(load.DELTAS)) == 6
+    assert len(load.store.versions(load.deltas)) == 6
     # Running again over the same input changes nothing.
     again = run_continuous_load(spark, landing, stored, work, files_per_batch=1)
     assert spark_rows(again.table()) == streamed
