@@ -38,7 +38,7 @@ WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Entries a worker keeps in each of its tables before it starts them anew; this bounds memory only.
-TABLE_ENTRIES = 1_000_000
+TABLE_ENTRIES = 800_000
 #: Pieces longer than this are encoded but not remembered.
 REMEMBERED_CHARS = 64
 

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 WINDOW = 10
 #: Benchmark words that one look-up table may hold. Larger benchmarks are searched in several
@@ -139,9 +141,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
                 schema=arrow,
             )
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(search, schema)
 
@@ -166,3 +165,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
             F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "matches",
         )
     )
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents without any benchmark passage."""
+    found = find_passages(docs, benchmark, window).where(F.size("matches") > 0).select("doc_id").distinct()
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderflow.llm import bpe, decontamination, html_text, personal_data, quality, secret_scan, url_filter
+from ladderflow.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    jaccard_join,
+    passages,
+    personal_data,
+    quality,
+    secret_scan,
+    substring_dedup,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +55,18 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     return html_text.main_text(_table(spark, tables_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find passages of 50 words and more that repeat across documents."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def unique_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove word sequences that stand elsewhere too, and digest what is left."""
+    return substring_dedup.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents by shingle similarity."""
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"))
