@@ -7,7 +7,7 @@ least one bucket holds the same shingles in both and has the same parity. Sizes
 are split into bands, since the number of differences depends on them, and the
 documents around each border between two bands meet in a band of their own.
 
-Candidates that share a bucket are then narrowed down by 512-bit parity
+Candidates that share a bucket are then narrowed down by 256-bit parity
 sketches, whose Hamming distance is a lower bound for the number of differing
 shingles, and compared in full.
 """
@@ -27,12 +27,13 @@ SHINGLE = 5
 SIMILAR_PERCENT = 80
 #: Further deals of the shingles for documents with too many empty buckets.
 DEALS = 4
-#: Neighbours in a shared bucket that each document is linked with to form families.
+#: Families are formed from the smallest shared parities of each document and its neighbours there.
+SMALLEST = 16
 NEAR = 4
 #: Documents of a family that are compared in one task.
 BLOCK_DOCS = 2000
 
-SKETCH = [f"s{i}" for i in range(8)]
+SKETCH = [f"s{i}" for i in range(4)]
 _hashes = WordHashes()
 
 
@@ -77,9 +78,9 @@ def bucket_parities(items: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _sketch(items: np.ndarray) -> np.ndarray:
-    """Parity of the shingles in each of 512 buckets, as eight numbers."""
-    return np.packbits(np.bincount((items & np.uint64(511)).astype(np.int64), minlength=512).astype(np.uint8) & 1).view(np.int64)
+def _sketch(items: np.ndarray) -> list[int]:
+    """Parity of the shingles in each of 256 buckets, as four numbers."""
+    return np.packbits(np.bincount((items & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1).view(np.int64).tolist()
 
 
 def _similar(a: np.ndarray | Column, b, common):
@@ -96,9 +97,9 @@ def _possible(one: str, other: str) -> Column:
 def _linked_in_family(table: pa.Table) -> pa.Table:
     """Links that connect all similar documents of two blocks of a family (or of one)."""
     ids = table.column("row").to_numpy()
-    lists = table.column("items").combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy())
-    items, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+    sets = [shingles(text.as_py()) for text in table.column("text")]
+    sizes = np.array([len(items) for items in sets])
+    items, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), sizes)
     order = np.argsort(items, kind="stable")
     ranked = items[order]
     first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
@@ -131,7 +132,7 @@ def _compared(sets: DataFrame, families: DataFrame) -> DataFrame:
     return (
         sets.join(families, sets["row"] == families["node"])
         .join(sizes, "component")
-        .select("row", "items", "component", block.alias("block"), other.alias("other"))
+        .select("row", "text", "component", block.alias("block"), other.alias("other"))
         .groupBy("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
         .applyInArrow(_linked_in_family, "a long, b long")
     )
@@ -157,61 +158,56 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         for text in table.column("text"):
             items = shingles(text.as_py() or b"")
             parities = np.unique(bucket_parities(items))
-            shared = parities[repeats.among(parities, known)]
-            kind = int(np.bitwise_xor.reduce(mixed(items))) if len(items) else 0, int(np.add.reduce(mixed(items ^ np.uint64(1)))) if len(items) else 0
-            rows.append((len(items), *(x - (x >> 63 << 64) for x in kind), shared.view(np.int64), items.view(np.int64) if len(shared) else None))
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        return pa.table([table.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "size", "kind", "check", "shared", "items"])
+            shared = parities[repeats.among(repeats.shortened(parities, buckets), known)].view(np.int64)
+            kind = np.bitwise_xor.reduce(mixed(items)), np.add.reduce(mixed(items ^ np.uint64(1)))
+            rows.append((len(items), *np.array(kind, np.uint64).view(np.int64).tolist(), shared, text.as_py() if len(shared) else None, *_sketch(items)))
+        columns = list(zip(*rows)) or [()] * (5 + len(SKETCH))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), *[pa.int64()] * len(SKETCH))
+        names = ["doc_id", "size", "kind", "check", "shared", "text", *SKETCH]
+        return pa.table([table.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
     answered = repeats.ask(parted, asked, buckets)
+    sketch_type = ", ".join(f"{s} long" for s in SKETCH)
     everything = stored(
         parted.groupBy("part")
         .cogroup(answered.groupBy("part"))
-        .applyInArrow(described, f"doc_id {id_type}, size long, kind long, check long, shared array<long>, items array<long>")
+        .applyInArrow(described, f"doc_id {id_type}, size long, kind long, check long, shared array<long>, text binary, {sketch_type}")
         .withColumn("row", F.monotonically_increasing_id()),
         "shingles",
     )
     # Documents with equal sets stand together as one.
     alike = ["size", "kind", "check"]
     kinds = stored(everything.where("size > 0").groupBy(*alike).agg(F.min("row").alias("first")), "sets")
-    sets = stored(
-        everything.where("items is not null and size(shared) > 0").join(kinds.select(F.col("first").alias("row")), "row", "left_semi").select("row", "size", "shared", "items"),
-        "candidates",
-    )
-
-    def sketches(batches):
-        for batch in batches:
-            lists = batch.column("items")
-            rows = np.array([_sketch(items.values.to_numpy().view(np.uint64)) for items in lists]).reshape(-1, 8)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("size"), batch.column("shared"), *(pa.array(rows[:, i]) for i in range(8))], ["row", "size", "shared", *SKETCH]
-            )
-
-    sketched = sets.mapInArrow(sketches, "row long, size long, shared array<long>, " + ", ".join(f"{s} long" for s in SKETCH))
-    met = sketched.select(F.explode("shared").alias("parity"), F.struct("row", "size", *SKETCH).alias("doc"))
+    chosen = everything.where("text is not null").join(kinds.select(F.col("first").alias("row")), "row", "left_semi")
+    doc = F.struct("row", "size", *SKETCH).alias("doc")
     order = Window.partitionBy("parity").orderBy(F.xxhash64("doc.row"))
-    near = met.select("doc", *(F.lag("doc", n).over(order).alias(f"near{n}") for n in range(1, NEAR + 1)))
-    pairs = near.select(
-        F.col("doc.row").alias("a"),
-        F.explode(F.filter(F.array(*(F.when(_possible("doc", f"near{n}"), F.col(f"near{n}.row")) for n in range(1, NEAR + 1))), lambda x: x.isNotNull())).alias("b"),
+    pairs = (
+        chosen.select(F.explode(F.slice(F.array_sort("shared"), 1, SMALLEST)).alias("parity"), doc)
+        .select("doc", *(F.lag("doc", n).over(order).alias(f"near{n}") for n in range(1, NEAR + 1)))
+        .select(
+            F.col("doc.row").alias("a"),
+            F.explode(
+                F.filter(F.array(*(F.when(_possible("doc", f"near{n}"), F.col(f"near{n}.row")) for n in range(1, NEAR + 1))), lambda x: x.isNotNull())
+            ).alias("b"),
+        )
     )
     families = stored(components(pairs.distinct()), "families")
-    links = _compared(sets, families)
+    links = _compared(everything.select("row", "text"), families)
     # Similar documents that ended up in different families still share a parity.
-    placed = met.join(families, F.col("doc.row") == F.col("node"), "left").select("parity", "doc", F.coalesce("component", "doc.row").alias("family"))
+    placed = chosen.join(families.toDF("row", "component"), "row", "left").select(
+        F.explode("shared").alias("parity"), doc, F.coalesce("component", "row").alias("family")
+    )
     one, two = placed.alias("one"), placed.alias("two")
-    across = (
+    across = stored(
         one.join(two, (F.col("one.parity") == F.col("two.parity")) & (F.col("one.family") < F.col("two.family")) & _possible("one.doc", "two.doc"))
         .select(F.col("one.doc.row").alias("a"), F.col("two.doc.row").alias("b"))
-        .distinct()
-    )
-    compared = (
-        across.join(sets.select(F.col("row").alias("a"), F.col("size").alias("size_a"), F.col("items").alias("items_a")), "a")
-        .join(sets.select(F.col("row").alias("b"), F.col("size").alias("size_b"), F.col("items").alias("items_b")), "b")
-        .where(_similar(F.col("size_a"), F.col("size_b"), F.size(F.array_intersect("items_a", "items_b"))))
+        .distinct(),
+        "across",
     )
-    groups = components(links.union(compared.select("a", "b")))
+    # Each such pair is a family of its own.
+    numbered = across.select(F.monotonically_increasing_id().alias("component"), F.explode(F.array("a", "b")).alias("node"))
+    links = links.union(_compared(everything.select("row", "text"), numbered))
+    groups = components(links)
     member = (
         everything.select("row", "doc_id", *alike)
         .join(kinds, alike, "left")

@@ -70,7 +70,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         known = repeats.received(answered)
         owner, places, grams, right, left = [], [], [], [], []
         for doc, words, at, hashes in kept(table) if len(known) else ():
-            chosen = repeats.among(hashes, known)
+            chosen = repeats.among(repeats.shortened(hashes, buckets), known)
             if chosen.any():
                 at = at[chosen]
                 # Zeros with the document's number stand for words beyond its ends and never agree.

@@ -19,6 +19,12 @@ GROUP_DOCS = 256
 GROUPS_PER_BUCKET = 8
 
 _ASKED = "bucket int, part int, hashes array<long>"
+_ASKED_SHORT = "bucket int, part int, hashes array<int>"
+
+
+def shortened(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Hashes cut to 32 bits and the bucket, for questions where a rare false yes does no harm."""
+    return (hashes >> np.uint64(32) << np.uint64(32)) + hashes % np.uint64(buckets)
 
 
 def grouped(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -28,14 +34,15 @@ def grouped(docs: DataFrame) -> tuple[DataFrame, int]:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"), part.alias("part")), max(64, parts // GROUPS_PER_BUCKET)
 
 
-def questions(part: int, hashes: np.ndarray, buckets: int) -> pa.Table:
-    """One row for each bucket, with the hashes that belong there."""
+def questions(part: int, hashes: np.ndarray, buckets: int, short: bool = False) -> pa.Table:
+    """One row for each bucket, with the hashes (or short hashes) that belong there."""
     hashes, counts = np.unique(hashes, return_counts=True)
     hashes = np.concatenate([hashes, hashes[counts > 1]])
-    bucket = (hashes >> np.uint64(20)) % np.uint64(buckets)
+    bucket = hashes & np.uint64(0xFFFFFFFF) if short else (hashes >> np.uint64(20)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     bucket, first = np.unique(bucket[order], return_index=True)
-    lists = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), pa.array(hashes[order].view(np.int64)))
+    values = (hashes[order] >> np.uint64(32)).astype(np.uint32).view(np.int32) if short else hashes[order].view(np.int64)
+    lists = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), pa.array(values))
     return pa.table([pa.array(bucket.astype(np.int32)), pa.array(np.full(len(bucket), part, np.int32)), lists], ["bucket", "part", "hashes"])
 
 
@@ -44,6 +51,8 @@ def _answer(asked: pa.Table) -> pa.Table:
     sizes = np.diff(lists.offsets.to_numpy())
     part = np.repeat(asked.column("part").to_numpy(), sizes)
     hashes = lists.flatten().to_numpy()
+    if hashes.dtype == np.int32:  # one bucket's short hashes get its number back
+        hashes = (hashes.astype(np.int64) << 32) + (asked.column("bucket")[0].as_py() if len(asked) else 0)
     order = np.lexsort((part, hashes))
     hashes, part = hashes[order], part[order]
     same = np.zeros(len(hashes) + 1, bool)
@@ -57,8 +66,12 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 
 def ask(docs: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray], buckets: int) -> DataFrame:
-    """`part` and `hashes`: those hashes of each group that occur again anywhere."""
-    asked = docs.groupBy("part").applyInArrow(lambda key, table: questions(key[0].as_py(), hashes_of(table), buckets), _ASKED)
+    """`part` and `hashes`: those short hashes of each group that occur again anywhere."""
+
+    def asked_by(key: tuple, table: pa.Table) -> pa.Table:
+        return questions(key[0].as_py(), shortened(hashes_of(table), buckets), buckets, short=True)
+
+    asked = docs.groupBy("part").applyInArrow(asked_by, _ASKED_SHORT)
     return answers(asked)
 
 

@@ -64,7 +64,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         known, found = repeats.received(answered), [np.zeros(0, np.uint64)]
         for words, windows in texts(table) if len(known) else ():
             at, hashes = _anchors(windows, len(words), window)
-            at = at[repeats.among(hashes, known)]
+            at = at[repeats.among(repeats.shortened(hashes, buckets), known)]
             if len(at):
                 first = np.maximum(at - PERIOD + 1, 0)
                 starts = np.flatnonzero(covered(first, at + 1 - first, len(words) - window + PERIOD)[: len(words) - window + 1])
