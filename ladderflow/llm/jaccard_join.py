@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,7 +98,8 @@ def _possible(one: str, other: str) -> Column:
 def _linked_in_family(table: pa.Table) -> pa.Table:
     """Links that connect all similar documents of two blocks of a family (or of one)."""
     ids = table.column("row").to_numpy()
-    sets = [shingles(text.as_py()) for text in table.column("text")]
+    unpack = zstandard.ZstdDecompressor().decompress
+    sets = [shingles(unpack(text.as_py())) for text in table.column("packed")]
     sizes = np.array([len(items) for items in sets])
     items, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), sizes)
     order = np.argsort(items, kind="stable")
@@ -132,7 +134,7 @@ def _compared(sets: DataFrame, families: DataFrame) -> DataFrame:
     return (
         sets.join(families, sets["row"] == families["node"])
         .join(sizes, "component")
-        .select("row", "text", "component", block.alias("block"), other.alias("other"))
+        .select("row", "packed", "component", block.alias("block"), other.alias("other"))
         .groupBy("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
         .applyInArrow(_linked_in_family, "a long, b long")
     )
@@ -154,16 +156,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         return np.concatenate([np.zeros(0, np.uint64), *map(bucket_parities, distinct.values())])
 
     def described(table: pa.Table, answered: pa.Table) -> pa.Table:
-        known, rows = repeats.received(answered), []
+        known, rows, pack = repeats.received(answered), [], zstandard.ZstdCompressor(3).compress
         for text in table.column("text"):
             items = shingles(text.as_py() or b"")
             parities = np.unique(bucket_parities(items))
             shared = parities[repeats.among(repeats.shortened(parities, buckets), known)].view(np.int64)
             kind = np.bitwise_xor.reduce(mixed(items)), np.add.reduce(mixed(items ^ np.uint64(1)))
-            rows.append((len(items), *np.array(kind, np.uint64).view(np.int64).tolist(), shared, text.as_py() if len(shared) else None, *_sketch(items)))
+            rows.append((len(items), *np.array(kind, np.uint64).view(np.int64).tolist(), shared, pack(text.as_py()) if len(shared) else None, *_sketch(items)))
         columns = list(zip(*rows)) or [()] * (5 + len(SKETCH))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), *[pa.int64()] * len(SKETCH))
-        names = ["doc_id", "size", "kind", "check", "shared", "text", *SKETCH]
+        names = ["doc_id", "size", "kind", "check", "shared", "packed", *SKETCH]
         return pa.table([table.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
     answered = repeats.ask(parted, asked, buckets)
@@ -171,14 +173,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     everything = stored(
         parted.groupBy("part")
         .cogroup(answered.groupBy("part"))
-        .applyInArrow(described, f"doc_id {id_type}, size long, kind long, check long, shared array<long>, text binary, {sketch_type}")
+        .applyInArrow(described, f"doc_id {id_type}, size long, kind long, check long, shared array<long>, packed binary, {sketch_type}")
         .withColumn("row", F.monotonically_increasing_id()),
         "shingles",
     )
     # Documents with equal sets stand together as one.
     alike = ["size", "kind", "check"]
     kinds = stored(everything.where("size > 0").groupBy(*alike).agg(F.min("row").alias("first")), "sets")
-    chosen = everything.where("text is not null").join(kinds.select(F.col("first").alias("row")), "row", "left_semi")
+    chosen = everything.where("size(shared) > 0").join(kinds.select(F.col("first").alias("row")), "row", "left_semi")
     doc = F.struct("row", "size", *SKETCH).alias("doc")
     order = Window.partitionBy("parity").orderBy(F.xxhash64("doc.row"))
     pairs = (
@@ -192,7 +194,6 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         )
     )
     families = stored(components(pairs.distinct()), "families")
-    links = _compared(everything.select("row", "text"), families)
     # Similar documents that ended up in different families still share a parity.
     placed = chosen.join(families.toDF("row", "component"), "row", "left").select(
         F.explode("shared").alias("parity"), doc, F.coalesce("component", "row").alias("family")
@@ -204,9 +205,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .distinct(),
         "across",
     )
-    # Each such pair is a family of its own.
-    numbered = across.select(F.monotonically_increasing_id().alias("component"), F.explode(F.array("a", "b")).alias("node"))
-    links = links.union(_compared(everything.select("row", "text"), numbered))
+    # Each such pair is compared as a family of its own, numbered below zero.
+    numbered = across.select((-1 - F.monotonically_increasing_id()).alias("component"), F.explode(F.array("a", "b")).alias("node"))
+    texts = everything.where("size(shared) > 0").select("row", "packed")
+    links = _compared(texts, families.unionByName(numbered))
     groups = components(links)
     member = (
         everything.select("row", "doc_id", *alike)
