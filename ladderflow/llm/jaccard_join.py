@@ -31,6 +31,10 @@ DEALS = 4
 #: Families are formed from the smallest shared parities of each document and its neighbours there.
 SMALLEST = 16
 NEAR = 4
+#: Bits of the second sketch, which tells apart long texts as well.
+LONG_BITS = 2048
+#: Up to so many members of families are sent to all tasks, to find their texts without moving the others.
+BROADCAST_MEMBERS = 2_000_000
 #: Documents of a family that are compared in one task.
 BLOCK_DOCS = 2000
 
@@ -79,9 +83,9 @@ def bucket_parities(items: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _sketch(items: np.ndarray) -> list[int]:
-    """Parity of the shingles in each of 256 buckets, as four numbers."""
-    return np.packbits(np.bincount((items & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1).view(np.int64).tolist()
+def _sketch(items: np.ndarray, bits: int) -> np.ndarray:
+    """Parity of the shingles in each of `bits` buckets, as 64-bit numbers."""
+    return np.packbits(np.bincount((items & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).view(np.int64)
 
 
 def _similar(a: np.ndarray | Column, b, common):
@@ -95,6 +99,18 @@ def _possible(one: str, other: str) -> Column:
     return (F.least(a, b) * 100 >= SIMILAR_PERCENT * F.greatest(a, b)) & (apart * (100 + SIMILAR_PERCENT) <= (100 - SIMILAR_PERCENT) * (a + b))
 
 
+def _narrowed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose long sketches allow the similarity."""
+    side = lambda name: docs.select(F.col("row").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return (
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
+        .where(apart * (100 + SIMILAR_PERCENT) <= (100 - SIMILAR_PERCENT) * (F.col("size_a") + F.col("size_b")))
+        .select("a", "b")
+    )
+
+
 def _linked_in_family(table: pa.Table) -> pa.Table:
     """Links that connect all similar documents of two blocks of a family (or of one)."""
     ids = table.column("row").to_numpy()
@@ -131,8 +147,9 @@ def _compared(sets: DataFrame, families: DataFrame) -> DataFrame:
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    members = F.broadcast(families) if families.count() <= BROADCAST_MEMBERS else families
     return (
-        sets.join(families, sets["row"] == families["node"])
+        sets.join(members, sets["row"] == members["node"])
         .join(sizes, "component")
         .select("row", "packed", "component", block.alias("block"), other.alias("other"))
         .groupBy("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
@@ -162,10 +179,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             parities = np.unique(bucket_parities(items))
             shared = parities[repeats.among(repeats.shortened(parities, buckets), known)].view(np.int64)
             kind = np.bitwise_xor.reduce(mixed(items)), np.add.reduce(mixed(items ^ np.uint64(1)))
-            rows.append((len(items), *np.array(kind, np.uint64).view(np.int64).tolist(), shared, pack(text.as_py()) if len(shared) else None, *_sketch(items)))
-        columns = list(zip(*rows)) or [()] * (5 + len(SKETCH))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), *[pa.int64()] * len(SKETCH))
-        names = ["doc_id", "size", "kind", "check", "shared", "packed", *SKETCH]
+            rows.append((len(items), *np.array(kind, np.uint64).view(np.int64).tolist(), shared, pack(text.as_py()) if len(shared) else None, _sketch(items, LONG_BITS) if len(shared) else None, *_sketch(items, 256).tolist()))
+        columns = list(zip(*rows)) or [()] * (6 + len(SKETCH))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), *[pa.int64()] * len(SKETCH))
+        names = ["doc_id", "size", "kind", "check", "shared", "packed", "sketch", *SKETCH]
         return pa.table([table.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
     answered = repeats.ask(parted, asked, buckets)
@@ -173,7 +190,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     everything = stored(
         parted.groupBy("part")
         .cogroup(answered.groupBy("part"))
-        .applyInArrow(described, f"doc_id {id_type}, size long, kind long, check long, shared array<long>, packed binary, {sketch_type}")
+        .applyInArrow(described, f"doc_id {id_type}, size long, kind long, check long, shared array<long>, packed binary, sketch array<long>, {sketch_type}")
         .withColumn("row", F.monotonically_increasing_id()),
         "shingles",
     )
@@ -193,7 +210,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             ).alias("b"),
         )
     )
-    families = stored(components(pairs.distinct()), "families")
+    described_docs = everything.where("size(shared) > 0")
+    families = stored(components(_narrowed(pairs.distinct(), described_docs)), "families")
     # Similar documents that ended up in different families still share a parity.
     placed = chosen.join(families.toDF("row", "component"), "row", "left").select(
         F.explode("shared").alias("parity"), doc, F.coalesce("component", "row").alias("family")
@@ -205,10 +223,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .distinct(),
         "across",
     )
+    across = stored(_narrowed(across, described_docs), "across")
     # Each such pair is compared as a family of its own, numbered below zero.
     numbered = across.select((-1 - F.monotonically_increasing_id()).alias("component"), F.explode(F.array("a", "b")).alias("node"))
-    texts = everything.where("size(shared) > 0").select("row", "packed")
-    links = _compared(texts, families.unionByName(numbered))
+    links = _compared(described_docs.select("row", "packed"), families.unionByName(numbered))
     groups = components(links)
     member = (
         everything.select("row", "doc_id", *alike)
