@@ -23,7 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     chain. Only minima per node are gathered, so a node with very many links is
     no burden. Links with a null end are ignored; a self-link makes a component of one.
     """
-    links = links.select("a", "b").where("a is not null and b is not null")
+    links = stored(links.select("a", "b").where("a is not null and b is not null"), "links")
     alone = links.where("a = b").select("a", "b")
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = None
