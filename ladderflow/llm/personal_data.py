@@ -75,23 +75,31 @@ def _candidates(text: Column, base: Column) -> Column:
     return F.transform(apart, around)
 
 
-#: Votes: 1 personal, -1 other, 0 no opinion.
-LABELERS = {
-    "form": F.when(F.col("span.kind") == "email_text", 1)
-    .when(F.col("span.value").rlike(r"^(000|666|9)|-00-|-0000$|^\(?0+\)?") | F.col("span.value").rlike(r"^[^0-9]*([0-9])(?:[^0-9]*\1)+[^0-9]*$"), -1)
-    .when(F.col("span.value").rlike(r"^\(|^[0-9]{3}-"), 1)
-    .otherwise(0),
-    "cue": F.when(F.col("before").rlike(CUES), 1).otherwise(0),
-    "other_cue": F.when(F.col("before").rlike(OTHER_CUES), -1).otherwise(0),
-    "context": F.when(F.col("before").rlike(r"[0-9][\s,;]*$") | F.col("after").rlike(r"^[\s,;]*[0-9]"), -1).when(F.col("before").rlike(r"[\w:,.]\s*$"), 1).otherwise(0),
-}
-FEATURES = {
-    "kind": F.col("span.kind"),
-    "cued": F.col("before").rlike(CUES).cast("string"),
-    "other": F.col("before").rlike(OTHER_CUES).cast("string"),
-    "numbers": (F.col("before").rlike(r"[0-9][\s,;]*$") | F.col("after").rlike(r"^[\s,;]*[0-9]")).cast("string"),
-    "bracket": F.col("span.value").startswith("(").cast("string"),
-}
+LABELERS = ("form", "cue", "other_cue", "context")
+FEATURES = ("kind", "cued", "other", "numbers", "bracket")
+
+
+def _votes() -> dict[str, Column]:
+    """Vote of each labeler: 1 personal, -1 other, 0 no opinion."""
+    return {
+        "form": F.when(F.col("span.kind") == "email_text", 1)
+        .when(F.col("span.value").rlike(r"^(000|666|9)|-00-|-0000$|^\(?0+\)?") | F.col("span.value").rlike(r"^[^0-9]*([0-9])(?:[^0-9]*\1)+[^0-9]*$"), -1)
+        .when(F.col("span.value").rlike(r"^\(|^[0-9]{3}-"), 1)
+        .otherwise(0),
+        "cue": F.when(F.col("before").rlike(CUES), 1).otherwise(0),
+        "other_cue": F.when(F.col("before").rlike(OTHER_CUES), -1).otherwise(0),
+        "context": F.when(F.col("before").rlike(r"[0-9][\s,;]*$") | F.col("after").rlike(r"^[\s,;]*[0-9]"), -1).when(F.col("before").rlike(r"[\w:,.]\s*$"), 1).otherwise(0),
+    }
+
+
+def _features() -> dict[str, Column]:
+    return {
+        "kind": F.col("span.kind"),
+        "cued": F.col("before").rlike(CUES).cast("string"),
+        "other": F.col("before").rlike(OTHER_CUES).cast("string"),
+        "numbers": (F.col("before").rlike(r"[0-9][\s,;]*$") | F.col("after").rlike(r"^[\s,;]*[0-9]")).cast("string"),
+        "bracket": F.col("span.value").startswith("(").cast("string"),
+    }
 
 
 def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[dict], list[float]]:
@@ -165,7 +173,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()),
         "personal-data",
     )
-    candidates = found.select("row", F.inline("candidates")).withColumns({**LABELERS, **FEATURES})
+    candidates = found.select("row", F.inline("candidates")).withColumns({**_votes(), **_features()})
     accepted = candidates.where(train_classifier(candidates) > 0).groupBy("row").agg(F.collect_list("span").alias("more"))
     return found.join(accepted, "row", "left").select(
         "doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast(f"array<{SPAN}>"))).alias("spans")
