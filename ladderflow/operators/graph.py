@@ -49,18 +49,19 @@ def crawl_frontier(seeds: DataFrame, histories: DataFrame, docs: DataFrame, roun
     return reached.select("puuid", F.col("round").cast("int").alias("round"))
 
 
-def coplay_components(docs: DataFrame, max_iterations: int = 50) -> DataFrame:
+def coplay_components(docs: DataFrame) -> DataFrame:
     """Connected groups of players linked by sharing a current document.
 
     Min-label propagation over the player-document graph: a document takes
     the smallest label of its players, and a player the smallest label of its
     documents, until no label changes. Labels start as the player's own puuid,
-    so each component ends labelled by its smallest puuid.
+    so each component ends labelled by its smallest puuid. Every round also
+    replaces a label by that label's own label, which shortens long chains.
     """
     checkpoint_root(docs.sparkSession)
     edges = document_players(docs).checkpoint()
     labels = edges.select("puuid").distinct().withColumn("component", F.col("puuid")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         doc_labels = edges.join(labels, "puuid").groupBy("match_ref").agg(F.min("component").alias("_doc"))
         proposed = edges.join(doc_labels, "match_ref").groupBy("puuid").agg(F.min("_doc").alias("_new"))
         updated = labels.join(proposed, "puuid", "left").select(
@@ -71,5 +72,7 @@ def coplay_components(docs: DataFrame, max_iterations: int = 50) -> DataFrame:
         labels = updated.drop("_changed")
         if changed == 0:
             break
+        further = labels.select(F.col("puuid").alias("component"), F.col("component").alias("_next"))
+        labels = labels.join(further, "component").select("puuid", F.col("_next").alias("component")).checkpoint()
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("puuid", "component", F.col("size").cast("bigint").alias("size"))

@@ -74,7 +74,8 @@ def champion_stats_export(spark: SparkSession, tables_dir: str, out_dir: str | N
     returned rows are read back from the written records.
     """
     table = champion_stats(spark, tables_dir).withColumn("label", percent_label("winRate"))
-    return export_json(spark, table, out_dir or work_folder(spark, "champion_stats_export"))
+    written = export_json(spark, table, out_dir or work_folder(spark, "champion_stats_export"))
+    return written.orderBy(F.desc("playCount"), F.asc_nulls_first("championName"))
 
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -90,6 +91,7 @@ def export_json(spark: SparkSession, df: DataFrame, out_dir: str) -> DataFrame:
         df.write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("timestampFormat", ISO_MICROS)
+        .option("timeZone", "UTC")
         .json(out_dir)
     )
     return spark.read.schema(df.schema).json(out_dir)

@@ -58,8 +58,9 @@ def latest_summoners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def players_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored leaderboard in rank order, written as JSON lines with nulls present."""
-    board = read_players(spark, tables_dir).orderBy(F.asc_nulls_first("leaderboardRank"), "puuid")
-    return export_json(spark, board, out_dir or work_folder(spark, "players_export"))
+    order = F.asc_nulls_first("leaderboardRank"), F.asc("puuid")
+    board = read_players(spark, tables_dir).orderBy(*order)
+    return export_json(spark, board, out_dir or work_folder(spark, "players_export")).orderBy(*order)
 
 
 # --- discovery --------------------------------------------------------------

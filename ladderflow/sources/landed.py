@@ -33,6 +33,8 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def read_ladder_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ladder responses; the session then also accepts repeated keys in their JSON text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, table_path(tables_dir, "ladder_pages"), "ladder_pages")
 
 

@@ -49,6 +49,7 @@ def streaming_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ladder's top-100 board from its latest accepted snapshot, after draining the stream."""
     work = work_folder(spark, "streaming_leaderboard")
     job = StreamingLeaderboard(spark, TableStore(spark, f"{work}/tables"))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     stream = read_stream(spark, table_path(tables_dir, "ladder_pages"), "ladder_pages")
     drain_with_batches(stream, f"{work}/checkpoint", job.apply, "streaming_leaderboard")
     return job.boards()
