@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ladderflow import schemas
 from ladderflow.functions.fetches import latest_per_key, successful
 from ladderflow.operators import history, ladder, upsert
-from ladderflow.operators.documents import explode_participants, participants_of
+from ladderflow.operators.documents import document_view, explode_participants
 from ladderflow.sources import TableStore, read_ladder_pages, read_match_docs, read_match_histories, read_participant_stats, read_players
 from ladderflow.sources.landed import table_path
 from ladderflow.session import work_folder
@@ -41,7 +41,12 @@ BROADCAST_BATCH_ROWS = 100_000
 
 
 class BatchRejected(RuntimeError):
-    """A batch broke a stored-table constraint; nothing was written."""
+    """A batch broke a stored-table constraint; nothing was written.
+
+    `counts` holds what the load had counted by then.
+    """
+
+    counts: dict[str, object] = {}
 
 
 @dataclass
@@ -115,9 +120,11 @@ def refresh_leaderboards(
             kept_old = previous.join(replaced, ["platform", "queue"], "left_anti").select(*LEADERBOARD_COLUMNS)
             new = new.unionByName(kept_old)
         store.publish(LEADERBOARDS, new)
-        # This run's boards are the rows of the new version stamped with this run's time.
-        published = store.read(LEADERBOARDS, new.schema)
-        table = published.where(F.col("last_updated") == F.lit(stamp).cast("timestamp"))
+        # This run's boards are those of the accepted ladders, which are a few hundred at most.
+        replaced = pages.sparkSession.createDataFrame(
+            [tuple(name.split("/", 1)) for name, v in counts.items() if v[2]], "platform string, queue string"
+        )
+        table = store.read(LEADERBOARDS, new.schema).join(F.broadcast(replaced), ["platform", "queue"], "left_semi")
     snaps.unpersist()
     log.info("leaderboard refresh (selected, kept, accepted): %s", counts)
     return LoadResult(table=table, counts=counts)
@@ -132,19 +139,13 @@ def document_rows(docs: DataFrame) -> DataFrame:
     Keeps fetch_id, match_ref and fetched_at with each row, and `pos`, the
     element index; matchId is info.gameId.
     """
-    view = successful(docs).select(
-        "fetch_id",
-        "match_ref",
-        "fetched_at",
-        F.col("body.info.gameId").alias("matchId"),
-        participants_of(list(upsert_fields())).alias("participants"),
-    )
-    rows = explode_participants(view, keep=["fetch_id", "fetched_at", "matchId"])
-    return rows.withColumn("pos", F.col("pos").cast("int"))
+    return _participant_rows(document_view(docs))
 
 
-def upsert_fields() -> tuple[str, ...]:
-    return ("puuid", "summonerName", "championName", "win", "kills", "deaths", "assists")
+def _participant_rows(view: DataFrame) -> DataFrame:
+    """The same for documents already narrowed by `document_view`."""
+    rows = explode_participants(view.withColumnRenamed("gameId", "matchId"), keep=["fetch_id", "fetched_at", "matchId"])
+    return rows.withColumn("pos", F.col("pos").cast("int"))
 
 
 def check_batch(batch: DataFrame) -> tuple[int, int]:
@@ -183,10 +184,9 @@ def seed_batch(seeds: DataFrame, histories: DataFrame, docs: DataFrame, count: i
     """Discovered refs, their current documents and the participant batch of a match load."""
     refs = history.match_discovery(seeds, histories, count)
     # The refs are at most limit * count rows, a bound set by the job's parameters.
-    mine = successful(docs).join(F.broadcast(refs.select("match_ref")), "match_ref", "left_semi")
+    mine = document_view(docs).join(F.broadcast(refs.select("match_ref")), "match_ref", "left_semi")
     current = latest_per_key(mine, ["match_ref"])
-    batch = document_rows(current)
-    return refs, current, batch
+    return refs, current, _participant_rows(current)
 
 
 def match_load(
@@ -203,21 +203,28 @@ def match_load(
     if seeds.isEmpty():
         log.info("match load: no seed players, nothing to do")
         return LoadResult(table=stored, counts={"seeds": 0})
-    refs, current, batch = seed_batch(seeds, histories, docs, count)
+    refs, current, _ = seed_batch(seeds, histories, docs, count)
     # Both are at most limit * count rows; keeping them makes the counts cheap.
     refs = refs.persist(StorageLevel.MEMORY_AND_DISK)
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
-    batch = document_rows(current)
+    batch = _participant_rows(current)
     counts = {
         "seeds": seeds.count(),
         "distinct_ids": refs.count(),
         "documents": current.count(),
+        "rows_written": 0,
     }
-    table = upsert_batch(stored, batch, store, ["match_ref", "pos"], ["string", "int"])
-    counts["rows_written"] = table.count()
-    refs.unpersist()
-    current.unpersist()
-    log.info("match load: %s", counts)
+    try:
+        table = upsert_batch(stored, batch, store, ["match_ref", "pos"], ["string", "int"])
+        # Inserts and updates: one row for each key of the batch.
+        counts["rows_written"] = batch.select("matchId", "puuid").distinct().count()
+    except BatchRejected as err:
+        err.counts = counts
+        raise
+    finally:
+        refs.unpersist()
+        current.unpersist()
+        log.info("match load: %s", counts)
     return LoadResult(table=table, counts=counts)
 
 
@@ -240,7 +247,7 @@ def run_counts(players: DataFrame, histories: DataFrame, docs: DataFrame, stored
     refs, current, _ = seed_batch(seeds, histories, docs, count)
     refs = refs.persist(StorageLevel.MEMORY_AND_DISK)
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
-    batch = document_rows(current).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = _participant_rows(current).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         found = successful(histories).join(F.broadcast(seeds.select("puuid")), "puuid", "left_semi")
         batch_rows, bad = check_batch(batch)
@@ -296,9 +303,45 @@ def backfill(docs: DataFrame, stored: DataFrame, store: TableStore) -> LoadResul
     return LoadResult(table=table, counts=counts)
 
 
+def column_report(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of a stored table: its declaration, and how many rows break it.
+
+    All columns are checked in one pass over the table.
+    """
+    limits, keys, columns = schemas.STORED_LIMITS[name], schemas.STORED_KEYS[name], []
+    for pos, field in enumerate(schemas.LANDED[name].fields):
+        bad = F.lit(False)
+        if field.name in limits:
+            bad = bad | F.coalesce(F.char_length(field.name) > limits[field.name], F.lit(False))
+        if field.name in keys:
+            bad = bad | F.col(field.name).isNull()
+        columns.append(
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(pos).alias("pos"),
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("type"),
+                F.lit(limits.get(field.name)).cast("int").alias("max_length"),
+                F.lit(field.name in keys).alias("is_key"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(bad).alias("bad_rows"),
+            )
+        )
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 # --- jobs over a folder of landed tables ------------------------------------
 
 
+def table_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the stored tables that are absent, and report how well all rows meet the declared columns."""
+    store = _store(spark, "table_setup", tables_dir)
+    init_tables(store)
+    return column_report(store.read(PARTICIPANTS, schemas.PARTICIPANT_STATS), PARTICIPANTS).unionByName(
+        column_report(store.read(PLAYERS, schemas.PLAYERS), PLAYERS)
+    )
+
+
 def _store(spark: SparkSession, name: str, tables_dir: str) -> TableStore:
     return TableStore(
         spark,

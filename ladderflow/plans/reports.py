@@ -12,6 +12,7 @@ from ladderflow.sources import (
     read_ladder_pages,
     read_match_docs,
     read_match_histories,
+    read_outcomes,
     read_participant_stats,
     read_players,
     read_summoner_docs,
@@ -91,7 +92,7 @@ def lookup_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed match refs still without a successful document fetch."""
-    return documents.fetch_worklist(read_match_histories(spark, tables_dir), read_match_docs(spark, tables_dir))
+    return documents.fetch_worklist(read_match_histories(spark, tables_dir), read_outcomes(spark, tables_dir, "match_docs"))
 
 
 def history_flatten(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +107,7 @@ def seed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seed player: history freshness, listed matches with documents, stored rows."""
     seeds = history.seed_players(read_players(spark, tables_dir))
     return health.seed_coverage(
-        seeds, read_match_histories(spark, tables_dir), read_match_docs(spark, tables_dir), read_participant_stats(spark, tables_dir)
+        seeds, read_match_histories(spark, tables_dir), read_outcomes(spark, tables_dir, "match_docs"), read_participant_stats(spark, tables_dir)
     )
 
 
@@ -149,8 +150,8 @@ def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
         {
             "ladder": read_ladder_pages(spark, tables_dir),
             "history": read_match_histories(spark, tables_dir),
-            "match": read_match_docs(spark, tables_dir),
-            "summoner": read_summoner_docs(spark, tables_dir),
+            "match": read_outcomes(spark, tables_dir, "match_docs"),
+            "summoner": read_outcomes(spark, tables_dir, "summoner_docs"),
         }
     )
 

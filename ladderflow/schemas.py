@@ -176,6 +176,28 @@ MAX_SUMMONER_NAME = 100
 MAX_CHAMPION_NAME = 50
 MAX_RANK = 10
 
+BAN = T.StructType(
+    [
+        T.StructField("pickTurn", T.IntegerType()),
+        T.StructField("championId", T.IntegerType()),
+        T.StructField("championName", T.StringType()),
+    ]
+)
+DRAFT_TEAM = T.StructType([T.StructField("teamId", T.IntegerType()), T.StructField("bans", T.ArrayType(BAN))])
+
+DRAFT_DOCS = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("match_ref", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField(
+            "body",
+            T.StructType([T.StructField("gameVersion", T.StringType()), T.StructField("teams", T.ArrayType(DRAFT_TEAM))]),
+        ),
+    ]
+)
+
 LANDED = {
     "ladder_pages": LADDER_PAGES,
     "match_histories": MATCH_HISTORIES,
@@ -183,7 +205,29 @@ LANDED = {
     "summoner_docs": SUMMONER_DOCS,
     "participant_stats": PARTICIPANT_STATS,
     "players": PLAYERS,
+    "draft_docs": DRAFT_DOCS,
+}
+
+# One small field of each nested body: enough to tell a null body from others.
+SMALL_BODIES = {
+    "match_docs": T.StructType([T.StructField("info", T.StructType([T.StructField("gameId", T.LongType())]))]),
+    "summoner_docs": T.StructType([T.StructField("summonerLevel", T.LongType())]),
+}
+
+
+def outcome_schema(name: str) -> T.StructType:
+    """Schema of a landed table with as little of its bodies as shows whether there is one."""
+    return T.StructType(
+        [T.StructField(f.name, SMALL_BODIES.get(name, f.dataType)) if f.name == "body" else f for f in LANDED[name].fields]
+    )
+
+
+# Longest text, in characters, and key of each stored table.
+STORED_LIMITS = {
+    "participant_stats": {"puuid": MAX_PUUID, "summonerName": MAX_SUMMONER_NAME, "championName": MAX_CHAMPION_NAME},
+    "players": {"puuid": MAX_PUUID, "rank": MAX_RANK},
 }
+STORED_KEYS = {"participant_stats": ("matchId", "puuid"), "players": ("puuid",)}
 
 STORED_COLUMNS = [f.name for f in PARTICIPANT_STATS.fields]
 PLAYER_COLUMNS = [f.name for f in PLAYERS.fields]

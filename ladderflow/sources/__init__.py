@@ -2,9 +2,11 @@
 
 from ladderflow.sources.landed import (
     read_database_table,
+    read_draft_docs,
     read_ladder_pages,
     read_match_docs,
     read_match_histories,
+    read_outcomes,
     read_participant_stats,
     read_players,
     read_summoner_docs,
@@ -15,6 +17,8 @@ from ladderflow.sources.store import TableStore
 __all__ = [
     "TableStore",
     "read_database_table",
+    "read_draft_docs",
+    "read_outcomes",
     "read_ladder_pages",
     "read_match_docs",
     "read_match_histories",

@@ -46,6 +46,15 @@ def read_match_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "match_docs"), "match_docs")
 
 
+def read_draft_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "draft_docs"), "draft_docs")
+
+
+def read_outcomes(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Requests of a landed table, for jobs that only ask whether a response had a body."""
+    return spark.read.schema(schemas.outcome_schema(name)).parquet(table_path(tables_dir, name))
+
+
 def read_summoner_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "summoner_docs"), "summoner_docs")
 
@@ -58,13 +67,30 @@ def read_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "players"), "players")
 
 
-def read_database_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
+def read_database_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int = 32,
+) -> DataFrame:
     """Read a stored table (`participant_stats` or `players`) from an existing database over JDBC.
 
     Only the table's known columns are selected, in the fixed schema's types,
     so the rest of the jobs see the same DataFrame as from parquet. The JDBC
     driver of the database must be on Spark's classpath.
+
+    With a numeric `partition_column` (such as matchId) and its lowest and
+    highest value as `bounds`, `partitions` tasks each read a range of it.
+    Values beyond the bounds are read too; the bounds only set the ranges.
     """
     schema = schemas.LANDED[name]
-    table = spark.read.jdbc(url, name, properties=properties)
+    ranges = {}
+    if partition_column:
+        if bounds is None:
+            raise ValueError("a partitioned read needs the bounds of its column")
+        ranges = {"column": partition_column, "lowerBound": bounds[0], "upperBound": bounds[1], "numPartitions": partitions}
+    table = spark.read.jdbc(url, name, properties=properties, **ranges)
     return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

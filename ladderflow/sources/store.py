@@ -87,9 +87,19 @@ class TableStore:
             return None
         return self.spark.read.schema(schema).parquet(path)
 
+    def _exists(self, path: str) -> bool:
+        where = self._Path(path)
+        return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+    def size(self, paths: list[str]) -> int:
+        """Bytes of files or folders, a measure for how much work a rewrite is."""
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return sum(p.getFileSystem(conf).getContentSummary(p).getLength() for p in map(self._Path, paths))
+
     def create_if_absent(self, name: str, schema) -> bool:
         """Publish an empty version of a table that has none yet; True if one was made."""
-        if self.versions(name) or self.initial.get(name):
+        first = self.initial.get(name)
+        if self.versions(name) or first and self._exists(first):
             return False
         self.publish(name, self.spark.createDataFrame([], schema))
         return True

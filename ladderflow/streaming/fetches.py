@@ -27,7 +27,7 @@ def run_dedup(spark: SparkSession, docs_path: str, work_dir: str, files_per_batc
     Rerunning with the same `work_dir` resumes from the checkpoint: fetches
     already passed are neither lost nor emitted again.
     """
-    stream = dedup_fetches(read_stream(spark, docs_path, "match_docs", files_per_batch))
+    stream = dedup_fetches(read_stream(spark, docs_path, "match_docs", files_per_batch, outcomes=True))
     drain_to_parquet(stream, f"{work_dir}/checkpoint", f"{work_dir}/out", "streaming_dedup_docs")
     return spark.read.parquet(f"{work_dir}/out")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderflow import schemas
 from ladderflow.functions.fetches import latest_per_key
 from ladderflow.operators import ladder
 from ladderflow.session import work_folder
@@ -40,8 +41,10 @@ class StreamingLeaderboard:
     def boards(self) -> DataFrame:
         path = self.store.current_path(BOARDS)
         if path is None:
-            return self.spark.createDataFrame([], "platform string, queue string, fetch_id bigint, puuid string")
-        state = self.spark.read.parquet(path)
+            none = self.spark.createDataFrame([], schemas.LADDER_PAGES)
+            state = ladder.rank_snapshots(none, self.top_n).select(*STATE_COLUMNS)
+        else:
+            state = self.spark.read.parquet(path)
         return ladder.board_rows(state, keep=["platform", "queue", "fetch_id"])
 
 

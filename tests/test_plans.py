@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from ladderflow.operators import history
 from ladderflow.plans import champions, loads, reports
+from ladderflow.sources import read_match_docs, read_match_histories, read_players
 from tests.conftest import data_dir
 
 ROW_AT_A_TIME = ("BatchEvalPython",)
@@ -86,3 +88,16 @@ def test_per_player_windows_only_order_bucket_summaries(spark, job):
             assert order.startswith("_b ")
         else:
             assert partition.startswith("puuid, _b")
+
+
+def recent_match_rows(spark, folder):
+    """The batch of a match load."""
+    seeds = history.seed_players(read_players(spark, folder))
+    return loads.seed_batch(seeds, read_match_histories(spark, folder), read_match_docs(spark, folder))[2]
+
+
+@pytest.mark.parametrize("job", [reports.fetch_health, reports.fetch_worklist, reports.seed_coverage, recent_match_rows])
+def test_only_needed_body_fields_are_read(spark, job):
+    plan = physical(job(spark, data_dir("sf0.001")))
+    for read in re.findall(r"ReadSchema: (struct<.*)", plan):
+        assert "goldEarned" not in read and "gameVersion" not in read and "accountId" not in read

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from ladderflow import schemas
 from ladderflow.plans.champions import ISO_MICROS
-from ladderflow.sources import TableStore, read_table
+from ladderflow.sources import TableStore, read_database_table, read_table
 from ladderflow.sources.landed import table_path
 from tests.compare import spark_rows
 from tests.conftest import data_dir
@@ -50,3 +52,22 @@ def test_init_tables_creates_empty_typed_tables_once(spark, scratch):
     assert loads.init_tables(store) == []
     table = store.read("participant_stats", schemas.PARTICIPANT_STATS)
     assert table.count() == 0 and table.schema == schemas.PARTICIPANT_STATS
+
+
+class RecordingReader:
+    """Stands in for a session whose database reads only note their options."""
+
+    def __init__(self, table):
+        self.read, self.table, self.options = self, table, None
+
+    def jdbc(self, url, name, **options):
+        self.options = options
+        return self.table
+
+
+def test_database_table_is_read_in_ranges(spark):
+    session = RecordingReader(spark.createDataFrame([], schemas.PARTICIPANT_STATS))
+    read_database_table(session, "jdbc:made-up", "participant_stats", {}, "matchId", (1, 900), 9)
+    assert session.options == {"properties": {}, "column": "matchId", "lowerBound": 1, "upperBound": 900, "numPartitions": 9}
+    with pytest.raises(ValueError):
+        read_database_table(session, "jdbc:made-up", "participant_stats", {}, "matchId")

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ladderflow.operators import upsert
 from ladderflow.plans import loads
 from ladderflow.sources import TableStore, read_match_docs, read_participant_stats
 from ladderflow.streaming import ladders
@@ -43,6 +44,10 @@ def test_continuous_load_ignores_batch_boundaries_and_restarts(spark, scratch):
     backfilled = spark_rows(loads.backfill(docs, stored, TableStore(spark, os.path.join(scratch, "batch"))).table)
     assert streamed == backfilled
     assert len(load.store.versions(load.deltas)) == 6
+    # Each run published the merged table, and the bad rows of all batches stay visible.
+    assert load.store.versions(loads.PARTICIPANTS) == [3, 6]
+    bad = loads.document_rows(docs).withColumn("reason", upsert.violation_reason()).where("reason is not null")
+    assert load.quarantined().count() == bad.select("fetch_id", "pos").distinct().count() > 0
     # Running again over the same input changes nothing.
     again = run_continuous_load(spark, landing, stored, work, files_per_batch=1)
     assert spark_rows(again.table()) == streamed
