@@ -99,12 +99,15 @@ def champion_pick_trend(rows: DataFrame, days: int = 7) -> DataFrame:
 
     `rows` are participant rows with `day` and a non-null championName. share
     = the group's picks / all picks that day; share_avg is the mean share over
-    the `days` days ending that day, counting days without picks of the group
-    as 0. The window runs over one row per (group, day), which is small.
+    the `days` days ending that day (or those since the first day, if fewer),
+    counting days without picks of the group as 0. The windows run over one row
+    per (group, day) and one per day, which are few.
     """
     partial = rows.groupBy("day", "championName").agg(F.count(F.lit(1)).alias("picks"))
     daily = regroup_champions(partial, ["day"], ["picks"])
     totals = daily.groupBy("day").agg(F.sum("picks").alias("_total"))
+    since = F.date_diff("day", F.min("day").over(Window.partitionBy(F.lit(0)))) + 1
+    totals = totals.withColumn("_days", F.least(since, F.lit(days)))
     shares = daily.join(totals, "day").withColumn("share", F.col("picks") / F.col("_total"))
     w = (
         Window.partitionBy("championName")
@@ -116,5 +119,5 @@ def champion_pick_trend(rows: DataFrame, days: int = 7) -> DataFrame:
         "championName",
         F.col("picks").cast("bigint").alias("picks"),
         "share",
-        (F.sum("share").over(w) / F.lit(float(days))).alias("share_avg"),
+        (F.sum("share").over(w) / F.col("_days")).alias("share_avg"),
     )

@@ -1,4 +1,4 @@
--- Daily pick share per champion group and its mean over the seven days ending that day.
+-- Daily pick share per champion group and its mean over the seven days ending that day (fewer in the first week).
 WITH current_docs AS (
     SELECT body FROM (
         SELECT body, row_number() OVER (PARTITION BY match_ref ORDER BY fetched_at DESC, fetch_id DESC) AS rn
@@ -17,5 +17,6 @@ WITH current_docs AS (
     SELECT day, championName, picks, picks / sum(picks) OVER (PARTITION BY day) AS share FROM daily
 )
 SELECT day, championName, CAST(picks AS BIGINT) AS picks, share,
-       sum(share) OVER (PARTITION BY championName ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0 AS share_avg
+       sum(share) OVER (PARTITION BY championName ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+           / least(7, day - min(day) OVER () + 1) AS share_avg
 FROM shares

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import percent_label
 from ladderflow.functions.fetches import utc_date_of_millis
-from ladderflow.operators import documents, pairs, stats
+from ladderflow.operators import bans, documents, pairs, stats
 from ladderflow.session import work_folder
-from ladderflow.sources import read_match_docs, read_participant_stats
+from ladderflow.sources import read_draft_docs, read_match_docs, read_participant_stats
 
 
 def champion_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +57,11 @@ def winrate_by_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.winrate_by_duration(rows.where(F.col("championName").isNotNull() & F.col("gameDuration").isNotNull()))
 
 
+def champion_ban_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of games in which each champion is banned."""
+    return bans.champion_ban_rates(read_draft_docs(spark, tables_dir))
+
+
 def champion_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each champion fares against each opposing champion in the same position."""
     return pairs.champion_matchups(read_match_docs(spark, tables_dir))
