@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import KEY, with_champion_key
 from ladderflow.operators.documents import current_documents, explode_participants
+from ladderflow.session import checkpoint_root
 
 
 def draft_examples(docs: DataFrame) -> DataFrame:
@@ -42,7 +43,9 @@ def draft_examples(docs: DataFrame) -> DataFrame:
 
 def draft_win_model(docs: DataFrame, seed: int = 11) -> DataFrame:
     """Train on examples with gameId % 5 != 0 and score the rest: (match_ref, p_blue_win)."""
-    examples = draft_examples(docs)
+    checkpoint_root(docs.sparkSession)
+    # Read again in every pass of the fit, and for scoring.
+    examples = draft_examples(docs).checkpoint()
     train = examples.where(F.col("gameId") % 5 != 0)
     held_out = examples.where(F.col("gameId") % 5 == 0)
     pipeline = Pipeline(

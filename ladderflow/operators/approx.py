@@ -24,13 +24,16 @@ def approx_distinct_players_per_champion(docs: DataFrame, lg_k: int = 14) -> Dat
     return merged.select("championName", F.hll_sketch_estimate("_sk").cast("double").alias("players"))
 
 
-def approx_kill_quantiles(docs: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile of kills per champion group, from KLL sketches."""
+def approx_kill_quantiles(docs: DataFrame, k: int = 800) -> DataFrame:
+    """Median, 90th and 99th percentile of kills per champion group, from KLL sketches.
+
+    The rank error falls with the sketch size `k`; at 800 it is below 0.5%.
+    """
     rows = current_participant_rows(docs, ["championName", "kills"], info_fields=())
     rows = rows.where(F.col("championName").isNotNull() & F.col("kills").isNotNull())
     partial = rows.groupBy("championName").agg(
         F.count(F.lit(1)).alias("games"),
-        F.expr("kll_sketch_agg_bigint(CAST(kills AS BIGINT))").alias("_sk"),
+        F.expr(f"kll_sketch_agg_bigint(CAST(kills AS BIGINT), {k})").alias("_sk"),
     )
     merged = regroup_champions(partial, [], ["games"], merges=[F.expr("kll_merge_agg_bigint(_sk)").alias("_sk")])
 
@@ -71,10 +74,14 @@ def approx_distinct_listed_matches(histories: DataFrame, lg_k: int = 16) -> Data
 
 
 def sampled_win_rates(docs: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Champion win rates from a Bernoulli sample of whole current documents."""
-    current = current_documents(docs, (), ("championName", "win"))
-    sample = current.sample(withReplacement=False, fraction=fraction, seed=seed)
-    rows = explode_participants(sample).where(F.col("championName").isNotNull())
+    """Champion win rates from a random sample of whole current documents.
+
+    A hash of the match ref draws the sample before documents are shuffled, so
+    all fetches of a match are in it or none.
+    """
+    drawn = F.pmod(F.xxhash64("match_ref", F.lit(seed)), F.lit(1_000_000)) < int(fraction * 1_000_000)
+    current = current_documents(docs.where(drawn), (), ("championName", "win"))
+    rows = explode_participants(current).where(F.col("championName").isNotNull())
     partial = rows.groupBy("championName").agg(F.count(F.lit(1)).alias("plays"), F.count_if("win").alias("wins"))
     merged = regroup_champions(partial, [], ["plays", "wins"])
     return merged.select(

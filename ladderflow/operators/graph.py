@@ -10,18 +10,19 @@ last completed iteration.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.operators.documents import current_documents
+from ladderflow.functions.fetches import latest_per_key
+from ladderflow.operators.documents import document_view
 from ladderflow.operators.history import recent_match_ids
 from ladderflow.session import checkpoint_root
 
 
-def document_players(docs: DataFrame) -> DataFrame:
-    """Distinct (match_ref, puuid) of the non-null participants of current documents."""
-    current = current_documents(docs, (), ("puuid",))
+def document_players(docs: DataFrame, refs: DataFrame | None = None) -> DataFrame:
+    """Distinct (match_ref, puuid) of the non-null participants of current documents, optionally only of `refs`."""
+    view = document_view(docs, (), ("puuid",))
+    current = latest_per_key(view if refs is None else view.join(refs, "match_ref", "left_semi"), ["match_ref"])
     edges = current.select("match_ref", F.explode("participants.puuid").alias("puuid")).where(F.col("puuid").isNotNull())
     return edges.distinct()
 
@@ -32,20 +33,18 @@ def crawl_frontier(seeds: DataFrame, histories: DataFrame, docs: DataFrame, roun
     In each round the players reached in the previous round take the first
     `count` refs of their latest successful history; every participant of
     those refs' current documents not reached before is reached in this round.
+    Only the histories and documents that a round asks for are shuffled.
     """
     checkpoint_root(docs.sparkSession)
-    listed = recent_match_ids(histories, count).select("puuid", "match_ref").persist(StorageLevel.MEMORY_AND_DISK)
-    edges = document_players(docs).persist(StorageLevel.MEMORY_AND_DISK)
     reached = seeds.select("puuid", F.lit(0).alias("round")).distinct().checkpoint()
     frontier = reached
     for r in range(1, rounds + 1):
-        refs = listed.join(frontier.select("puuid"), "puuid", "left_semi").select("match_ref").distinct()
-        found = edges.join(refs, "match_ref", "left_semi").select("puuid").distinct()
+        asked = histories.join(frontier.select("puuid"), "puuid", "left_semi")
+        refs = recent_match_ids(asked, count).select("match_ref").distinct()
+        found = document_players(docs, refs).select("puuid").distinct()
         new = found.join(reached.select("puuid"), "puuid", "left_anti").select("puuid", F.lit(r).alias("round"))
         frontier = new.checkpoint()
         reached = reached.unionByName(frontier).checkpoint()
-    listed.unpersist()
-    edges.unpersist()
     return reached.select("puuid", F.col("round").cast("int").alias("round"))
 
 

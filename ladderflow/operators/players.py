@@ -27,10 +27,10 @@ def player_summary(stored: DataFrame) -> DataFrame:
 def leaderboard_with_names(players: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored leaderboard rows with each player's latest stored name and stored game count.
 
-    The fact table is reduced to one row per player before the join, with the
-    name taken from the largest matchId (game ids rise with time).
+    Only the leaderboard's players are aggregated, to one row each, with the name
+    taken from the largest matchId (game ids rise with time).
     """
-    per_player = stored.groupBy("puuid").agg(
+    per_player = stored.join(players.select("puuid"), "puuid", "left_semi").groupBy("puuid").agg(
         F.max_by("summonerName", "matchId").alias("summonerName"),
         F.count(F.lit(1)).alias("games"),
     )
@@ -174,7 +174,7 @@ def inactive_leaders(players: DataFrame, docs: DataFrame, days: int = 7) -> Data
     rows = current_participant_rows(docs, ["puuid"], info_fields=("gameCreation",)).where(
         F.col("puuid").isNotNull() & F.col("gameCreation").isNotNull()
     )
-    last = rows.groupBy("puuid").agg(F.max("gameCreation").alias("_last"))
+    last = rows.join(players.select("puuid"), "puuid", "left_semi").groupBy("puuid").agg(F.max("gameCreation").alias("_last"))
     latest = rows.agg(F.max("gameCreation")).first()[0]
     board = players.select("puuid", "leaderboardRank").join(last, "puuid", "left")
     idle = (F.lit(latest).cast("bigint") - F.col("_last")) / 86_400_000.0

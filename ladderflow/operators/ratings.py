@@ -1,8 +1,8 @@
 """Elo-style team ratings, updated once per UTC game day.
 
 A game counts when its current document has a game start, exactly two distinct
-teams and known, different results for them (each team's result is the win of
-its first element with a known win). Every player starts at `base`. All games
+teams, a known player in both, and known, different results for them (each
+team's result is the win of its first element with a known win). Every player starts at `base`. All games
 of one day are scored against the ratings at the start of that day: a team's
 rating is the mean of its distinct players' ratings, the expected score is
 1 / (1 + 10^((opponent - own) / 400)), and each distinct player of a team gains
@@ -46,6 +46,8 @@ def rated_games(docs: DataFrame) -> DataFrame:
         result(F.get(teams, 0)).alias("_r0"),
         result(F.get(teams, 1)).alias("_r1"),
     )
+    known = lambda team: F.exists("participants", lambda p: (p["teamId"] == F.col(team)) & p["puuid"].isNotNull())
+    games = games.where(known("_t0") & known("_t1"))
     games = games.where(F.col("_r0").isNotNull() & F.col("_r1").isNotNull() & (F.col("_r0") != F.col("_r1")))
     players = games.select(
         "day", "match_ref", "_t0", "_r0", "_r1", F.explode("participants").alias("p")
