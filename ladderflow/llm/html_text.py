@@ -136,24 +136,30 @@ def main_text(pages: DataFrame) -> DataFrame:
     A null or empty page has an empty text. Blocks of text are joined by one
     line break. Extra columns are ignored; repeated rows give repeated results.
     """
-    kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+    kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int32()))]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[{"text": t, "around": a} for t, a in text_blocks(page.as_py() or "")] for page in batch.column("html")]
+            found, subtrees = [], []
+            for page in batch.column("html"):
+                numbers: dict[int, int] = {}  # blocks name their subtrees by number, so that each hash is kept once a page
+                blocks = text_blocks(page.as_py() or "")
+                found.append([{"text": t, "around": [numbers.setdefault(x, len(numbers)) for x in a]} for t, a in blocks])
+                subtrees.append(list(numbers))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(found, kind)], ["page_id", "url", "host", "blocks"]
+                [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(found, kind), pa.array(subtrees, pa.list_(pa.int64()))],
+                ["page_id", "url", "host", "blocks", "subtrees"],
             )
 
     id_type = pages.schema["page_id"].dataType.simpleString()
     host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
     parsed = stored(
         pages.select("page_id", F.col("url").cast("string"), host.alias("host"), F.col("html").cast("string"))
-        .mapInArrow(parse, f"page_id {id_type}, url string, host string, blocks array<struct<text:string,around:array<long>>>")
+        .mapInArrow(parse, f"page_id {id_type}, url string, host string, blocks array<struct<text:string,around:array<int>>>, subtrees array<long>")
         .withColumn("row", F.monotonically_increasing_id()),
         "pages",
     )
-    subtrees = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree"))
+    subtrees = parsed.select("row", "host", F.posexplode("subtrees").alias("number", "subtree"))
     sizes = parsed.groupBy("host").agg(F.count("*").alias("host_pages"))
     templates = (
         subtrees.groupBy("host", "subtree")
@@ -163,7 +169,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         .where(F.col("n_pages") >= MIN_SHARE * F.col("host_pages"))
         .select("host", "subtree")
     )
-    removed = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_list("subtree").alias("templates"))
+    removed = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_list("number").alias("templates"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b.around, F.col("templates")), F.lit(False)))
     return (
         parsed.join(removed, "row", "left")
