@@ -135,32 +135,29 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     A null or empty page has an empty text. Blocks of text are joined by one
     line break. Extra columns are ignored; repeated rows give repeated results.
+
+    Pages are parsed twice, first for their subtrees alone, because that takes
+    less room than to keep all texts until the templates are known.
     """
-    kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int32()))]))
+    kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list({x for _, around in text_blocks(page.as_py() or "") for x in around}) for page in batch.column("html")]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("row"), pa.array(found, pa.list_(pa.int64()))], ["host", "row", "subtrees"])
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, subtrees = [], []
-            for page in batch.column("html"):
-                numbers: dict[int, int] = {}  # blocks name their subtrees by number, so that each hash is kept once a page
-                blocks = text_blocks(page.as_py() or "")
-                found.append([{"text": t, "around": [numbers.setdefault(x, len(numbers)) for x in a]} for t, a in blocks])
-                subtrees.append(list(numbers))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(found, kind), pa.array(subtrees, pa.list_(pa.int64()))],
-                ["page_id", "url", "host", "blocks", "subtrees"],
-            )
+            found = [[{"text": t, "around": a} for t, a in text_blocks(page.as_py() or "")] for page in batch.column("html")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in ("page_id", "url", "row")), pa.array(found, kind)], ["page_id", "url", "row", "blocks"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
     host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
-    parsed = stored(
-        pages.select("page_id", F.col("url").cast("string"), host.alias("host"), F.col("html").cast("string"))
-        .mapInArrow(parse, f"page_id {id_type}, url string, host string, blocks array<struct<text:string,around:array<int>>>, subtrees array<long>")
-        .withColumn("row", F.monotonically_increasing_id()),
-        "pages",
-    )
-    subtrees = parsed.select("row", "host", F.posexplode("subtrees").alias("number", "subtree"))
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("host_pages"))
+    # Rows are known by their hash; equal rows have equal templates.
+    source = pages.select("page_id", F.col("url").cast("string"), host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row"), F.col("html").cast("string"))
+    containers = stored(source.select("host", "row", "html").mapInArrow(hashed, "host string, row long, subtrees array<long>"), "subtrees")
+    subtrees = containers.select("host", "row", F.explode("subtrees").alias("subtree"))
+    sizes = containers.groupBy("host").agg(F.count("*").alias("host_pages"))
     templates = (
         subtrees.groupBy("host", "subtree")
         .agg(F.count("*").alias("n_pages"))
@@ -169,10 +166,11 @@ def main_text(pages: DataFrame) -> DataFrame:
         .where(F.col("n_pages") >= MIN_SHARE * F.col("host_pages"))
         .select("host", "subtree")
     )
-    removed = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_list("number").alias("templates"))
+    removed = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("templates"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b.around, F.col("templates")), F.lit(False)))
     return (
-        parsed.join(removed, "row", "left")
+        source.mapInArrow(parsed, f"page_id {id_type}, url string, row long, blocks array<struct<text:string,around:array<long>>>")
+        .join(removed, "row", "left")
         .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b.text), "\n").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
