@@ -37,6 +37,8 @@ LONG_BITS = 2048
 BROADCAST_MEMBERS = 2_000_000
 #: Documents of a family that are compared in one task.
 BLOCK_DOCS = 2000
+#: Shared shingles that a task looks at together; this bounds memory only.
+SHARED_AT_ONCE = 1_000_000
 
 SKETCH = [f"s{i}" for i in range(4)]
 _hashes = WordHashes()
@@ -117,22 +119,28 @@ def _linked_in_family(table: pa.Table) -> pa.Table:
     unpack = zstandard.ZstdDecompressor().decompress
     sets = [shingles(unpack(text.as_py())) for text in table.column("packed")]
     sizes = np.array([len(items) for items in sets])
-    items, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), sizes)
+    items, owner = np.concatenate(sets), np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+    del sets
     order = np.argsort(items, kind="stable")
     ranked = items[order]
     first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    code = np.empty(len(items), np.int64)
+    code = np.empty(len(items), np.int32)
     code[order] = np.cumsum(first) - 1
     holders = owner[order]  # by shingle, and by document within it
     starts = np.append(np.flatnonzero(first), len(items))
+    del items, owner, order, ranked, first
+    step = max(1, SHARED_AT_ONCE // len(ids))  # a shingle has at most one holder a document
     ends = np.cumsum(sizes)
     parent = np.arange(len(ids))
     links = []
     for doc in range(1, len(ids)):
         own = code[ends[doc] - sizes[doc] : ends[doc]]
-        begin, count = starts[own], starts[own + 1] - starts[own]
-        at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-        common = np.bincount(holders[at], minlength=len(ids))[:doc]
+        common = np.zeros(len(ids), np.int64)
+        for some in (own[i : i + step] for i in range(0, len(own), step)):
+            begin, count = starts[some], starts[some + 1] - starts[some]
+            at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+            common += np.bincount(holders[at], minlength=len(ids))
+        common = common[:doc]
         for other in np.unique(parent[:doc][_similar(sizes[:doc], sizes[doc], common)]):
             if parent[doc] != other:
                 links.append((ids[doc], ids[other]))

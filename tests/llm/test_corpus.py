@@ -111,6 +111,15 @@ def test_similar_documents_equal_brute_force(docs):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(doc for doc in sets if group[doc] == doc)
 
 
+def test_comparing_shared_shingles_in_steps_gives_the_same_links(monkeypatch):
+    pack = jaccard_join.zstandard.ZstdCompressor().compress
+    texts = [(row[0], row[1].encode()) for row in _rows()[:32]]
+    table = jaccard_join.pa.table({"row": [doc for doc, _ in texts], "packed": [pack(text) for _, text in texts]})
+    whole = jaccard_join._linked_in_family(table)
+    monkeypatch.setattr(jaccard_join, "SHARED_AT_ONCE", 100)
+    assert len(whole) and jaccard_join._linked_in_family(table).equals(whole)
+
+
 def test_size_bands_cover_every_possible_pair():
     for small in range(1, 400):
         bands = dict(jaccard_join._bands(small))
