@@ -2,20 +2,21 @@
 
 A line that many documents of one host share is boilerplate: a menu, a notice,
 a licence. Such lines are removed, and a document with too little left is
-rejected. Copies of one text share their lines too, but there the neighbouring
-lines are shared as well, whereas boilerplate stands next to ever new text. So
-a line must also have varied neighbours to count as boilerplate, and copies are
-left to de-duplication.
+rejected. Copies of one text share their lines too, but there the rest of the
+text is shared as well, whereas boilerplate stands in ever new text. So copies
+count as one document, and are left to de-duplication.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.llm.words import WordHashes, Windows, covered, repeated, stored
@@ -23,11 +24,9 @@ from ladderflow.llm.words import WordHashes, Windows, covered, repeated, stored
 MIN_WORDS = 50
 #: Most words, in percent, that may lie in repeated three-word windows.
 MAX_REPEATED_PERCENT = 50
-#: A boilerplate line is in at least so many documents of a host, and in at least this share of them.
+#: A boilerplate line is in at least so many different documents of a host, and in at least this share of them.
 MIN_LINE_DOCS = 20
 MIN_LINE_SHARE = 0.002
-#: Least number of different neighbouring lines for each document that holds a boilerplate line.
-MIN_VARIETY = 0.7
 #: A document is depleted when less than this share of its words is left.
 MIN_LEFT_SHARE = 0.3
 
@@ -36,7 +35,7 @@ SYMBOLS = b"#*$%&|<>"
 NORMAL = bytes(range(48)) + b"0" * 10 + bytes(range(58, 65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_LINES = "lines array<struct<line:long,before:long,after:long,n_words:int>>"
+_LINES = "all_lines long, lines array<struct<line:long,n_words:int>>"
 
 
 def _line_hashes(text: bytes) -> list[int]:
@@ -56,15 +55,12 @@ def _measure(text: bytes, hashes: WordHashes) -> tuple:
     if len(words) > 3:
         again = np.flatnonzero(repeated(Windows(hashes.of(words)).of(3)))
         n_repeat = int(covered(again, 3, len(words)).sum())
-    shown = [kind for kind in kinds if kind]
-    sizes = [len(line.split()) for line in with_words]
-    first: dict[int, tuple] = {}
-    for kind, before, after, size in zip(shown, [0, *shown], [*shown[1:], 0], sizes):
-        known = first.get(kind)
-        first[kind] = (kind, before, after, size) if known is None else (*known[:3], known[3] + size)
+    sizes: dict[int, int] = {}
+    for kind, line in zip(filter(None, kinds), with_words):
+        sizes[kind] = sizes.get(kind, 0) + len(line.split())
     chars = len(text.decode("utf-8", "replace")) - len(text) + len(b"".join(words))
     symbols = len(text) - len(text.translate(None, SYMBOLS))
-    return len(words), chars, symbols, len(with_words) - len(set(with_words)), n_repeat, list(first.values())
+    return len(words), chars, symbols, len(with_words) - len(set(with_words)), n_repeat, reduce(xor, sizes, 0), list(sizes.items())
 
 
 def measure(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -74,12 +70,12 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             rows = [_measure(text.as_py() or b"", hashes) for text in batch.column("text")]
-            columns = list(zip(*rows)) or [()] * 6
-            kind = pa.list_(pa.struct([("line", pa.int64()), ("before", pa.int64()), ("after", pa.int64()), ("n_words", pa.int32())]))
-            lines = [[dict(zip(("line", "before", "after", "n_words"), line)) for line in found] for found in columns[5]]
+            columns = list(zip(*rows)) or [()] * 7
+            kind = pa.list_(pa.struct([("line", pa.int64()), ("n_words", pa.int32())]))
+            lines = [[dict(zip(("line", "n_words"), line)) for line in found] for found in columns[6]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), batch.column(2), *(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(lines, kind)],
-                ["doc_id", "host", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"],
+                [batch.column(0), batch.column(1), batch.column(2), *(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(lines, kind)],
+                ["doc_id", "host", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "all_lines", "lines"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -102,34 +98,33 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
         "quality",
     )
     lines = measured.select("row", "host", F.inline("lines"))
-    sizes = measured.groupBy("host").agg(F.count("*").alias("host_docs"))
-    frequent = (
-        lines.groupBy("host", "line")
-        .agg(F.count("*").alias("n_docs"))
-        .where(F.col("n_docs") >= MIN_LINE_DOCS)
-        .join(sizes, "host")
-        .where(F.col("n_docs") >= MIN_LINE_SHARE * F.col("host_docs"))
-        .select("host", "line", "n_docs")
+    sizes = measured.groupBy("host").agg(F.count_distinct("text_hash").alias("host_docs"))
+    often = lambda n: (n >= MIN_LINE_DOCS) & (n >= MIN_LINE_SHARE * F.col("host_docs"))
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n_docs")).join(sizes, "host").where(often(F.col("n_docs"))).drop("n_docs")
+    shown = measured.select("row", "host", "all_lines", F.col("n_words").alias("doc_words"), F.inline("lines")).join(frequent, ["host", "line"])
+    row = Window.partitionBy("row")
+    # What tells a document from its copies is the rest of its lines. If that is little, as in near
+    # copies of a long text, its longest frequent line stands for it.
+    rest = F.col("doc_words") - F.sum("n_words").over(row)
+    other = F.when(rest >= MIN_LEFT_SHARE * F.col("doc_words"), F.col("all_lines").bitwiseXOR(F.expr("bit_xor(line)").over(row))).otherwise(
+        F.max(F.struct("n_words", "line")).over(row)["line"]
     )
-    shown = lines.join(frequent, ["host", "line"])
-    varied = (
-        shown.groupBy("host", "line")
-        .agg(
-            F.max("n_docs").alias("n_docs"),
-            F.greatest(F.approx_count_distinct("before"), F.approx_count_distinct("after")).alias("n_next"),
-        )
-        .where(F.col("n_next") >= MIN_VARIETY * F.col("n_docs"))
+    boilerplate = (
+        shown.select("host", "line", "host_docs", other.alias("other"))
+        .groupBy("host", "line", "host_docs")
+        .agg(F.count_distinct("other").alias("n_docs"))
+        .where(often(F.col("n_docs")))
         .select("host", "line")
     )
     removed = (
-        lines.join(varied, ["host", "line"])
+        lines.join(boilerplate, ["host", "line"])
         .groupBy("row")
         .agg(F.sum("n_words").alias("n_boilerplate"), F.collect_list("line").alias("boilerplate"))
     )
     left = F.col("n_words") - F.coalesce("n_boilerplate", F.lit(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        measured.drop("lines", "host")
+        measured.drop("lines", "all_lines", "host")
         .join(removed, "row", "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (left >= MIN_LEFT_SHARE * F.col("n_words")))

@@ -148,6 +148,19 @@ def test_boilerplate_lines_go_and_depleted_documents_with_them(spark):
     assert all("cookies" not in row.text for row in cleaned)
 
 
+def test_boilerplate_is_counted_by_different_documents(spark):
+    text = lambda name: " ".join(f"{name}x{chr(97 + j // 26)}{chr(97 + j % 26)}" for j in range(60))
+    name = lambda i: chr(97 + i // 26) + chr(97 + i % 26)
+    menu = ["home and news", "all our shops", "write to us"]
+    rows = [[*menu, text(name(i))] if i % 2 else [text(name(i)), *menu] for i in range(24)]
+    rows += [[*menu, text("copied"), text("again")]] * 100
+    parts = [text(f"part{name(i)}") for i in range(20)]
+    rows += [[*parts[: i % 20], text(f"new{name(i)}"), *parts[i % 20 + 1 :]] for i in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(row), "site") for i, row in enumerate(rows)], "doc_id long, text string, source string")
+    cleaned = {row.doc_id: row.text.split("\n") for row in quality.clean_documents(docs).collect()}
+    assert cleaned == {i: [line for line in row if line not in menu] for i, row in enumerate(rows)}
+
+
 def test_benchmark_passages_and_short_items(spark, docs):
     texts = {row[0]: row[1] for row in _rows()}
     items = [(1, " ".join(_words(texts[5])[10:25])), (2, "ONE"), (3, None), (4, "")]
