@@ -2,10 +2,11 @@
 
 Pages of one site repeat whole element subtrees: boxes of links, notices,
 sign-up forms. Every container's subtree is hashed, the hashes are counted per
-host, and text in subtrees that many pages share is dropped. Elements whose tag
+host, and text in subtrees that many different pages share is dropped. Elements whose tag
 or class says that they aren't content are left out from the start, and a
-page's article element, if it has one, bounds its main text. The article itself
-and its paragraphs are never templates, because copies of an article recur too.
+page's article element, if it has one, bounds its main text. Copies of an
+article recur too, with all that is in them, so pages whose other text is the
+same count as one.
 """
 
 from __future__ import annotations
@@ -16,14 +17,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ladderflow.llm.words import stored
 
-#: A template is on at least so many pages of its host, and on at least this share of them.
+#: A template is on at least so many different pages of its host, and on at least this share of them.
 MIN_PAGES = 5
 MIN_SHARE = 0.05
+#: Pages with less of their text outside shared subtrees are told apart by their largest shared subtree.
+MIN_OTHER_TEXT = 0.1
 
 _TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[!?/][^>]*+>)""")
 #: Their content is text or code up to the end tag, never markup.
@@ -141,10 +146,23 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     kind = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
 
+    sums = "host string, row long, all_text long, all_chars long, subtrees array<struct<subtree:long,text:long,chars:long>>"
+    counted = to_arrow_schema(StructType.fromDDL(sums))
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [list({x for _, around in text_blocks(page.as_py() or "") for x in around}) for page in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("row"), pa.array(found, pa.list_(pa.int64()))], ["host", "row", "subtrees"])
+            found = []
+            for page in batch.column("html"):
+                whole, direct = [0, 0], {}
+                for text, around in text_blocks(page.as_py() or ""):
+                    # A subtree that recurs takes those inside it along, so the innermost one tells enough.
+                    for sums in (whole, direct.setdefault(around[-1], [0, 0])) if around else (whole,):
+                        sums[0] ^= xxhash.xxh3_64_intdigest(text) >> 1
+                        sums[1] += len(text)
+                found.append({"all_text": whole[0], "all_chars": whole[1], "subtrees": [{"subtree": x, "text": t, "chars": n} for x, (t, n) in direct.items()]})
+            yield pa.RecordBatch.from_pylist(
+                [{"host": host, "row": row, **page} for host, row, page in zip(batch.column("host").to_pylist(), batch.column("row").to_pylist(), found)], schema=counted
+            )
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,15 +173,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", "://([^/?#]*)", 1)), F.lit(""))
     # Rows are known by their hash; equal rows have equal templates.
     source = pages.select("page_id", F.col("url").cast("string"), host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row"), F.col("html").cast("string"))
-    containers = stored(source.select("host", "row", "html").mapInArrow(hashed, "host string, row long, subtrees array<long>"), "subtrees")
-    subtrees = containers.select("host", "row", F.explode("subtrees").alias("subtree"))
+    containers = stored(source.select("host", "row", "html").mapInArrow(hashed, sums).withColumn("page", F.monotonically_increasing_id()), "subtrees")
+    subtrees = containers.select("host", "row", "page", "all_text", "all_chars", F.inline("subtrees"))
     sizes = containers.groupBy("host").agg(F.count("*").alias("host_pages"))
+    often = lambda n: (n >= MIN_PAGES) & (n >= MIN_SHARE * F.col("host_pages"))
+    shared = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n_pages")).join(sizes, "host").where(often(F.col("n_pages"))).drop("n_pages")
+    page = Window.partitionBy("page")
+    other = F.when(
+        F.col("all_chars") - F.sum("chars").over(page) >= MIN_OTHER_TEXT * F.col("all_chars"), F.col("all_text").bitwiseXOR(F.expr("bit_xor(text)").over(page))
+    ).otherwise(F.max(F.struct("chars", "subtree")).over(page)["subtree"])
     templates = (
-        subtrees.groupBy("host", "subtree")
-        .agg(F.count("*").alias("n_pages"))
-        .where(F.col("n_pages") >= MIN_PAGES)
-        .join(sizes, "host")
-        .where(F.col("n_pages") >= MIN_SHARE * F.col("host_pages"))
+        subtrees.join(shared, ["host", "subtree"])
+        .select("host", "subtree", "host_pages", other.alias("other"))
+        .groupBy("host", "subtree", "host_pages")
+        .agg(F.count_distinct("other").alias("n_pages"))
+        .where(often(F.col("n_pages")))
         .select("host", "subtree")
     )
     removed = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("templates"))

@@ -200,6 +200,17 @@ def test_main_text_of_broken_markup():
     assert html_text.text_blocks("") == []
 
 
+def _main_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"http://site.example.org/{i}", page) for i, page in enumerate(pages)]
+    return [row.text for row in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_copies_of_an_article_keep_its_containers(spark):
+    page = lambda name: f"<article><div class=content><p>{name} begins</p><ul><li>{name} ends</ul></div><div>join us</div></article>"
+    got = _main_texts(spark, [page("copied")] * 8 + [page(f"story {i}") for i in range(6)])
+    assert got == ["copied begins\ncopied ends"] * 8 + [f"story {i} begins\nstory {i} ends" for i in range(6)]
+
+
 def test_highest_window_entropy(spark):
     value = secret_scan.highest_entropy(secret_scan.F.col("v")).alias("bits")
     rows = spark.createDataFrame([("ab" * 15,), ("abcdefghijklmnopqrst" + "a" * 20,)], "v string").select(value).collect()
