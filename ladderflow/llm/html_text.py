@@ -24,9 +24,8 @@ from pyspark.sql.types import StructType
 
 from ladderflow.llm.words import stored
 
-#: A template is on at least so many different pages of its host, and on at least this share of them.
+#: A template is on at least so many different pages of its host, however large that is.
 MIN_PAGES = 5
-MIN_SHARE = 0.05
 #: Pages with less of their text outside shared subtrees are told apart by their largest shared subtree.
 MIN_OTHER_TEXT = 0.1
 
@@ -175,19 +174,17 @@ def main_text(pages: DataFrame) -> DataFrame:
     source = pages.select("page_id", F.col("url").cast("string"), host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row"), F.col("html").cast("string"))
     containers = stored(source.select("host", "row", "html").mapInArrow(hashed, sums).withColumn("page", F.monotonically_increasing_id()), "subtrees")
     subtrees = containers.select("host", "row", "page", "all_text", "all_chars", F.inline("subtrees"))
-    sizes = containers.groupBy("host").agg(F.count("*").alias("host_pages"))
-    often = lambda n: (n >= MIN_PAGES) & (n >= MIN_SHARE * F.col("host_pages"))
-    shared = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n_pages")).join(sizes, "host").where(often(F.col("n_pages"))).drop("n_pages")
+    shared = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES).drop("n_pages")
     page = Window.partitionBy("page")
     other = F.when(
         F.col("all_chars") - F.sum("chars").over(page) >= MIN_OTHER_TEXT * F.col("all_chars"), F.col("all_text").bitwiseXOR(F.expr("bit_xor(text)").over(page))
     ).otherwise(F.max(F.struct("chars", "subtree")).over(page)["subtree"])
     templates = (
         subtrees.join(shared, ["host", "subtree"])
-        .select("host", "subtree", "host_pages", other.alias("other"))
-        .groupBy("host", "subtree", "host_pages")
+        .select("host", "subtree", other.alias("other"))
+        .groupBy("host", "subtree")
         .agg(F.count_distinct("other").alias("n_pages"))
-        .where(often(F.col("n_pages")))
+        .where(F.col("n_pages") >= MIN_PAGES)
         .select("host", "subtree")
     )
     removed = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("templates"))

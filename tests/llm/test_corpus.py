@@ -211,6 +211,11 @@ def test_copies_of_an_article_keep_its_containers(spark):
     assert got == ["copied begins\ncopied ends"] * 8 + [f"story {i} begins\nstory {i} ends" for i in range(6)]
 
 
+def test_templates_of_a_few_pages_go_on_a_large_host_too(spark):
+    got = _main_texts(spark, [f"<p>story {i}</p>" + "<div>our summer sale</div>" * (i < 5) for i in range(200)])
+    assert got == [f"story {i}" for i in range(200)]
+
+
 def test_highest_window_entropy(spark):
     value = secret_scan.highest_entropy(secret_scan.F.col("v")).alias("bits")
     rows = spark.createDataFrame([("ab" * 15,), ("abcdefghijklmnopqrst" + "a" * 20,)], "v string").select(value).collect()
