@@ -9,6 +9,11 @@ blocked if an alias is blocked, unless a rule explicitly allows an alias.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from html import unescape
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +49,8 @@ def normal_form(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path))
 
 
-def _aliases(html: Column, base: Column) -> Column:
-    """Urls that a page names as its canonical address or redirects to."""
+def _aliases(html: Column) -> Column:
+    """Addresses, as written, that a page names as its canonical one or redirects to."""
     tag = lambda pattern: F.regexp_extract_all(html, F.lit(pattern), F.lit(0))
     canonical = F.transform(
         tag(r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*>"""), lambda t: F.regexp_extract(t, r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
@@ -53,10 +58,29 @@ def _aliases(html: Column, base: Column) -> Column:
     redirect = F.transform(
         tag(r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*>"""), lambda t: F.regexp_extract(t, r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     )
-    absolute = lambda u: F.when(u.startswith("/") & ~u.startswith("//"), F.concat(F.lit("http://"), url_host(base), u)).when(
-        u.startswith("//"), F.concat(F.lit("http:"), u)
-    ).otherwise(u)
-    return F.transform(F.filter(F.concat(canonical, redirect), lambda u: u != ""), absolute)
+    return F.filter(F.concat(canonical, redirect), lambda u: u != "")
+
+
+def resolved(url: str, base: str, target: str) -> str:
+    """A link target as a full url; `base` is what the page's base element names, or empty."""
+    target = unescape(target)
+    try:
+        return urljoin(urljoin(url, unescape(base)), target)
+    except ValueError:  # a malformed host
+        return target
+
+
+def _links(pages: DataFrame) -> DataFrame:
+    """`url` of each page with aliases, and each alias as a full url (`other`)."""
+
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = [resolved(*row) for row in zip(*(column.to_pylist() for column in batch.columns))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(others, pa.string())], ["url", "other"])
+
+    base = F.regexp_extract("html", r"""(?i)<base\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    named = pages.where("url is not null").select(F.col("url").cast("string"), base.alias("base"), F.explode(_aliases(F.col("html"))).alias("target"))
+    return named.mapInArrow(resolve, "url string, other string")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -73,11 +97,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         rule, verdict = F.when(fits, host + path).otherwise(rule), F.when(fits, decision).otherwise(verdict)
     parts = pages.select("page_id", F.col("url").cast("string").alias("url"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.withColumns({"rule": rule, "own": verdict, "address": normal_form(F.col("url"))})
-    links = (
-        pages.select("url", F.explode(_aliases(F.col("html"), F.col("url"))).alias("other"))
-        .select(normal_form(F.col("url")).alias("a"), normal_form(F.col("other")).alias("b"))
-        .where("a <> b")
-    )
+    links = _links(pages).select(normal_form(F.col("url")).alias("a"), normal_form(F.col("other")).alias("b")).where("a <> b")
     groups = components(links).toDF("address", "alias_group")
     decisions = (
         judged.where("own is not null and address is not null")

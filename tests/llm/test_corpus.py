@@ -194,6 +194,25 @@ def test_urls_follow_their_aliases(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow"}
 
 
+def _verdicts(spark, pages: list[tuple]) -> list[str]:
+    rows = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    return [row.verdict for row in url_filter.judge_urls(rows).orderBy("page_id").collect()]
+
+
+def test_relative_targets_are_resolved_against_the_page_or_its_base(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    pages = [
+        ("http://example.com/de/1", ""),
+        ("http://example.com/en/1", refresh("../de/1")),
+        ("http://example.com/en/2", '<base href="/de/"><link rel=canonical href=1>'),
+        ("http://example.com/en/3", refresh("1.html")),
+        ("http://example.com/en/4", refresh("5")),
+        ("http://[example.com/en/6", refresh("7")),
+    ]
+    assert _verdicts(spark, pages) == ["block"] * 4 + ["allow"] * 2
+    assert url_filter.resolved("http://example.com/en/1?a", "", "?p=2&amp;q=1") == "http://example.com/en/1?p=2&q=1"
+
+
 def test_main_text_of_broken_markup():
     page = '<nav>menu</nav><!-- x --><div class="ad">buy</div><article><h1>T &amp; t</h1><p><b>one<br><p>two \n 2<aside>no</aside><script>"</p>"</script></article><footer>f'
     assert [text for text, _ in html_text.text_blocks(page)] == ["T & t", "one", "two 2"]
