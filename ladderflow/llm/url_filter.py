@@ -4,7 +4,8 @@ A blocked page is often also served under other addresses: with tracking
 parameters, under another scheme or a `www.` host, or behind a redirect. Urls
 are therefore joined into groups of aliases, the connected components over
 redirects, canonical links and equal normal forms. A page that no rule fits is
-blocked if an alias is blocked, unless a rule explicitly allows an alias.
+blocked if an alias is blocked, unless a rule explicitly allows an alias. The
+rules judge aliases that are no pages of the table too.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.llm.components import components
+from ladderflow.llm.words import stored
 
 #: Host, path prefix and verdict. A policy has at most some hundred rules, since they become one expression.
 Rule = tuple[str, str, str]
@@ -29,6 +31,12 @@ RULES: tuple[Rule, ...] = (
     ("com", "/de/", "block"),
 )
 
+#: Names of query parameters that say where a visitor came from, not which page is asked for.
+TRACKING = (
+    r"(?i)^(utm_\w+|mtm_\w+|ga_\w+|_ga|_gl|gclid|gclsrc|gbraid|wbraid|dclid|fbclid|fb_action_ids|msclkid|yclid|twclid|ttclid|li_fat_id|igshid|igsh|"
+    r"mc_cid|mc_eid|mkt_tok|_hsenc|_hsmi|_openstat|vero_id|oly_\w+_id|wickedid|spm|cmpid|ref|ref_src|referrer)(=|$)"
+)
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,10 +51,12 @@ def url_path(url: Column) -> Column:
 
 
 def normal_form(url: Column) -> Column:
-    """Host and path without what doesn't tell pages apart; null without a host."""
+    """Host, path and sorted query without what doesn't tell pages apart; null without a host."""
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
     path = F.regexp_replace(url_path(url), r"(/|/index\.html?|\.html?)$", "")
-    return F.when(host != "", F.concat(host, path))
+    parameters = F.split(F.regexp_extract(url, r"^(?s)[^#]*?://[^?#]*\?([^#]*)", 1), "&")
+    query = F.array_join(F.array_sort(F.filter(parameters, lambda p: (p != "") & ~p.rlike(TRACKING))), "&")
+    return F.when(host != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit(""))))
 
 
 def _aliases(html: Column) -> Column:
@@ -97,10 +107,15 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         rule, verdict = F.when(fits, host + path).otherwise(rule), F.when(fits, decision).otherwise(verdict)
     parts = pages.select("page_id", F.col("url").cast("string").alias("url"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.withColumns({"rule": rule, "own": verdict, "address": normal_form(F.col("url"))})
-    links = _links(pages).select(normal_form(F.col("url")).alias("a"), normal_form(F.col("other")).alias("b")).where("a <> b")
-    groups = components(links).toDF("address", "alias_group")
+    links = stored(
+        _links(pages).select(normal_form(F.col("url")).alias("a"), normal_form(F.col("other")).alias("b"), url_host(F.col("other")).alias("host"), url_path(F.col("other")).alias("path")),
+        "aliases",
+    )
+    groups = components(links.where("a <> b")).toDF("address", "alias_group")
     decisions = (
-        judged.where("own is not null and address is not null")
+        judged.select("address", "own")
+        .union(links.select("b", verdict))
+        .where("own is not null and address is not null")
         .groupBy("address")
         .agg(F.max(F.col("own") == "block").alias("blocked"), F.max(F.col("own") == "allow").alias("allowed"))
         .join(groups, "address", "left")

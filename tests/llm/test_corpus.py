@@ -213,6 +213,13 @@ def test_relative_targets_are_resolved_against_the_page_or_its_base(spark):
     assert url_filter.resolved("http://example.com/en/1?a", "", "?p=2&amp;q=1") == "http://example.com/en/1?p=2&q=1"
 
 
+def test_pages_of_one_script_are_told_apart_by_their_parameters(spark):
+    script = "http://example.com/index.php"
+    canonical = "<link rel=canonical href=http://example.com/de/1>"
+    pages = [(f"{script}?id=1&lang=en", canonical), (f"{script}?lang=en&utm_source=x&id=1#top", ""), (f"{script}?id=2&lang=en", ""), (script, "")]
+    assert _verdicts(spark, pages) == ["block", "block", "allow", "allow"]
+
+
 def test_main_text_of_broken_markup():
     page = '<nav>menu</nav><!-- x --><div class="ad">buy</div><article><h1>T &amp; t</h1><p><b>one<br><p>two \n 2<aside>no</aside><script>"</p>"</script></article><footer>f'
     assert [text for text, _ in html_text.text_blocks(page)] == ["T & t", "one", "two 2"]
