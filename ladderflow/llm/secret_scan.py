@@ -3,8 +3,9 @@
 Known formats are matched by pattern. Other long strings are judged by Shannon
 entropy: a window slides over the string, the counts of its characters are
 updated by the one that enters and the one that leaves, and the highest window
-decides. Hexadecimal and mixed strings have limits of their own, since their
-alphabets allow different entropies. An allow-list then spares what looks
+decides. Each class of characters has a limit of its own, since a smaller
+alphabet allows less entropy. Parts between separators are judged by their own
+class, so a prefix or a name hides no credential. An allow-list then spares what looks
 random but is public, such as UUIDs and checksums named as such.
 """
 
@@ -26,9 +27,15 @@ LONG_HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 #: Strings whose entropy is measured: long, with letters and digits.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
-#: Least entropy, in bits a character, of the highest window.
-HEX_BITS = 3.0
-MIXED_BITS = 3.8
+#: Least entropy, in bits a character, of the highest window, for strings of each class; the first that fits counts.
+#: 98 of 100 windows of random characters from 16, 32, 36 and 62 reach it.
+LEAST_BITS = (
+    (r"^[0-9a-fA-F]+$", 2.94),
+    (r"^([A-Z2-7]+|[a-z2-7]+)$", 3.40),
+    (r"^([A-Z0-9]+|[a-z0-9]+)$", 3.44),
+    (r"", 3.68),
+)
+SEPARATORS = r"[+/_=-]+"
 #: UUIDs, checksums with their name, and placeholders.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^(sha(1|256|384|512)|md5)[-_=]|example|placeholder|x{6,}|0123456789|abcdefgh|^[a-z]+([-_/][a-z]+)*[-_/]?[0-9]{1,4}$"
@@ -76,13 +83,17 @@ def scan(docs: DataFrame) -> DataFrame:
     access = F.filter(matches(text, ACCESS_KEY, "access"), lambda s: F.length(s.value) >= 16)
     found = docs.withColumn("base", F.concat(assign, access, matches(text, LONG_HEX, "hex")))
 
-    def random(s: Column) -> Column:
-        mixed = s.value.rlike("[0-9]") & s.value.rlike("[A-Za-z]") & ~s.value.rlike(ALLOWED)
-        least = F.when(s.value.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
-        return F.when(mixed, highest_entropy(s.value) >= least).otherwise(F.lit(False))
+    def random(value: Column) -> Column:
+        mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED)
+        least = F.coalesce(*(F.when(value.rlike(pattern), bits) for pattern, bits in LEAST_BITS))
+        return F.when(mixed, highest_entropy(value) >= least).otherwise(F.lit(False))
+
+    def holds_random(value: Column) -> Column:
+        parts = F.filter(F.split(value, SEPARATORS), lambda part: F.length(part) >= WINDOW)
+        return ~value.rlike(ALLOWED) & F.exists(F.array_distinct(F.concat(F.array(value), parts)), random)
 
     known = lambda s: F.exists("base", lambda b: (b.start < s.end) & (s.start < b.end))
-    more = F.filter(matches(text, CANDIDATE, "random"), lambda s: F.when(known(s), False).otherwise(random(s)))
+    more = F.filter(matches(text, CANDIDATE, "random"), lambda s: F.when(known(s), False).otherwise(holds_random(s.value)))
     return found.withColumn("spans", F.concat("base", more).cast(f"array<{SPAN}>"))
 
 

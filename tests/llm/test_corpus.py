@@ -182,6 +182,20 @@ def test_personal_data_and_secrets(spark):
     assert masked == 'x [secret]" and [secret] but 123e4567-e89b-12d3-a456-426614174000'
 
 
+def test_random_strings_of_every_alphabet_are_found(spark):
+    # All of these credentials are random and made up.
+    rng = random.Random(3)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = ["0123456789abcdef", upper + "234567", lower + digits, lower + upper + digits]
+    token = lambda alphabet: "".join(rng.choices(alphabet, k=20)) + "7"
+    rows = [(i, " ".join(token(alphabet) for _ in range(200))) for i, alphabet in enumerate(alphabets)]
+    rows.append((4, " ".join("key-" + token(lower + digits) for _ in range(200))))
+    rows.append((5, "how-to-install-python-3-on-ubuntu user_profile_image_v2_final src/main/java/com/example2/Foo internationalization2go"))
+    found = {row.doc_id: len(row.spans) for row in secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found.pop(5) == 0
+    assert min(found.values()) >= 190
+
+
 def test_reliability_estimates_follow_agreeing_labelers():
     _, _, chances = personal_data.estimate_reliability([((1, 1, 0), 50), ((-1, -1, 0), 50), ((1, 1, -1), 5)])
     assert chances[0] > 0.9 > 0.1 > chances[1]
