@@ -1,45 +1,45 @@
-"""Find passages that repeat across documents with a sparse suffix array.
-
-Of all suffixes only those at minimiser positions are kept: the smallest word
-10-gram hash of every 41 in a row. Both copies of a passage of 50 words choose
-the same positions, so each holds a kept suffix. Suffixes whose first ten words
-occur again are sorted, and each is compared with its neighbours to the right
-of its position and to the left. The same is done in the order of the words
-before the position, because the neighbour that agrees longest on one side need
-not be the one that agrees on both.
+"""Find passages that repeat across documents by sorting suffixes.
+
+A passage of 50 words that stands at two places has the same smallest word
+10-gram hash at both, so only smallest hashes that occur again show where
+passages may repeat. There, every suffix is cut to 50 words and known by its
+hash. The suffixes are sorted in buckets, and those equal to a neighbour are
+repeated. This finds every repeated passage, however many near copies it has,
+and a passage that very many documents share is no burden for one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ladderflow.llm import repeats
-from ladderflow.llm.words import WordHashes, Windows
+from ladderflow.llm.words import WordHashes, Windows, covered
 
 MIN_WORDS = 50
 GRAM = 10
 
 _hashes = WordHashes()
-_NEIGHBOURS = ("up", "down", "up_left", "down_left")
+
+
+def _sliding(values: np.ndarray, span: int, pick: np.ufunc) -> np.ndarray:
+    """`pick` (minimum or maximum) of every `span` values in a row."""
+    if len(values) < span:
+        return values[:0]
+    width = 1
+    while 2 * width <= span:
+        values = pick(values[:-width], values[width:])
+        width *= 2
+    return pick(values[: len(values) - span + width], values[span - width :])
 
 
 def _minimisers(grams: np.ndarray, span: int) -> np.ndarray:
-    """Positions of the smallest (of equals the last) of every `span` hashes in a row."""
+    """Positions whose hash is the smallest of any `span` in a row that hold it."""
     if len(grams) < span:
         return np.zeros(0, np.int64)
-    rows = np.lib.stride_tricks.sliding_window_view(grams[::-1], span)
-    return np.unique(len(grams) - 1 - (np.arange(len(rows)) + rows.argmin(axis=1)))
-
-
-def _agreeing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """How many leading words of each pair of rows agree."""
-    differ = one != other
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), one.shape[1])
+    edge = np.zeros(span - 1, grams.dtype)
+    return np.flatnonzero(grams == _sliding(np.concatenate([edge, _sliding(grams, span, np.minimum), edge]), span, np.maximum))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -54,90 +54,46 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         raise ValueError(f"a passage has more than {GRAM} words")
     parted, buckets = repeats.grouped(docs)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    side = min_words
+    span = min_words - GRAM + 1
 
-    def kept(table: pa.Table):
-        for doc, text in enumerate(table.column("text")):
-            words = _hashes.of((text.as_py() or b"").split())
-            grams = Windows(words).of(GRAM)
-            at = _minimisers(grams, min_words - GRAM + 1)
-            yield doc, words, at, grams[at]
+    def texts(table: pa.Table):
+        for text in table.column("text"):
+            words = (text.as_py() or b"").split()
+            yield len(words), Windows(_hashes.of(words))
 
     def anchors(table: pa.Table) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.uint64), *(hashes for *_, hashes in kept(table))])
+        grams = [windows.of(GRAM) for _, windows in texts(table)]
+        return np.concatenate([np.zeros(0, np.uint64), *(hashes[_minimisers(hashes, span)] for hashes in grams)])
 
     def suffixes(key: tuple, table: pa.Table, answered: pa.Table) -> pa.Table:
-        known = repeats.received(answered)
-        owner, places, grams, right, left = [], [], [], [], []
-        for doc, words, at, hashes in kept(table) if len(known) else ():
-            chosen = repeats.among(repeats.shortened(hashes, buckets), known)
-            if chosen.any():
-                at = at[chosen]
-                # Zeros with the document's number stand for words beyond its ends and never agree.
-                edge = np.full(side, (key[0].as_py() << 10 | doc) & 0xFFFFFFFF, np.uint32)
-                padded = np.concatenate([edge, (words >> np.uint64(32)).astype(np.uint32), edge + 1])
-                view = np.lib.stride_tricks.sliding_window_view(padded, side)
-                owner += [doc] * len(at)
-                places.append(at)
-                grams.append(hashes[chosen])
-                right.append(view[at + side])
-                left.append(view[at][:, ::-1])
-        flat = lambda parts: pa.array([row.tobytes() for part in parts for row in part], pa.binary())
-        many = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts]).astype(kind)
+        """Cut suffixes whose smallest hash occurs again."""
+        known, found = repeats.received(answered), [np.zeros(0, np.uint64)]
+        for _, windows in texts(table) if len(known) else ():
+            smallest = _sliding(windows.of(GRAM), span, np.minimum)
+            if len(smallest):
+                first = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
+                again = repeats.among(repeats.shortened(smallest[first], buckets), known)
+                found.append(windows.of(min_words, np.flatnonzero(np.repeat(again, np.diff(np.append(first, len(smallest)))))))
+        return repeats.questions(key[0].as_py(), np.concatenate(found), buckets)
+
+    def passages(key: tuple, table: pa.Table, answered: pa.Table) -> pa.Table:
+        known, rows = repeats.received(answered), []
+        for doc, (n_words, windows) in enumerate(texts(table) if len(known) else ()):
+            again = np.flatnonzero(repeats.among(windows.of(min_words), known))
+            if len(again):
+                edges = np.flatnonzero(np.diff(covered(again, min_words, n_words).astype(np.int8), prepend=0, append=0))
+                first, size = edges[::2], edges[1::2] - edges[::2]
+                rows.append((doc, int(size.sum()), [{"first_word": a, "n_words": n} for a, n in zip(first.tolist(), size.tolist())]))
+        owner, n_repeated, found = zip(*rows) if rows else ((),) * 3
+        kind = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32())]))
         return pa.table(
-            [table.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(many(places, np.int32)), pa.array(many(grams, np.uint64).view(np.int64)), flat(right), flat(left)],
-            ["doc_id", "at", "gram", "after", "before"],
+            [table.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(n_repeated, pa.int64()), pa.array(found, kind)], ["doc_id", "n_repeated", "passages"]
         )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            def table(name: str) -> np.ndarray:
-                empty = bytes(4 * side)
-                return np.frombuffer(b"".join(value.as_py() or empty for value in batch.column(name)), np.uint32).reshape(-1, side)
-
-            after, before = table("after"), table("before")
-            start, end = np.zeros(len(after), np.int32), np.zeros(len(after), np.int32)
-            for name in _NEIGHBOURS:
-                missing = ~batch.column(f"after_{name}").is_valid().to_numpy(zero_copy_only=False)
-                right, left = _agreeing(after, table(f"after_{name}")), _agreeing(before, table(f"before_{name}"))
-                long = (right + left >= min_words) & ~missing
-                start, end = np.where(long, np.maximum(start, left), start), np.where(long, np.maximum(end, right), end)
-            hit = end + start > 0
-            at = batch.column("at").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array((at - start).astype(np.int32)), pa.array((at + end).astype(np.int32))], ["doc_id", "first", "end"]
-            ).filter(pa.array(hit))
-
     anchored = repeats.ask(parted, anchors, buckets)
-    array = (
-        parted.groupBy("part")
-        .cogroup(anchored.groupBy("part"))
-        .applyInArrow(suffixes, f"doc_id {id_type}, at int, gram long, after binary, before binary")
-    )
-    by_suffix = Window.partitionBy("gram").orderBy("after", "before")
-    by_prefix = Window.partitionBy("gram").orderBy("before", "after")
-    near = {}
-    for column in ("after", "before"):
-        near |= {f"{column}_up": F.lag(column).over(by_suffix), f"{column}_down": F.lead(column).over(by_suffix)}
-        near |= {f"{column}_up_left": F.lag(column).over(by_prefix), f"{column}_down_left": F.lead(column).over(by_prefix)}
-    found = array.withColumns(near).mapInArrow(compare, f"doc_id {id_type}, first int, end int")
-    merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("first", "end"))),
-        F.array().cast("array<struct<first:int,end:int>>"),
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= x["first"]),
-            F.concat(
-                F.slice(done, F.lit(1), F.size(done) - 1),
-                F.array(F.struct(F.element_at(done, -1)["first"].alias("first"), F.greatest(F.element_at(done, -1)["end"], x["end"]).alias("end"))),
-            ),
-        ).otherwise(F.concat(done, F.array(x))).cast("array<struct<first:int,end:int>>"),
-    )
+    asked = parted.groupBy("part").cogroup(anchored.groupBy("part")).applyInArrow(suffixes, repeats._ASKED)
     return (
-        found.groupBy("doc_id")
-        .agg(merged.alias("merged"))
-        .select(
-            "doc_id",
-            F.aggregate("merged", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["first"]).alias("n_repeated"),
-            F.transform("merged", lambda x: F.struct(x["first"].alias("first_word"), (x["end"] - x["first"]).alias("n_words"))).alias("passages"),
-        )
+        parted.groupBy("part")
+        .cogroup(repeats.answers(asked).groupBy("part"))
+        .applyInArrow(passages, f"doc_id {id_type}, n_repeated long, passages array<struct<first_word:int,n_words:int>>")
     )

@@ -91,6 +91,22 @@ def test_repeated_passages_equal_brute_force(docs):
     assert {row.doc_id: row.n_repeated for row in passages.repeated_passages(docs).collect()} == want
 
 
+def test_passages_among_many_near_copies_are_all_found(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(100)]
+    texts = [[word if rng.random() > 0.05 else f"new{rng.randrange(10**9)}" for word in base] for _ in range(400)]
+    starts: dict[tuple, int] = {}
+    for words in texts:
+        for i in range(51):
+            starts[tuple(words[i : i + 50])] = starts.get(tuple(words[i : i + 50]), 0) + 1
+    want = {}
+    for doc, words in enumerate(texts):
+        if found := {at for i in range(51) if starts[tuple(words[i : i + 50])] > 1 for at in range(i, i + 50)}:
+            want[doc] = len(found)
+    rows = spark.createDataFrame([(doc, " ".join(words)) for doc, words in enumerate(texts)], "doc_id long, text string")
+    assert {row.doc_id: row.n_repeated for row in passages.repeated_passages(rows).collect()} == want
+
+
 def test_similar_documents_equal_brute_force(docs):
     sets = {}
     for doc, text, *_ in _rows():
