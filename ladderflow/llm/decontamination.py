@@ -14,14 +14,17 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ladderflow.llm.words import stored
+
 WINDOW = 10
 #: Benchmark words that one look-up table may hold. Larger benchmarks are searched in several
-#: passes over the batch, each with a table of its own.
+#: passes over the documents, and only the table of the current pass is in memory.
 TABLE_WORDS = 1_000_000
 
 #: A-Z become a-z, 0-9 and a-z stay, all other ASCII separates words.
@@ -100,15 +103,14 @@ class Passages:
         return counts, found
 
 
-def _tables(benchmark: DataFrame, window: int) -> list[Passages]:
-    """The benchmark in blocks of bounded size, each read on its own."""
+def _tables(benchmark: DataFrame, window: int) -> Iterator[tuple[Passages, bool]]:
+    """The benchmark in blocks of bounded size, each read when it is asked for, and whether it is the last."""
     words = benchmark.select(F.sum(F.size(F.split("text", " ")))).first()[0] or 0
     blocks = 1 + words // TABLE_WORDS
     items = benchmark.select("item_id", F.col("text").cast("binary"))
-    return [
-        Passages([(i, t and bytes(t)) for i, t in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()], window)
-        for block in range(blocks)
-    ]
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        yield Passages([(i, t and bytes(t)) for i, t in rows], window), block == blocks - 1
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -122,27 +124,38 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {doc_type}, n_words long, matches array<{_MATCH.format(id_type)}>"
-    tables = [docs.sparkSession.sparkContext.broadcast(table) for table in _tables(benchmark, window)]
     names = ("item_id", "item_word", "doc_word", "n_words")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [text.as_py() or b"" for text in batch.column(1)]
-            matches: list[list[tuple]] = [[] for _ in texts]
-            for table in tables:
-                counts, found = table.value.search(texts)
-                for known, more in zip(matches, found):
-                    known += more
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"doc_id": doc, "n_words": n, "matches": [dict(zip(names, match)) for match in found]}
-                    for doc, n, found in zip(batch.column(0).to_pylist(), counts, matches)
-                ],
-                schema=arrow,
-            )
-
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(search, schema)
+    arrow = to_arrow_schema(StructType.fromDDL(f"{schema}, text_hash long"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("text_hash"))
+
+    def searched(table: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts, found = table.value.search([text.as_py() or b"" for text in batch.column(1)])
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {"doc_id": doc, "n_words": n, "matches": [dict(zip(names, match)) for match in matches], "text_hash": text_hash}
+                        for doc, n, matches, text_hash in zip(batch.column(0).to_pylist(), counts, found, batch.column(2).to_pylist())
+                    ],
+                    schema=arrow,
+                )
+
+        return texts.mapInArrow(search, f"{schema}, text_hash long")
+
+    earlier = None
+    for passages, last in _tables(benchmark, window):
+        table = docs.sparkSession.sparkContext.broadcast(passages)
+        found = searched(table)
+        if not last:
+            found = stored(found.where(F.size("matches") > 0).dropDuplicates(["doc_id", "text_hash"]), "matches")
+            table.destroy(blocking=True)
+            earlier = found if earlier is None else earlier.union(found)
+    if earlier is None:
+        return found.drop("text_hash")
+    more = earlier.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.flatten(F.collect_list("matches")).alias("more"))
+    return found.join(more, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").select(
+        "doc_id", "n_words", F.when(F.col("more").isNull(), F.col("matches")).otherwise(F.concat("more", "matches")).alias("matches")
+    )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

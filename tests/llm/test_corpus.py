@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 
@@ -185,6 +186,17 @@ def test_benchmark_passages_and_short_items(spark, docs):
     assert hits == {5: (15, 1), 35: (1, 1), 36: (1, 1)}
 
 
+def test_large_benchmarks_are_searched_with_one_table_in_memory(spark, docs, monkeypatch):
+    texts = {row[0]: row[1] for row in _rows()}
+    items = spark.createDataFrame([(i, " ".join(_words(texts[i % 20])[i : i + 15])) for i in range(40)], "item_id long, text string")
+    found = lambda: sorted((row.doc_id, row.n_words, sorted(row.matches)) for row in decontamination.find_passages(docs, items).collect())
+    whole, tables, broadcast = found(), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(decontamination, "TABLE_WORDS", 200)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: tables.append(broadcast(value)) or tables[-1])
+    assert found() == whole
+    assert [os.path.exists(table._path) for table in tables] == [False] * 3 + [True]
+
+
 def test_personal_data_and_secrets(spark):
     # All addresses, numbers and credentials here are made up.
     text = "ü a.b@mail.example.org, 10.0.0.1 or 300.1.1.1, 4111 1111 1111 1111, +1 (555) 555-0100"
