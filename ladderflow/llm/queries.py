@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderflow.llm import (
     bpe,
+    centroids,
     decontamination,
     html_text,
+    importance,
     jaccard_join,
+    line_dedup,
     passages,
     personal_data,
     quality,
@@ -70,3 +74,22 @@ def unique_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents by shingle similarity."""
     return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by its likeness to the benchmark, and draw a twentieth of them."""
+    drawn = importance.importance(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster all embedding vectors around eight centroids."""
+    found = centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    components = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return found.withColumn("centroid_sha256", F.sha2(components, 256)).drop("centroid")
+
+
+def unique_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines that an earlier document has already, and digest what is left."""
+    found = line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
