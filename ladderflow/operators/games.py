@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import ratio
-from ladderflow.functions.fetches import utc_hour_of_millis
+from ladderflow.functions.fetches import utc_date_of_millis, utc_hour_of_millis
 from ladderflow.operators.documents import current_documents, explode_participants
 from ladderflow.operators.stats import patch_of
 
@@ -83,3 +83,28 @@ def side_win_rate(docs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("games"), F.count_if("result").alias("wins"))
         .withColumn("win_rate", ratio("wins", "games"))
     )
+
+
+def game_rows(docs: DataFrame) -> DataFrame:
+    """One row per match ref for the stored games table, from its current document.
+
+    A document without info or start time gives a row that is null but for the
+    document itself.
+    """
+    fields = ("gameId", "gameCreation", "gameDuration", "platformId", "queueId", "gameVersion")
+    current = current_documents(docs, fields, ("teamId", "win"))
+    started = F.timestamp_millis("gameCreation")
+    won = F.filter("participants", lambda p: p.win & p.teamId.isNotNull())
+    values = {
+        "gameId": F.col("gameId"),
+        "day": utc_date_of_millis("gameCreation"),
+        "started": started,
+        "duration": F.col("gameDuration"),
+        "platform": F.col("platformId"),
+        "queueId": F.col("queueId"),
+        "patch": patch_of(),
+        "players": F.coalesce(F.array_size("participants"), F.lit(0)),
+        "winner": F.get(won, F.lit(0)).teamId,
+    }
+    begun = F.col("gameCreation").isNotNull()
+    return current.select("match_ref", "fetched_at", "fetch_id", *[F.when(begun, value).alias(name) for name, value in values.items()])

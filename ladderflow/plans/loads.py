@@ -21,7 +21,7 @@ from ladderflow import schemas
 from ladderflow.functions.fetches import latest_per_key, successful
 from ladderflow.operators import history, ladder, upsert
 from ladderflow.operators.documents import document_view, explode_participants
-from ladderflow.sources import TableStore, read_ladder_pages, read_match_docs, read_match_histories, read_participant_stats, read_players
+from ladderflow.sources import SlicedTable, TableStore, read_ladder_pages, read_match_docs, read_match_histories, read_participant_stats, read_players
 from ladderflow.sources.landed import table_path
 from ladderflow.session import work_folder
 
@@ -39,6 +39,10 @@ LEADERBOARD_COLUMNS = ["platform", "queue", *schemas.PLAYER_COLUMNS]
 # 100,000 keys are a few megabytes; larger batches take the shuffle merge.
 BROADCAST_BATCH_ROWS = 100_000
 
+# Match ids in one slice of the fact table: about a million rows. Recent matches
+# have neighbouring ids, so a load of recent matches rewrites few slices.
+MATCHES_PER_SLICE = 100_000
+
 
 class BatchRejected(RuntimeError):
     """A batch broke a stored-table constraint; nothing was written.
@@ -163,21 +167,39 @@ def upsert_batch(
 ) -> DataFrame:
     """Validate the whole batch, merge it and publish the merged table.
 
-    Raises BatchRejected when any row breaks a constraint; nothing is written.
+    Raises BatchRejected when any row breaks a constraint; nothing is merged.
     """
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, bad = check_batch(batch)
-        if bad:
-            raise BatchRejected(f"{bad} of {rows} batch rows break a stored-table constraint")
-        merged = upsert.merge_participants(
-            stored, batch, order_cols, order_types, broadcast_keys=rows <= BROADCAST_BATCH_ROWS
-        )
-        store.publish(PARTICIPANTS, merged)
-    finally:
-        batch.unpersist()
+    batch = store.stage(f"{PARTICIPANTS}_batch", batch)
+    rows, bad = check_batch(batch)
+    if bad:
+        raise BatchRejected(f"{bad} of {rows} batch rows break a stored-table constraint")
+    table = merge_batch(stored, batch, rows, store, order_cols, order_types)
     log.info("upsert: %d batch rows merged", rows)
-    return store.read(PARTICIPANTS, schemas.PARTICIPANT_STATS)
+    return table
+
+
+def participants_table(store: TableStore) -> SlicedTable:
+    """The stored fact table, in slices by match id."""
+    return SlicedTable(store, PARTICIPANTS, schemas.PARTICIPANT_STATS, "matchId", MATCHES_PER_SLICE)
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame, rows: int, store: TableStore, order_cols: list[str], order_types: list[str]) -> DataFrame:
+    """Merge a checked batch of `rows` rows into the fact table; the table after it.
+
+    Only the slices that hold matches of the batch are read, merged and
+    rewritten. A store without the table yet begins with `stored`.
+    """
+
+    def merged(held: DataFrame) -> DataFrame:
+        return upsert.merge_participants(held, batch, order_cols, order_types, broadcast_keys=rows <= BROADCAST_BATCH_ROWS)
+
+    table = participants_table(store)
+    if store.current_path(PARTICIPANTS) is None:
+        store.publish(PARTICIPANTS, merged(stored))
+    else:
+        touched = table.slices_of(batch)
+        table.replace(merged(table.read(only=touched)), touched)
+    return table.read()
 
 
 def seed_batch(seeds: DataFrame, histories: DataFrame, docs: DataFrame, count: int = 10) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -279,21 +301,12 @@ def backfill(docs: DataFrame, stored: DataFrame, store: TableStore) -> LoadResul
     Repeated deliveries carry the same order and values, so they change
     nothing.
     """
-    rows = document_rows(docs).withColumn("reason", upsert.violation_reason())
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tally = rows.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("good")).first()
-        bad = rows.where(F.col("reason").isNotNull()).dropDuplicates(["fetch_id", "pos"])
-        store.publish(QUARANTINE, bad)
-        good = rows.where(F.col("reason").isNull())
-        small = tally["good"] <= BROADCAST_BATCH_ROWS
-        merged = upsert.merge_participants(
-            stored, good, ["fetched_at", "fetch_id", "pos"], ["timestamp", "bigint", "int"], broadcast_keys=small
-        )
-        store.publish(PARTICIPANTS, merged)
-    finally:
-        rows.unpersist()
-    table = store.read(PARTICIPANTS, schemas.PARTICIPANT_STATS)
+    rows = store.stage(f"{PARTICIPANTS}_batch", document_rows(docs).withColumn("reason", upsert.violation_reason()))
+    tally = rows.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("good")).first()
+    bad = rows.where(F.col("reason").isNotNull()).dropDuplicates(["fetch_id", "pos"])
+    store.publish(QUARANTINE, bad)
+    good = rows.where(F.col("reason").isNull())
+    table = merge_batch(stored, good, tally["good"], store, ["fetched_at", "fetch_id", "pos"], ["timestamp", "bigint", "int"])
     counts = {
         "rows_read": tally["read"],
         "quarantined": store.read(QUARANTINE, bad.schema).count(),

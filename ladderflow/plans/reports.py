@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderflow.operators import approx, changes, documents, games, health, history, ladder, ladder_trends, pairs, players, sequences
+from ladderflow.operators import approx, changes, documents, game_ranks, games, health, history, ladder, ladder_trends, pages, pairs, players, sequences
 from ladderflow.plans.champions import export_json
 from ladderflow.session import work_folder
 from ladderflow.sources import (
@@ -64,6 +64,17 @@ def players_export(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return export_json(spark, board, out_dir or work_folder(spark, "players_export")).orderBy(*order)
 
 
+def player_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A detail page for every leaderboard player, written as JSON lines with nulls present."""
+    found = pages.player_pages(read_players(spark, tables_dir), read_participant_stats(spark, tables_dir))
+    return export_json(spark, found, out_dir or work_folder(spark, "player_pages"))
+
+
+def rank_at_game_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every participant with the league points and ladder rank they had when the game began."""
+    return game_ranks.rank_at_game_time(read_match_docs(spark, tables_dir), read_ladder_pages(spark, tables_dir))
+
+
 # --- discovery --------------------------------------------------------------
 
 

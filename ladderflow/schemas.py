@@ -198,6 +198,74 @@ DRAFT_DOCS = T.StructType(
     ]
 )
 
+TIMELINE_PLAYER = T.StructType([T.StructField("participantId", T.IntegerType()), T.StructField("puuid", T.StringType())])
+TIMELINE_EVENT = T.StructType(
+    [
+        T.StructField("second", T.IntegerType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("participantId", T.IntegerType()),
+        T.StructField("itemId", T.LongType()),
+    ]
+)
+
+TIMELINE_DOCS = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("match_ref", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField(
+            "body",
+            T.StructType(
+                [T.StructField("participants", T.ArrayType(TIMELINE_PLAYER)), T.StructField("events", T.ArrayType(TIMELINE_EVENT))]
+            ),
+        ),
+    ]
+)
+
+ITEM_CATALOGUE = T.StructType(
+    [
+        T.StructField("itemId", T.LongType()),
+        T.StructField("itemName", T.StringType()),
+        T.StructField("price", T.IntegerType()),
+        T.StructField("completed", T.BooleanType()),
+    ]
+)
+
+# Tables of rows that a match's current document gives. `fetched_at` and
+# `fetch_id` tell which document that was.
+_SOURCE_DOCUMENT = [
+    T.StructField("match_ref", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fetch_id", T.LongType()),
+]
+
+GAMES = T.StructType(
+    _SOURCE_DOCUMENT
+    + [
+        T.StructField("gameId", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("started", T.TimestampType()),
+        T.StructField("duration", T.IntegerType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("queueId", T.IntegerType()),
+        T.StructField("patch", T.StringType()),
+        T.StructField("players", T.IntegerType()),
+        T.StructField("winner", T.IntegerType()),
+    ]
+)
+
+ITEM_PURCHASES = T.StructType(
+    _SOURCE_DOCUMENT
+    + [
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("second", T.IntegerType()),
+        T.StructField("participantId", T.IntegerType()),
+        T.StructField("puuid", T.StringType()),
+        *ITEM_CATALOGUE.fields,
+    ]
+)
+
 LANDED = {
     "ladder_pages": LADDER_PAGES,
     "match_histories": MATCH_HISTORIES,
@@ -206,6 +274,8 @@ LANDED = {
     "participant_stats": PARTICIPANT_STATS,
     "players": PLAYERS,
     "draft_docs": DRAFT_DOCS,
+    "timeline_docs": TIMELINE_DOCS,
+    "item_catalogue": ITEM_CATALOGUE,
 }
 
 # One small field of each nested body: enough to tell a null body from others.

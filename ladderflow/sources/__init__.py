@@ -3,6 +3,7 @@
 from ladderflow.sources.landed import (
     read_database_table,
     read_draft_docs,
+    read_item_catalogue,
     read_ladder_pages,
     read_match_docs,
     read_match_histories,
@@ -11,13 +12,17 @@ from ladderflow.sources.landed import (
     read_players,
     read_summoner_docs,
     read_table,
+    read_timeline_docs,
 )
+from ladderflow.sources.slices import SlicedTable
 from ladderflow.sources.store import TableStore
 
 __all__ = [
+    "SlicedTable",
     "TableStore",
     "read_database_table",
     "read_draft_docs",
+    "read_item_catalogue",
     "read_outcomes",
     "read_ladder_pages",
     "read_match_docs",
@@ -26,4 +31,5 @@ __all__ = [
     "read_players",
     "read_summoner_docs",
     "read_table",
+    "read_timeline_docs",
 ]

@@ -50,6 +50,14 @@ def read_draft_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "draft_docs"), "draft_docs")
 
 
+def read_timeline_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "timeline_docs"), "timeline_docs")
+
+
+def read_item_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "item_catalogue"), "item_catalogue")
+
+
 def read_outcomes(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Requests of a landed table, for jobs that only ask whether a response had a body."""
     return spark.read.schema(schemas.outcome_schema(name)).parquet(table_path(tables_dir, name))

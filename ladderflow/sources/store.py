@@ -87,6 +87,16 @@ class TableStore:
             return None
         return self.spark.read.schema(schema).parquet(path)
 
+    def partition_folders(self, path: str) -> set[str]:
+        """Names of the partition folders (`column=value`) directly under a written folder."""
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._Path(path)))
+        return {name for name in names if "=" in name}
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a batch once and read it back, so that what uses it survives lost executors."""
+        self.publish(name, df)
+        return self.read(name, df.schema)
+
     def _exists(self, path: str) -> bool:
         where = self._Path(path)
         return where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(where)

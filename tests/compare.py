@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["ladder_pages", "match_histories", "match_docs", "summoner_docs", "draft_docs", "participant_stats", "players"]
+TABLES = ["ladder_pages", "match_histories", "match_docs", "summoner_docs", "draft_docs", "participant_stats", "players", "timeline_docs", "item_catalogue"]
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
