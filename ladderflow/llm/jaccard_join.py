@@ -7,6 +7,11 @@ least one bucket holds the same shingles in both and has the same parity. Sizes
 are split into bands, since the number of differences depends on them, and the
 documents around each border between two bands meet in a band of their own.
 
+Similar documents have more buckets in common than the one that finds them. So
+each document leaves out as many of its most common parities as still leaves
+one in common with every similar document. Passages that very many documents
+share, such as licences, then don't make them candidates of each other.
+
 Candidates that share a bucket are then narrowed down by 256-bit parity
 sketches, whose Hamming distance is a lower bound for the number of differing
 shingles, and compared in full.
@@ -41,6 +46,8 @@ BLOCK_DOCS = 2000
 SHARED_AT_ONCE = 1_000_000
 
 SKETCH = [f"s{i}" for i in range(4)]
+_STEP = 0x9E3779B97F4A7C15
+_FIRST = np.ones(1, bool)
 _hashes = WordHashes()
 
 
@@ -60,29 +67,52 @@ def _bands(size: int) -> list[tuple[int, int]]:
     return bands
 
 
-def bucket_parities(items: np.ndarray) -> np.ndarray:
-    """Hashes that any two similar sets have at least one of in common.
+def bucket_parities(items: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Hashes that any two similar sets have some of in common, in groups, and how many each group can spare.
 
     Equal empty buckets say nothing, so only filled ones count. They suffice
     unless both sets have very many empty buckets. Such sets are dealt again, and
-    in the end each of their shingles counts by itself.
+    in the end each of their shingles counts by itself. Of n filled buckets, at
+    least n - `most` are the same in every similar set, so all of these but one
+    can be spared.
     """
     found = []
     for band, most in _bands(len(items)) if len(items) else ():
         buckets = most + 1 + (most + 2) // 3
         for deal in range(DEALS):
-            salt = np.uint64(band * DEALS + deal)
-            bucket = (mixed(items + salt) >> np.uint64(24)) % np.uint64(buckets)
-            order = np.argsort(bucket)
+            # Shingle hashes are random already, so one multiplication deals them anew.
+            factor = np.uint64(_STEP * (2 * (band * DEALS + deal) + 1) % (1 << 64))
+            bucket = ((items * factor) >> np.uint64(32)) % np.uint64(buckets)
+            if buckets <= 1 << 16:
+                bucket = bucket.astype(np.uint16)  # sorted in linear time
+            order = np.argsort(bucket, kind="stable")
             ranked = bucket[order]
-            first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+            first = np.flatnonzero(np.concatenate([_FIRST, ranked[1:] != ranked[:-1]]))
             parity = np.bitwise_xor.reduceat(items[order], first)
-            found.append(mixed(parity + mixed((ranked[first] << np.uint64(32)) + salt)))
-            if buckets - len(first) < buckets - most:
+            found.append(((parity + ranked[first]) * factor, max(0, len(first) - most - 1)))
+            if len(first) > most:
                 break
         else:
-            found.append(mixed(items + mixed(np.array([band], np.uint64))))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            found.append((mixed(items + mixed(np.array([band], np.uint64))), 0))
+    return found
+
+
+def _rare_shared(items: np.ndarray, known: np.ndarray, often: np.ndarray, buckets: int) -> np.ndarray:
+    """The parities of a set that others have too, without the most common ones that it can spare.
+
+    All documents rank parities alike, by how common they are and then by value.
+    So the first in this order that two similar sets have in common comes before
+    all that either leaves out.
+    """
+    kept = [np.zeros(0, np.uint64)]
+    for parities, spare in bucket_parities(items) if len(known) else ():
+        short = repeats.shortened(parities, buckets)
+        place = np.minimum(np.searchsorted(known, short), len(known) - 1)
+        shared = np.flatnonzero(known[place] == short)
+        if len(shared) > spare:
+            parities, common = parities[shared], often[place[shared]]
+            kept.append(parities[np.lexsort((parities, common))][: len(parities) - spare] if spare else parities)
+    return np.unique(np.concatenate(kept))
 
 
 def _sketch(items: np.ndarray, bits: int) -> np.ndarray:
@@ -178,14 +208,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     def asked(table: pa.Table) -> np.ndarray:
         distinct = {items.tobytes(): items for items in (shingles(text.as_py() or b"") for text in table.column("text"))}
-        return np.concatenate([np.zeros(0, np.uint64), *map(bucket_parities, distinct.values())])
+        return np.concatenate([np.zeros(0, np.uint64), *(parities for items in distinct.values() for parities, _ in bucket_parities(items))])
 
     def described(table: pa.Table, answered: pa.Table) -> pa.Table:
-        known, rows, pack = repeats.received(answered), [], zstandard.ZstdCompressor(3).compress
+        (known, often), rows, pack = repeats.received_counts(answered), [], zstandard.ZstdCompressor(3).compress
         for text in table.column("text"):
             items = shingles(text.as_py() or b"")
-            parities = np.unique(bucket_parities(items))
-            shared = parities[repeats.among(repeats.shortened(parities, buckets), known)].view(np.int64)
+            shared = _rare_shared(items, known, often, buckets).view(np.int64)
             kind = np.bitwise_xor.reduce(mixed(items)), np.add.reduce(mixed(items ^ np.uint64(1)))
             rows.append((len(items), *np.array(kind, np.uint64).view(np.int64).tolist(), shared, pack(text.as_py()) if len(shared) else None, _sketch(items, LONG_BITS) if len(shared) else None, *_sketch(items, 256).tolist()))
         columns = list(zip(*rows)) or [()] * (6 + len(SKETCH))
@@ -193,7 +222,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         names = ["doc_id", "size", "kind", "check", "shared", "packed", "sketch", *SKETCH]
         return pa.table([table.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names)
 
-    answered = repeats.ask(parted, asked, buckets)
+    answered = repeats.ask(parted, asked, buckets, counted=True)
     sketch_type = ", ".join(f"{s} long" for s in SKETCH)
     everything = stored(
         parted.groupBy("part")

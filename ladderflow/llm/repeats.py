@@ -47,6 +47,11 @@ def questions(part: int, hashes: np.ndarray, buckets: int, short: bool = False)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
+    return _answer_counted(asked).drop_columns("often")
+
+
+def _answer_counted(asked: pa.Table) -> pa.Table:
+    """Hashes asked for more than once, with a small number that grows with how often that was."""
     lists = asked.column("hashes").combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
     part = np.repeat(asked.column("part").to_numpy(), sizes)
@@ -58,20 +63,28 @@ def _answer(asked: pa.Table) -> pa.Table:
     same = np.zeros(len(hashes) + 1, bool)
     same[1:-1] = hashes[1:] == hashes[:-1]
     again = same[1:] | same[:-1]
+    sizes = np.diff(np.append(np.flatnonzero(~same[:-1]), len(hashes)))
+    often = np.repeat((4 * np.log2(np.maximum(sizes, 1))).astype(np.int8), sizes)[again]
     hashes, part = hashes[again], part[again]
     order = np.argsort(part, kind="stable")
     part, first = np.unique(part[order], return_index=True)
-    lists = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), pa.array(hashes[order]))
-    return pa.table([pa.array(part), lists], ["part", "hashes"])
+    offsets = np.append(first, len(order)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values[order])) for values in (hashes, often)]
+    return pa.table([pa.array(part), *lists], ["part", "hashes", "often"])
+
 
+def ask(docs: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray], buckets: int, counted: bool = False) -> DataFrame:
+    """`part` and `hashes`: those short hashes of each group that occur again anywhere.
 
-def ask(docs: DataFrame, hashes_of: Callable[[pa.Table], np.ndarray], buckets: int) -> DataFrame:
-    """`part` and `hashes`: those short hashes of each group that occur again anywhere."""
+    With `counted`, `often` tells how common each of them is.
+    """
 
     def asked_by(key: tuple, table: pa.Table) -> pa.Table:
         return questions(key[0].as_py(), shortened(hashes_of(table), buckets), buckets, short=True)
 
     asked = docs.groupBy("part").applyInArrow(asked_by, _ASKED_SHORT)
+    if counted:
+        return asked.groupBy("bucket").applyInArrow(_answer_counted, "part int, hashes array<long>, often array<tinyint>")
     return answers(asked)
 
 
@@ -85,6 +98,15 @@ def received(answered: pa.Table) -> np.ndarray:
     return np.unique(lists.flatten().to_numpy().view(np.uint64)) if len(lists) else np.zeros(0, np.uint64)
 
 
+def received_counts(answered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes in the counted answers to one group, sorted, and how common each is."""
+    if not len(answered):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int8)
+    hashes, often = (answered.column(name).combine_chunks().flatten().to_numpy() for name in ("hashes", "often"))
+    hashes, first = np.unique(hashes.view(np.uint64), return_index=True)
+    return hashes, often[first]
+
+
 def among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which hashes are in the sorted array `known`."""
     if not len(known):
