@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderflow.llm.spans import SPAN, count_of, listed, masked, matches
+from ladderflow.llm.spans import SPAN, bound, count_of, listed, masked, matches
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -45,7 +45,10 @@ ALLOWED = (
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits a character, of any `window` consecutive characters."""
     chars = F.split(value, "")
-    kinds = F.array_distinct(chars)
+    return bound(F.struct(chars.alias("chars"), F.array_distinct(chars).alias("kinds")), lambda s: _highest(s.chars, s.kinds, window))
+
+
+def _highest(chars: Column, kinds: Column, window: int) -> Column:
     kept = "struct<counts:array<int>,total:double,most:double>"
     # n log2 n, the share of a character that occurs n times in a window.
     share = lambda n: F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)).cast("double"))).otherwise(F.lit(0.0))
@@ -64,7 +67,7 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
         return F.struct(change(without, enters, 1), total, F.greatest(state.most, bits)).cast(kept)
 
     return F.aggregate(
-        F.sequence(F.lit(1), F.length(value)),
+        F.sequence(F.lit(1), F.size(chars)),
         F.struct(F.transform(kinds, lambda _: F.lit(0)), F.lit(0.0), F.lit(0.0)).cast(kept),
         step,
         lambda state: state.most,

@@ -6,12 +6,23 @@ the matched `value`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
+#: Matches that are folded into one list at a time. Each step copies its list, so lists stay short.
+STEPS = 512
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` takes it, also inside other functions."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """All leftmost non-overlapping matches of a pattern, in order.
 
@@ -20,20 +31,26 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda part: F.length(part))
-    state = f"struct<at:int,spans:array<{SPAN}>>"
+    none = F.array().cast(f"array<{SPAN}>")
+    short, long = f"struct<at:int,spans:array<{SPAN}>>", f"struct<at:int,spans:array<array<{SPAN}>>>"
 
     def step(s: Column, x: Column) -> Column:
         start = s["at"] + x["gap"]
         end = start + F.length(x["value"])
-        return F.struct(end, F.concat(s["spans"], F.array(F.struct(F.lit(kind), start, end, x["value"]).cast(SPAN)))).cast(state)
+        return F.struct(end, F.concat(s["spans"], F.array(F.struct(F.lit(kind), start, end, x["value"]).cast(SPAN)))).cast(short)
 
-    walk = F.aggregate(
-        F.arrays_zip(found.alias("value"), between.alias("gap")),
-        F.struct(F.lit(0), F.array().cast(f"array<{SPAN}>")).cast(state),
-        step,
-        lambda s: s["spans"],
-    )
-    return F.when(text.rlike(pattern), walk).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def some(pieces: Column) -> Callable[[Column, Column], Column]:
+        def walk(s: Column, first: Column) -> Column:
+            folded = F.aggregate(F.slice(pieces, first, F.lit(STEPS)), F.struct(s["at"], none).cast(short), step)
+            return bound(folded, lambda done: F.struct(done["at"], F.concat(s["spans"], F.array(done["spans"]))).cast(long))
+
+        return walk
+
+    def all_of(pieces: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(pieces), F.lit(1)), F.lit(STEPS))
+        return F.flatten(F.aggregate(starts, F.struct(F.lit(0), F.array().cast(f"array<array<{SPAN}>>")).cast(long), some(pieces), lambda s: s["spans"]))
+
+    return F.when(text.rlike(pattern), bound(F.arrays_zip(found.alias("value"), between.alias("gap")), all_of)).otherwise(none)
 
 
 def listed(spans: Column, kinds: tuple[str, ...]) -> Column:
