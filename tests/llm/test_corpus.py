@@ -224,6 +224,34 @@ def test_random_strings_of_every_alphabet_are_found(spark):
     assert min(found.values()) >= 190
 
 
+def test_very_long_strings_and_very_many_matches(spark):
+    # The string and the numbers are random and made up.
+    rng = random.Random(4)
+    secret = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", k=20_000))
+    numbers = [f"10.0.{rng.randrange(256)}.{rng.randrange(256)}" for _ in range(20_000)]
+    row = secret_scan.secret_spans(spark.createDataFrame([(1, f"data {secret} ")], "doc_id long, text string")).first()
+    assert row.spans == "random:5:20005"
+    text = "; ".join(numbers)
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [text[s.start : s.end] for s in row.base] == numbers
+
+
+def test_parities_that_documents_can_spare_leave_one_in_common():
+    # Sets at the limit of similarity, most of whose items are also in very many others.
+    rng = np.random.default_rng(6)
+    common = rng.integers(0, 1 << 63, 400, np.uint64)
+    for size in (9, 60, 130, 500, 900):
+        for _ in range(30):
+            base = np.concatenate([rng.choice(common, size * 2 // 3 if size < 600 else 400, replace=False), rng.integers(0, 1 << 63, size, np.uint64)])[:size]
+            changed = size // 9
+            one = np.unique(base)
+            two = np.unique(np.concatenate([base[changed:], rng.integers(0, 1 << 63, changed, np.uint64)]))
+            short = lambda items: [jaccard_join.repeats.shortened(parities, 64) for parities, _ in jaccard_join.bucket_parities(items)]
+            known, often = np.unique(np.concatenate(short(one) + short(two) + short(common[:size])), return_counts=True)
+            found = [jaccard_join._rare_shared(items, known, often.astype(np.int8), 64) for items in (one, two)]
+            assert len(np.intersect1d(*found))
+
+
 def test_reliability_estimates_follow_agreeing_labelers():
     _, _, chances = personal_data.estimate_reliability([((1, 1, 0), 50), ((-1, -1, 0), 50), ((1, 1, -1), 5)])
     assert chances[0] > 0.9 > 0.1 > chances[1]
@@ -268,6 +296,40 @@ def test_main_text_of_broken_markup():
     assert html_text.text_blocks("") == []
 
 
+def _text(page: str) -> str:
+    return "\n".join(text for text, _ in html_text.text_blocks(page))
+
+
+def test_names_that_only_mention_other_elements_hide_nothing():
+    body = "<p>the story</p>"
+    for opening in ('<div class="site-content with-sidebar">', '<div id="page" class="has-sidebar">', '<article class="post comments-open">', "<div class=menu>"):
+        assert _text(opening + body) == "the story"
+    for name in ("sidebar", "left-out cookie-banner", "ad-box", "comment-list", "site-footer", "share_buttons"):
+        assert _text(f"{body}<div class='{name}'><div>other</div>things</div><p>goes on") == "the story\ngoes on"
+
+
+def test_hidden_elements_end_where_they_should():
+    assert _text('<p>story<ul><li class="comment"><div>reader says</div>more<ul><li>reply</ul></li><li>kept</ul>') == "story\nkept"
+    assert _text('story <span class="share">a<span>b</span>LEAK</span> ends') == "story ends"
+    assert _text("<table><tr><td class=ad>buy<td>kept</table><p class=promo>now<p>last") == "kept\nlast"
+
+
+def test_stray_quotes_stay_in_their_tag():
+    assert _text('<p class="a"">one</p><p title=\'x\' ">two</p><a href="x>y">three</a>') == "one\ntwo\nthree"
+
+
+def test_deeply_nested_pages_need_room_in_proportion_to_their_length(spark):
+    page = "<div>x" * 20_000
+    parsed = html_text.parse_page(page)
+    assert len(parsed.blocks) == len(parsed.parents) == 20_000
+    assert _main_texts(spark, [page]) == ["\n".join("x" * 20_000)]
+
+
+def test_templates_go_from_pages_with_little_other_text(spark):
+    notice = "<div>" + "we use cookies on this site " * 20 + "</div>"
+    assert _main_texts(spark, [f"{notice}<p>story {i}</p>" for i in range(200)]) == [f"story {i}" for i in range(200)]
+
+
 def _main_texts(spark, pages: list[str]) -> list[str]:
     rows = [(i, f"http://site.example.org/{i}", page) for i, page in enumerate(pages)]
     return [row.text for row in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
