@@ -2,13 +2,14 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a table that is written
 and becomes the next stage's `docs`. All but the last keep the columns of
-`documents`.
+`documents`, whatever they are called. Documents without text fail the quality
+rules; repeated rows are treated alike until near-duplicate removal keeps one of
+them; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ladderflow.llm import bpe, decontamination, jaccard_join, quality, secret_scan
 from ladderflow.llm.words import stored

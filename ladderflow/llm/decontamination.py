@@ -159,7 +159,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document: words inside benchmark passages, the items they come from, and a verdict."""
+    """Per document: words inside benchmark passages, the items they come from, and a verdict.
+
+    Null and empty texts, and an empty benchmark, give no hits. Repeated rows give
+    repeated results; extra columns are ignored.
+    """
     spans = F.array_sort(F.transform("matches", lambda m: F.struct(m.doc_word.alias("start"), (m.doc_word + m.n_words).alias("end"))))
     hit = F.aggregate(
         spans,
@@ -181,6 +185,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without any benchmark passage."""
+    """The documents without any benchmark passage.
+
+    Null and empty texts have none. Repeated rows are judged alike. All columns
+    stay, whatever their names.
+    """
     found = find_passages(docs, benchmark, window).where(F.size("matches") > 0).select("doc_id").distinct()
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")

@@ -283,6 +283,6 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     Documents without words or without `doc_id` stay. Of repeated rows one stays.
     """
     copies = similar_documents(docs).where("n_shingles > 0 and doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    rank = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return kept.withColumn("_rank", F.row_number().over(rank)).where("_rank = 1 or doc_id is null").drop("_rank")
+    kept = docs.join(copies, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("doc"))  # so that no name can clash
+    rank = Window.partitionBy("doc.doc_id", F.xxhash64("doc.text")).orderBy("doc.doc_id")
+    return kept.withColumn("rank", F.row_number().over(rank)).where("rank = 1 or doc.doc_id is null").select("doc.*")

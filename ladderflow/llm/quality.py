@@ -141,27 +141,36 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The kept documents, without their boilerplate lines; `n_chars` follows the text."""
+    """The kept documents, without their boilerplate lines; `n_chars` follows the text.
+
+    A null or empty text fails the rules, so its document goes. Repeated rows are
+    judged alike. All columns stay, whatever their names.
+    """
     verdicts = (
         judge(docs, host)
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "kept", "boilerplate")
+        .select("doc_id", "text_hash", "kept", "boilerplate")
         .where(~F.col("kept") | F.col("boilerplate").isNotNull())
-        .dropDuplicates(["_id", "_hash"])
+        .dropDuplicates(["doc_id", "text_hash"])
+        .alias("verdict")
     )
-    joined = docs.join(verdicts, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    kept = joined.where(F.coalesce("kept", F.lit(True)))
+    rows = docs.select(F.struct("*").alias("doc"))  # so that no name can clash
+    same = F.col("doc.doc_id").eqNullSafe(F.col("verdict.doc_id")) & (F.xxhash64("doc.text") == F.col("verdict.text_hash"))
+    kept = rows.join(verdicts, same, "left").where(F.coalesce("verdict.kept", F.lit(True)))
     names = docs.columns
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            *columns, boilerplate = batch.columns
             texts = []
-            for text, lines in zip(batch.column("text"), batch.column("boilerplate")):
+            for text, lines in zip(columns[names.index("text")], boilerplate):
                 text = text.as_py()
                 if text is not None and lines.is_valid:
                     drop, raw = set(lines.as_py()), text.encode()
                     text = b"\n".join(line for line, kind in zip(raw.split(b"\n"), _line_hashes(raw)) if kind not in drop).decode()
                 texts.append(text)
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names)
+            columns[names.index("text")] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    cleaned = kept.select(*names, "boilerplate").mapInArrow(strip, docs.schema)
+    numbered = kept.select("doc.*", "verdict.boilerplate").toDF(*map(str, range(len(names) + 1)))
+    cleaned = numbered.mapInArrow(strip, docs.schema)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned

@@ -111,8 +111,14 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """All documents, with secrets in their texts masked; `n_chars` follows the text."""
-    out = scan(docs).withColumn("text", masked(F.col("text"), F.col("spans"), mask))
+    """All documents, with secrets in their texts masked; `n_chars` follows the text.
+
+    Null and empty texts stay as they are, and repeated rows are masked alike. All
+    columns stay, whatever their names.
+    """
+    found = scan(docs.select(F.struct("*").alias("doc"), "text"))  # so that no name can clash
+    text = masked(F.col("text"), F.col("spans"), mask)
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
