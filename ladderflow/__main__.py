@@ -12,12 +12,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ladderflow.plans import champions, learned, loads, reports
+from ladderflow.plans import champions, learned, loads, reports, upkeep
 from ladderflow.session import build_session
 from ladderflow.streaming import fetches, ladders, picks
 from ladderflow.streaming import loads as stream_loads
 
-MODULES = (champions, reports, learned, fetches, ladders, picks, stream_loads)
+MODULES = (champions, reports, learned, upkeep, fetches, ladders, picks, stream_loads)
 JOB_SUFFIX = "_job"
 
 

@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 
 def test_every_job_is_listed():
     names = set(jobs())
-    for name in ("champion_stats", "match_load", "leaderboard_refresh", "continuous_match_load", "draft_win_model", "run_counts"):
+    for name in ("champion_stats", "match_load", "leaderboard_refresh", "continuous_match_load", "draft_win_model", "run_counts", "games_table_load"):
         assert name in names
 
 
