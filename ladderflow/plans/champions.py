@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import percent_label
 from ladderflow.functions.fetches import utc_date_of_millis
-from ladderflow.operators import bans, documents, pairs, stats
-from ladderflow.session import work_folder
+from ladderflow.operators import bans, documents, pairs, patches, percentiles, stats
+from ladderflow.session import checkpoint_root, work_folder
 from ladderflow.sources import read_draft_docs, read_match_docs, read_participant_stats
 
 
@@ -62,6 +62,18 @@ def champion_ban_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bans.champion_ban_rates(read_draft_docs(spark, tables_dir))
 
 
+def patch_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each champion's pick, ban and win rates changed from patch to patch."""
+    checkpoint_root(spark)
+    return patches.patch_balance_report(read_match_docs(spark, tables_dir), read_draft_docs(spark, tables_dir))
+
+
+def performance_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each participant did, compared with everyone else on the same champion."""
+    checkpoint_root(spark)
+    return percentiles.performance_percentiles(read_match_docs(spark, tables_dir))
+
+
 def champion_matchups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each champion fares against each opposing champion in the same position."""
     return pairs.champion_matchups(read_match_docs(spark, tables_dir))

@@ -101,3 +101,70 @@ def test_dedup_stream_passes_each_fetch_once_across_restarts(spark, scratch):
         os.link(os.path.join(staged, f), os.path.join(landing, f))
     out = run_dedup(spark, landing, work, files_per_batch=1)
     assert out.count() == out.select("fetch_id").distinct().count() == docs.select("fetch_id").distinct().count()
+
+
+def _arriving(spark, tables, scratch, parts=4):
+    """Split tables into files; gives their landing folders and a function that lands files `a` to `b` of each."""
+    staged, landings = {}, {}
+    for name, df in tables.items():
+        staged[name] = os.path.join(scratch, f"staged_{name}")
+        split_files(spark, df, staged[name], parts, seed=11)
+        landings[name] = os.path.join(scratch, f"landing_{name}")
+        os.makedirs(landings[name])
+
+    def land(a, b):
+        for name, folder in staged.items():
+            for f in sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))[a:b]:
+                os.link(os.path.join(folder, f), os.path.join(landings[name], f))
+
+    return landings, land
+
+
+def test_player_totals_take_back_earlier_documents_across_restarts(spark, scratch):
+    from ladderflow.streaming import totals
+
+    docs = read_match_docs(spark, data_dir("odd"))
+    landings, land = _arriving(spark, {"docs": docs.unionByName(docs)}, scratch)
+    work = os.path.join(scratch, "work")
+    land(0, 2)
+    totals.run_totals(spark, landings["docs"], work, files_per_batch=1, compact_every=2)
+    land(2, 4)
+    streamed = spark_rows(totals.run_totals(spark, landings["docs"], work, files_per_batch=1, compact_every=2))
+    assert streamed == spark_rows(totals.player_champion_totals(spark, data_dir("odd")))
+    assert spark_rows(totals.run_totals(spark, landings["docs"], work)) == streamed
+
+
+def test_player_totals_follow_a_corrected_match(spark, scratch):
+    from ladderflow.streaming import totals
+    from tests.builders import doc, frame
+
+    # Made-up matches: "a" has two games, of which the later one is corrected to have been played by "b".
+    def info(created, puuid, kills):
+        return {"gameCreation": created, "participants": [{"puuid": puuid, "championId": 7, "win": True, "kills": kills}]}
+
+    landing, work = os.path.join(scratch, "docs"), os.path.join(scratch, "work")
+    steps = [
+        ([doc(1, "m1", 10, info(1000, "a", 3)), doc(2, "m2", 10, info(9000, "a", 5))], [("a", 2, 8, 9)]),
+        ([doc(3, "m2", 20, info(9000, "b", 4))], [("a", 1, 3, 1), ("b", 1, 4, 9)]),
+        ([doc(2, "m2", 10, info(9000, "a", 5))], [("a", 1, 3, 1), ("b", 1, 4, 9)]),
+        ([doc(4, "m1", 30, {"gameCreation": 1000, "participants": None})], [("b", 1, 4, 9)]),
+    ]
+    for rows, want in steps:
+        frame(spark, "match_docs", rows).coalesce(1).write.mode("append").parquet(landing)
+        found = totals.run_totals(spark, landing, work).orderBy("puuid").collect()
+        assert [(r.puuid, r.games, r.kills, int(r.last_game.timestamp())) for r in found] == want
+
+
+def test_match_records_wait_for_both_halves_across_restarts(spark, scratch):
+    from ladderflow.sources import read_draft_docs
+    from ladderflow.streaming import records
+
+    src = data_dir("odd")
+    landings, land = _arriving(spark, {"docs": read_match_docs(spark, src), "drafts": read_draft_docs(spark, src)}, scratch)
+    work = os.path.join(scratch, "work")
+    land(0, 1)
+    first = records.run_records(spark, landings["docs"], landings["drafts"], work, files_per_batch=1, compact_every=2).count()
+    land(1, 4)
+    streamed = spark_rows(records.run_records(spark, landings["docs"], landings["drafts"], work, files_per_batch=1, compact_every=2))
+    assert first < len(streamed)
+    assert streamed == spark_rows(records.match_records(spark, src))
