@@ -12,12 +12,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ladderflow.plans import champions, learned, loads, reports, upkeep
+from ladderflow.plans import champions, learned, loads, release, reports, upkeep
 from ladderflow.session import build_session
 from ladderflow.streaming import fetches, ladders, picks, records, totals
 from ladderflow.streaming import loads as stream_loads
 
-MODULES = (champions, reports, learned, upkeep, fetches, ladders, picks, records, totals, stream_loads)
+MODULES = (champions, reports, learned, upkeep, release, fetches, ladders, picks, records, totals, stream_loads)
 JOB_SUFFIX = "_job"
 
 

@@ -134,6 +134,18 @@ def refresh_leaderboards(
     return LoadResult(table=table, counts=counts)
 
 
+def refresh_players(pages: DataFrame, store: TableStore, as_of: dt.datetime | None = None) -> DataFrame:
+    """Replace the stored `players` by the latest nx1 solo leaderboard, unless that is empty or invalid; the table after it."""
+    stamp = _as_of(as_of)
+    snaps = ladder.rank_snapshots(latest_snapshots(pages, [("nx1", "ranked_solo")]))
+    board = ladder.board_rows(snaps.where("accepted"), keep=[]).withColumn("last_updated", F.lit(stamp).cast("timestamp"))
+    board = board.select(*schemas.PLAYER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    if not board.isEmpty():
+        store.publish(PLAYERS, board)
+    board.unpersist()
+    return store.read(PLAYERS, schemas.PLAYERS)
+
+
 # --- participant batches ----------------------------------------------------
 
 
@@ -397,14 +409,7 @@ def match_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Refresh the nx1 solo leaderboard into `players`, then run the match load from it."""
     store = _store(spark, "full_refresh", tables_dir)
-    stamp = _as_of(as_of)
-    snaps = ladder.rank_snapshots(latest_snapshots(read_ladder_pages(spark, tables_dir), [("nx1", "ranked_solo")]))
-    board = ladder.board_rows(snaps.where("accepted"), keep=[]).withColumn("last_updated", F.lit(stamp).cast("timestamp"))
-    board = board.select(*schemas.PLAYER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    if not board.isEmpty():
-        store.publish(PLAYERS, board)
-    board.unpersist()
-    players = store.read(PLAYERS, schemas.PLAYERS)
+    players = refresh_players(read_ladder_pages(spark, tables_dir), store, as_of)
     stored = read_participant_stats(spark, tables_dir)
     try:
         return match_load(
