@@ -5,6 +5,10 @@ positions of its words, sorted by the words that follow. Every suffix of every
 benchmark item is then looked up in it by binary search. Positions whose
 following words don't all occur in the benchmark can't match and are left out,
 so a shard's array holds few of its words and never leaves its task.
+
+Only the first and last window of each match are listed, where the word before or
+after it differs. A word that an item and a text repeat thousands of times
+therefore doesn't pair up all places where it stands.
 """
 
 from __future__ import annotations
@@ -31,36 +35,60 @@ TABLE_WORDS = 1_000_000
 WORD_BYTES = bytes(
     byte + 32 if 65 <= byte <= 90 else byte if 48 <= byte <= 57 or 97 <= byte <= 122 or byte > 127 else 32 for byte in range(256)
 )
+_LAST = 0xFFFFFFFF
 _MATCH = "struct<item_id:{},item_word:int,doc_word:int,n_words:int>"
 
 
+def _keys(table: np.ndarray) -> np.ndarray:
+    """Rows of numbers as byte strings, which sort like the rows."""
+    return np.ascontiguousarray(table, ">u4").view(f"S{4 * table.shape[1]}").ravel()
+
+
 class Passages:
     """Suffixes of benchmark items, as keys to look up in a shard's suffix array."""
 
     def __init__(self, items: list[tuple[object, bytes]], window: int = WINDOW):
         self.window = window
         self.ids, self.codes = [], {}
-        keys, sizes, owners, places = [], [], [], []
+        windows, sizes, owners, places, around = [], [], [], [], []
         for item_id, text in items:
             words = (text or b"").translate(WORD_BYTES).split()
             if not words:
                 continue
             codes = [self.codes.setdefault(word, len(self.codes) + 1) for word in words]
             size = min(window, len(codes))
+            bordered = [0, *codes, 0]
             for place in range(len(codes) - size + 1):
-                keys.append(codes[place : place + size] + [0] * (window - size))
+                windows.append(codes[place : place + size] + [0] * (window - size))
                 sizes.append(size)
                 owners.append(len(self.ids))
                 places.append(place)
+                around.append((bordered[place], bordered[place + size + 1]))
             self.ids.append(item_id)
         self.sizes, self.owners, self.places = (np.array(x, np.int64) for x in (sizes, owners, places))
-        first = np.array(keys, ">u4").reshape(-1, window)
-        last = np.where(np.arange(window) < self.sizes[:, None], first, 0xFFFFFFFF).astype(">u4")
-        self.first, self.last = self._keys(first), self._keys(last)
-
-    def _keys(self, table: np.ndarray) -> np.ndarray:
-        """Rows of numbers as byte strings, which sort like the rows."""
-        return np.ascontiguousarray(table, ">u4").view(f"S{4 * self.window}").ravel()
+        self.around = np.array(around, np.uint32).reshape(-1, 2)
+        self.lowest = np.array(windows, np.uint32).reshape(-1, window)
+        self.highest = np.where(np.arange(window) < self.sizes[:, None], self.lowest, _LAST).astype(np.uint32)
+        self.first, self.last = _keys(self.lowest), _keys(self.highest)
+
+    def _borders(self, which: np.ndarray, side: int, suffixes: np.ndarray, shard: np.ndarray, beside: np.ndarray) -> np.ndarray:
+        """Item, diagonal, place in the shard and size of those equal windows that have different words beside them.
+
+        The suffixes are sorted by their window and the word `beside` it, so the
+        places with the same word as the item has there are one range, which is left out.
+        """
+        keys = _keys(np.column_stack([shard, beside]))
+        order = np.argsort(keys)
+        keys, suffixes = keys[order], suffixes[order]
+        mine, lowest = self.around[which, side], self.lowest[which]
+        bound = lambda rows, word, end: np.searchsorted(keys, _keys(np.column_stack([rows, np.broadcast_to(np.uint32(word), len(rows))])), end)
+        low, high = bound(lowest, 0, "left"), bound(self.highest[which], _LAST, "right")
+        same = [np.where(mine > 0, bound(lowest, mine, end), low) for end in ("left", "right")]
+        begin, n = np.concatenate([low, same[1]]), np.concatenate([same[0] - low, high - same[1]])
+        which = np.repeat(np.tile(which, 2), n)
+        at = suffixes[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(len(which))]
+        found = np.stack([self.owners[which], at - self.places[which], at, self.sizes[which]])
+        return found[:, np.lexsort(found[2::-1])]
 
     def search(self, texts: list[bytes]) -> tuple[list[int], list[list[tuple]]]:
         """Words of each text, and its longest matches: item, word in the item, word in the text, words."""
@@ -77,27 +105,19 @@ class Passages:
         known = np.concatenate([[0], np.cumsum(codes > 0)])
         shortest = int(self.sizes.min())
         suffixes = np.flatnonzero(known[shortest:] - known[:-shortest] == shortest)
-        keys = self._keys(codes[np.minimum(suffixes[:, None] + np.arange(self.window), len(codes) - 1)])
-        order = np.argsort(keys)
-        suffixes, keys = suffixes[order], keys[order]
-        low, high = np.searchsorted(keys, self.first), np.searchsorted(keys, self.last, "right")
-        hits = high - low
-        if not hits.sum():
+        shard = codes[suffixes[:, None] + np.arange(self.window)]
+        keys = np.sort(_keys(shard))
+        which = np.flatnonzero(np.searchsorted(keys, self.last, "right") > np.searchsorted(keys, self.first))
+        if not len(which):
             return counts, found
-        # One row for each pair of equal windows; those on one diagonal make up longer matches.
-        which = np.repeat(np.arange(len(hits)), hits)
-        at = suffixes[np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(len(which))]
-        item, place = self.owners[which], self.places[which]
-        order = np.lexsort((at, at - place, item))
-        at, item, place, size = at[order], item[order], place[order], self.sizes[which][order]
-        new = np.ones(len(at), bool)
-        new[1:] = (np.diff(at) != 1) | (np.diff(item) != 0) | (np.diff(place) != 1)
-        first = np.flatnonzero(new)
-        length = np.diff(np.append(first, len(at))) - 1 + size[first]
+        # First and last windows of the matches on one diagonal take turns. Texts end in a gap, so codes[-1] is 0 too.
+        item, diagonal, first, _ = self._borders(which, 0, suffixes, shard, codes[suffixes - 1])
+        _, _, last, size = self._borders(which, 1, suffixes, shard, codes[suffixes + self.window])
+        length = last - first + size
         starts = np.cumsum([0, *(n + self.window for n in counts)])
-        owner = np.searchsorted(starts, at[first], "right") - 1
+        owner = np.searchsorted(starts, first, "right") - 1
         for doc, i, item_word, word, n in zip(
-            owner.tolist(), item[first].tolist(), place[first].tolist(), (at[first] - starts[owner]).tolist(), length.tolist()
+            owner.tolist(), item.tolist(), (first - diagonal).tolist(), (first - starts[owner]).tolist(), length.tolist()
         ):
             found[doc].append((self.ids[i], item_word, word, n))
         return counts, found

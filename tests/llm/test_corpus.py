@@ -186,6 +186,39 @@ def test_benchmark_passages_and_short_items(spark, docs):
     assert hits == {5: (15, 1), 35: (1, 1), 36: (1, 1)}
 
 
+def _plain_matches(item, text, window):
+    """(word in the item, word in the text, words) of the longest runs that both hold, found by trying all places."""
+    size = min(window, len(item))
+    same = lambda i, j: 0 <= i < len(item) and 0 <= j < len(text) and item[i] == text[j]
+    found = []
+    for i in range(len(item)):
+        for j in range(len(text)):
+            if same(i, j) and not same(i - 1, j - 1):
+                n = next(n for n in range(len(item) + 1) if not same(i + n, j + n))
+                found += [(i, j, n)] if n >= size else []
+    return found
+
+
+def test_benchmark_matches_equal_a_plain_search():
+    rng = random.Random(5)
+    # Few different words, so that texts and items repeat themselves a lot; "z" stands in no item.
+    make = lambda words, most: [rng.choice(words) for _ in range(rng.randrange(most))]
+    for _ in range(150):
+        items = [make("ab" if rng.random() < 0.5 else "abc", 14) for _ in range(4)]
+        texts = [make("ab" if rng.random() < 0.5 else "abcz", 40) for _ in range(3)]
+        search = decontamination.Passages([(i, " ".join(item).encode()) for i, item in enumerate(items)], window=4).search
+        counts, found = search([" ".join(text).encode() for text in texts])
+        assert counts == [len(text) for text in texts]
+        for text, matches in zip(texts, found):
+            assert sorted(matches) == sorted((i, *match) for i, item in enumerate(items) if item for match in _plain_matches(item, text, 4))
+
+
+def test_a_word_repeated_thousands_of_times_gives_one_match_for_each_diagonal():
+    _, found = decontamination.Passages([(1, b"a " * 4000)]).search([b"a " * 20000])
+    assert len(found[0]) == 4000 + 20000 - 1 - 2 * 9
+    assert max(n for *_, n in found[0]) == 4000
+
+
 def test_large_benchmarks_are_searched_with_one_table_in_memory(spark, docs, monkeypatch):
     texts = {row[0]: row[1] for row in _rows()}
     items = spark.createDataFrame([(i, " ".join(_words(texts[i % 20])[i : i + 15])) for i in range(40)], "item_id long, text string")
