@@ -1,4 +1,4 @@
-"""Play-style clusters and champion vectors: exact inputs, and a model better than none."""
+"""Play-style clusters, champion vectors and point forecasts: exact inputs, and models better than none."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from ladderflow import session
 from ladderflow.functions.champions import fold_name
-from ladderflow.models import styles
-from ladderflow.sources import read_match_docs
+from ladderflow.models import points, styles
+from ladderflow.plans import learned
+from ladderflow.sources import read_ladder_pages, read_match_docs
 from tests.compare import duckdb_views
 from tests.conftest import data_dir
 
@@ -66,3 +69,36 @@ def test_champion_vectors_cover_every_group(spark):
     for r in rows:
         assert r.games == games[fold_name(r.championName)]
         assert len(r.vector) == 16 and all(math.isfinite(v) for v in r.vector)
+
+
+def test_point_forecasts_beat_the_last_known_points(spark):
+    pages = read_ladder_pages(spark, data_dir("sf0.1"))
+    found = learned.league_point_forecast(spark, data_dir("sf0.1"))
+    actual = points.points_by_fetch(pages)
+    latest = actual.groupBy("platform", "queue").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("t")).select("platform", "queue", "t.fetch_id")
+    history = actual.join(found.select("platform", "queue", "puuid", "target_at"), ["platform", "queue", "puuid"]).where("fetched_at <= target_at - INTERVAL 7 DAYS")
+    often = history.groupBy("platform", "queue", "puuid").agg(F.count("lp").alias("n")).where("n >= 5")
+    tested = found.join(often, ["platform", "queue", "puuid"]).join(actual.join(latest, ["platform", "queue", "fetch_id"]), ["platform", "queue", "puuid"])
+    row = tested.agg(F.count("lp").alias("n"), F.avg(F.abs(F.col("forecast_lp") - F.col("lp"))).alias("error"), F.avg(F.abs(F.col("last_lp") - F.col("lp"))).alias("last")).first()
+    assert row.n >= 500
+    assert row.error <= 0.6 * row["last"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_point_forecasts_cover_every_player_known_a_week_before(spark, scale):
+    found = learned.league_point_forecast(spark, data_dir(scale)).collect()
+    assert len({(r.platform, r.queue, r.puuid) for r in found}) == len(found)
+    assert all(r.forecast_lp is not None and r.forecast_lp >= 0 for r in found)
+
+
+def test_point_forecast_follows_steady_players_and_ignores_the_last_week(spark):
+    # Made-up ladder: "up" wins 10 points a day and "still" none; what the last week shows must not count.
+    from tests.builders import frame, page
+
+    days = [*range(0, 10), 17, 18]
+    rows = [
+        page(day, day * 1440, {"entries": [{"puuid": "up", "leaguePoints": 100 + 10 * day if day < 12 else 5}, {"puuid": "still", "leaguePoints": 50}]}) for day in days
+    ] + [page(99, 0, {"entries": [{"puuid": "once", "leaguePoints": 7}]})]
+    session.checkpoint_root(spark)
+    found = {r.puuid: (r.last_lp, round(r.forecast_lp)) for r in points.league_point_forecast(frame(spark, "ladder_pages", rows)).collect()}
+    assert found == {"up": (190, 280), "still": (50, 50), "once": (7, 7)}
