@@ -29,7 +29,12 @@ def champion_stats(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.count("championName").alias("playCount"),
         F.count_if(F.col("win")).alias("winCount"),
     )
-    grouped = regroup_champions(partial, keys, ["playCount", "winCount"])
+    return stats_of_spellings(partial, keys)
+
+
+def stats_of_spellings(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The same from `playCount` and `winCount` of each exact spelling (and `keys`)."""
+    grouped = regroup_champions(counts, keys, ["playCount", "winCount"])
     return grouped.select(
         *keys,
         "championName",

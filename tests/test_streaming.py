@@ -6,10 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from ladderflow.operators import upsert
+from ladderflow.operators import stats, upsert
 from ladderflow.plans import loads
 from ladderflow.sources import TableStore, read_match_docs, read_participant_stats
 from ladderflow.streaming import ladders
+from ladderflow.streaming.champion_counts import run_champion_counts
 from ladderflow.streaming.loads import run_continuous_load
 from ladderflow.streaming.runner import drain_with_batches, read_stream
 from tests.compare import spark_rows
@@ -168,3 +169,34 @@ def test_match_records_wait_for_both_halves_across_restarts(spark, scratch):
     streamed = spark_rows(records.run_records(spark, landings["docs"], landings["drafts"], work, files_per_batch=1, compact_every=2))
     assert first < len(streamed)
     assert streamed == spark_rows(records.match_records(spark, src))
+
+
+def test_champion_counts_equal_the_fact_table_across_restarts(spark, scratch):
+    src = data_dir("odd")
+    docs, stored = read_match_docs(spark, src), read_participant_stats(spark, src)
+    landings, land = _arriving(spark, {"match_docs": docs, "participant_stats": stored}, scratch)
+    run = lambda: run_champion_counts(spark, *landings.values(), os.path.join(scratch, "work"), files_per_batch=1, compact_every=2)
+    land(0, 2)
+    run()
+    land(2, 4)
+    job = run()
+    table = loads.backfill(docs, stored, TableStore(spark, os.path.join(scratch, "batch"))).table
+    want = spark_rows(stats.champion_stats(table))
+    assert spark_rows(job.stats()) == want
+    assert spark_rows(run().stats()) == want
+
+
+def test_an_earlier_fetch_that_arrives_late_takes_counts_back(spark, scratch):
+    from tests.builders import doc, frame
+
+    # Made-up fetches of one match, landed in this order; the last repeats the first.
+    picks = [(2, 20, "Ash", True), (3, 30, "Bram", True), (1, 10, "Cole", False), (2, 20, "Ash", True)]
+    landing, stored = os.path.join(scratch, "docs"), os.path.join(scratch, "stored")
+    frame(spark, "participant_stats", []).write.parquet(stored)
+    got = []
+    for i, (fetch_id, minutes, name, win) in enumerate(picks):
+        info = {"gameId": 7, "participants": [{"puuid": "p", "championName": name, "win": win}]}
+        frame(spark, "match_docs", [doc(fetch_id, "m", minutes, info)]).coalesce(1).write.mode("append").parquet(landing)
+        job = run_champion_counts(spark, landing, stored, os.path.join(scratch, "work"))
+        got.append([(r.championName, r.playCount, r.winCount) for r in job.stats().collect()])
+    assert got == [[("Ash", 1, 1)], [("Ash", 1, 1)], [("Cole", 1, 0)], [("Cole", 1, 0)]]
