@@ -6,7 +6,8 @@ about BPE: a token sequence is the encoding of its bytes exactly when each pair
 of neighbours, encoded together, gives that same pair. So the transducer keeps
 every way in which the bytes read so far may still grow into a token, drops a
 way as soon as a neighbour pair is impossible, and emits tokens once a single
-way is left or the piece ends. No way is longer than the longest token.
+way is left or all open ways have them in common, so that a long piece isn't
+buffered whole. No way is longer than the longest token.
 
 Sets of ways are the states of the deterministic machine. They are built when a
 text first needs them and then kept, so only the part of the machine that the
@@ -39,6 +40,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Entries a worker keeps in each of its tables before it starts them anew; this bounds memory only.
 TABLE_ENTRIES = 800_000
+#: Bytes after which the tokens that all open ways have in common are emitted.
+LOOKAHEAD = 256
 #: Pieces longer than this are encoded but not remembered.
 REMEMBERED_CHARS = 64
 
@@ -61,15 +64,17 @@ class Transducer:
         self.children: dict[int, int] = {}  # (node, next byte) -> node of the prefix tree
         self.ends: dict[int, int] = {}  # node -> token that ends there
         self.inner: set[int] = set()  # nodes that can still grow
+        self.depths = [0]  # number of bytes that lead to each node
         count = 0
         for token, rank in ranks.items():
             node = 0
-            for byte in token:
+            for depth, byte in enumerate(token, 1):
                 self.inner.add(node)
                 key = node << 8 | byte
                 if key not in self.children:
                     count += 1
                     self.children[key] = count
+                    self.depths.append(depth)
                 node = self.children[key]
             self.ends[node] = rank
         self.steps: dict[int, list[tuple[float, bytes, bytes]]] = {}
@@ -152,24 +157,51 @@ class Transducer:
         self.moves[state << 8 | byte] = move = number, ended, len(ways) == 1
         return move
 
+    def _tokens(self, ended: list[int], end: int) -> list[int]:
+        """The tokens of the first `end` buffered bytes, read backwards from the one that ends there."""
+        found = []
+        while end:
+            token = ended[end - 1]
+            found.append(token)
+            end -= self.lengths[token]
+        return found[::-1]
+
+    def _settled(self, state: int, ended: list[int]) -> int:
+        """Number of buffered bytes up to which all open ways have the same tokens."""
+        ends = {len(ended) - self.depths[node] for node, _ in self.states[state]}
+        while len(ends) > 1:
+            latest = max(ends)
+            ends.remove(latest)
+            ends.add(latest - self.lengths[ended[latest - 1]])
+        return ends.pop()
+
     def encode(self, piece: bytes) -> list[int]:
+        """Token ids of one piece.
+
+        Tokens leave the buffer when one way is left, and every LOOKAHEAD bytes
+        those that all open ways have in common.
+        """
         if len(self.moves) > TABLE_ENTRIES or len(self.fits) > TABLE_ENTRIES:
             self._forget()
         ids: list[int] = []
         ended: list[int] = []  # the token that ends at each byte not yet covered by ids
         state, moves, lengths = 0, self.moves, self.lengths
-        last = len(piece) - 1
-        for at, byte in enumerate(piece):
-            state, token, single = moves.get(state << 8 | byte) or self._move(state, byte)
-            ended.append(token)
-            if single or at == last:
-                emitted, end = [], len(ended)
-                while end:
-                    token = ended[end - 1]
-                    emitted.append(token)
-                    end -= lengths[token]
-                ids += reversed(emitted)
-                ended.clear()
+        for begin in range(0, len(piece), LOOKAHEAD):
+            for byte in piece[begin : begin + LOOKAHEAD]:
+                state, token, single = moves.get(state << 8 | byte) or self._move(state, byte)
+                ended.append(token)
+                if single:
+                    if lengths[token] == len(ended):
+                        ids.append(token)
+                    else:
+                        ids += self._tokens(ended, len(ended))
+                    ended.clear()
+            if ended and begin + LOOKAHEAD < len(piece):
+                settled = self._settled(state, ended)
+                ids += self._tokens(ended, settled)
+                del ended[:settled]
+        if ended:
+            ids += self._tokens(ended, len(ended))
         return ids
 
 

@@ -67,6 +67,20 @@ def test_encoding_equals_the_public_library_and_decodes_again(docs):
         assert row.decoded == texts[row.doc_id]
 
 
+def test_long_pieces_are_emitted_after_a_bounded_lookahead(monkeypatch):
+    monkeypatch.setattr(bpe, "LOOKAHEAD", 64)
+    ranks = bpe.read_ranks()
+    library = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    transducer = bpe.Transducer(ranks)
+    settled, held = transducer._settled, []
+    monkeypatch.setattr(transducer, "_settled", lambda state, ended: held.append(len(ended)) or settled(state, ended))
+    rng = random.Random(8)
+    pieces = [c * 20_000 for c in ("a", "=", " ", "ab", "哈")] + ["".join(rng.choices(letters, k=5_000)) for letters in ("ab", "aeinst", "-=", "é哈a")]
+    for piece in pieces:
+        assert transducer.encode(piece.encode()) == library.encode_ordinary(piece)
+    assert max(held) <= 4 * 64 + max(map(len, ranks))
+
+
 def test_decoder_holds_back_incomplete_characters():
     decoder = bpe.StreamDecoder({0: b"\xc3", 1: b"\xa9"})
     assert (decoder.feed([0]), decoder.feed([1]), decoder.feed([0]), decoder.finish()) == ("", "é", "", "�")
