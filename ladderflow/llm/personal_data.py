@@ -3,8 +3,8 @@
 Fixed formats (mail and network addresses, card and phone numbers) are matched
 and checked directly. Looser candidates, such as phone numbers in local form or
 mail addresses spelled out, are judged without labelled data: labelers that look
-at the form, at gazetteers of cue words and at the context vote on each
-candidate, expectation-maximisation estimates how reliable each labeler is, and
+at the form, at cue words, at the context and at gazetteers of names, places,
+mail providers and area codes vote on each candidate, expectation-maximisation estimates how reliable each labeler is, and
 the resulting labels train a classifier over the candidates' features. Votes and
 features have few values, so counts of their combinations are all that training
 needs, whatever the size of the corpus.
@@ -31,8 +31,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Candidates that no fixed format covers.
-EMAIL_TEXT = r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,40}+\x20?[\[(]?\x20?at\x20?[\])]?\x20?[a-z0-9-]{2,40}+\x20?[\[(]\x20?dot\x20?[\])]\x20?[a-z]{2,10}\b"
-PHONE_LOCAL = r"(?<![0-9.(+-])(?:\([0-9]{3,4}\)\x20?|[0-9]{3,4}[.\x20-])[0-9]{3}[.\x20-][0-9]{4}(?![0-9.-])"
+EMAIL_TEXT = r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{2,}+\x20?[\[(]?\x20?at\x20?[\])]?\x20?[a-z0-9-]{2,}+\x20?[\[(]\x20?dot\x20?[\])]\x20?[a-z]{2,}+"
+PHONE_LOCAL = r"(?<![0-9.(+-])(?:\([0-9]{3,4}\)\x20?|[0-9]{3,4}[.\x20-])[0-9]{3}[.\x20-][0-9]{4}(?![0-9-]|\.[0-9])"
 ID_NUMBER = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 #: Words that announce personal data.
@@ -41,6 +41,26 @@ CUES = r"(?i)\b(tel|phone|mobile|cell|call|fax|contact|mail|e-mail|ssn|social se
 OTHER_CUES = r"(?i)\b(isbn|issn|doi|version|serial|part|item|order|invoice|ticket|section|page|figure|table|code)\b|[$€£=#]\s*$"
 CONTEXT = 40
 
+#: Gazetteer of common given names.
+GIVEN_NAMES = """
+Adam Ahmed Alex Alice Amanda Amy Ana Andrea Andrew Angela Anna Anthony Barbara Ben Brian Carlos Carol Charles Chris
+Christine Daniel David Deborah Diana Donald Donna Edward Elena Elizabeth Emily Emma Eric Fatima Frank George Grace
+Hannah Helen Henry Ivan Jack Jacob James Jane Jason Jean Jennifer Jessica Joan John Jose Joseph Joshua Juan Julia
+Karen Kate Katherine Kevin Kim Laura Linda Lisa Louis Lucy Luis Margaret Maria Mark Martin Mary Matthew Michael
+Michelle Mohammed Nancy Nicholas Nicole Olivia Omar Pamela Patricia Patrick Paul Peter Rachel Rebecca Richard Robert
+Ruth Samuel Sandra Sarah Sofia Sophia Stephen Steven Susan Thomas Timothy Victor Wei William
+""".split()
+#: Gazetteer of places that stand in postal addresses and signatures.
+PLACES = """
+Atlanta Austin Baltimore Berlin Boston Brooklyn Chicago Cleveland Dallas Denver Detroit Dublin Houston London Manhattan
+Melbourne Miami Minneapolis Montreal Nashville Oakland Paris Philadelphia Phoenix Portland Sacramento Seattle Sydney
+Toronto Vancouver Avenue Boulevard Street Suite
+""".split()
+#: Gazetteer of mail providers for private persons.
+MAIL_PROVIDERS = "aol gmail gmx googlemail hotmail icloud live mail outlook proton protonmail yahoo yandex zoho".split()
+#: Area codes of toll-free and service numbers, which belong to companies.
+COMPANY_CODES = "800 833 844 855 866 877 888 900".split()
+
 
 def _luhn(value: Column) -> Column:
     digits = F.reverse(F.split(F.regexp_replace(value, "[^0-9]", ""), ""))
@@ -75,31 +95,47 @@ def _candidates(text: Column, base: Column) -> Column:
     return F.transform(apart, around)
 
 
-LABELERS = ("form", "cue", "other_cue", "context")
-FEATURES = ("kind", "cued", "other", "numbers", "bracket")
+LABELERS = ("form", "names", "codes", "cue", "other_cue", "context")
+FEATURES = ("kind", "cued", "other", "numbers", "named", "listed")
 
 
-def _votes() -> dict[str, Column]:
-    """Vote of each labeler: 1 personal, -1 other, 0 no opinion."""
+def _evidence() -> dict[str, Column]:
+    """What the text says about a candidate: each is true or false."""
+    before, after = F.col("before"), F.col("after")
+    names = rf"\b(?:{'|'.join(GIVEN_NAMES + PLACES)})\b"
     return {
-        "form": F.when(F.col("span.kind") == "email_text", 1)
-        .when(F.col("span.value").rlike(r"^(000|666|9)|-00-|-0000$|^\(?0+\)?") | F.col("span.value").rlike(r"^[^0-9]*([0-9])(?:[^0-9]*\1)+[^0-9]*$"), -1)
-        .when(F.col("span.value").rlike(r"^\(|^[0-9]{3}-"), 1)
-        .otherwise(0),
-        "cue": F.when(F.col("before").rlike(CUES), 1).otherwise(0),
-        "other_cue": F.when(F.col("before").rlike(OTHER_CUES), -1).otherwise(0),
-        "context": F.when(F.col("before").rlike(r"[0-9][\s,;]*$") | F.col("after").rlike(r"^[\s,;]*[0-9]"), -1).when(F.col("before").rlike(r"[\w:,.]\s*$"), 1).otherwise(0),
+        "cued": before.rlike(CUES),
+        "other": before.rlike(OTHER_CUES),
+        "numbers": before.rlike(r"[0-9][\s,;]*$") | after.rlike(r"^[\s,;]*[0-9]"),
+        "named": before.rlike(names) | after.rlike(names),
     }
 
 
-def _features() -> dict[str, Column]:
-    return {
-        "kind": F.col("span.kind"),
-        "cued": F.col("before").rlike(CUES).cast("string"),
-        "other": F.col("before").rlike(OTHER_CUES).cast("string"),
-        "numbers": (F.col("before").rlike(r"[0-9][\s,;]*$") | F.col("after").rlike(r"^[\s,;]*[0-9]")).cast("string"),
-        "bracket": F.col("span.value").startswith("(").cast("string"),
+def _listing() -> Column:
+    """Whether the gazetteers know a candidate's provider or area code: 1 as private, -1 as a company's or as impossible."""
+    kind, value = F.col("span.kind"), F.col("span.value")
+    code = F.regexp_extract(value, "([0-9]{3,4})", 1)
+    return (
+        F.when(kind == "email_text", F.when(value.rlike(rf"(?i)[^a-z0-9-](?:{'|'.join(MAIL_PROVIDERS)})\x20?[\[(]"), 1).otherwise(0))
+        .when(kind == "phone_local", F.when(code.isin(COMPANY_CODES) | code.rlike("^[01]..$|^.11$"), -1).otherwise(0))
+        .otherwise(0)
+    )
+
+
+def _judged(candidates: DataFrame) -> DataFrame:
+    """Candidates with the vote of each labeler (1 personal, -1 other, 0 no opinion) and with their features."""
+    value = F.col("span.value")
+    invented = value.rlike(r"^(000|666|9)|-00-|-0000$|^\(?0+\)?") & (F.col("span.kind") == "id_number") | value.rlike(r"^[^0-9]*([0-9])(?:[^0-9]*\1)+[^0-9]*$")
+    seen = candidates.withColumns({**_evidence(), "codes": _listing()})
+    votes = {
+        "form": F.when(invented, -1).when(value.rlike(r"^\(|[\[(]\x20?dot"), 1).otherwise(0),
+        "names": F.when(F.col("named"), 1).otherwise(0),
+        "cue": F.when(F.col("cued"), 1).otherwise(0),
+        "other_cue": F.when(F.col("other"), -1).otherwise(0),
+        "context": F.when(F.col("numbers"), -1).otherwise(0),
     }
+    features = {name: F.col(name).cast("string") for name in ("cued", "other", "numbers", "named")}
+    return seen.withColumns(votes).withColumns({**features, "kind": F.col("span.kind"), "listed": F.col("codes").cast("string")})
 
 
 def estimate_reliability(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> tuple[float, list[dict], list[float]]:
@@ -173,7 +209,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()),
         "personal-data",
     )
-    candidates = found.select("row", F.inline("candidates")).withColumns({**_votes(), **_features()})
+    candidates = _judged(found.select("row", F.inline("candidates")))
     accepted = candidates.where(train_classifier(candidates) > 0).groupBy("row").agg(F.collect_list("span").alias("more"))
     return found.join(accepted, "row", "left").select(
         "doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast(f"array<{SPAN}>"))).alias("spans")

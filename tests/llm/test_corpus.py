@@ -257,6 +257,25 @@ def test_personal_data_and_secrets(spark):
     assert masked == 'x [secret]" and [secret] but 123e4567-e89b-12d3-a456-426614174000'
 
 
+def test_candidates_are_judged_by_their_surroundings(spark):
+    # All names, numbers and addresses are made up. Each template occurs with other numbers; the last of each list only once.
+    rng = random.Random(5)
+    personal = ["Call Mary at {}.", "My phone is {}, John", "Reach Peter in Boston: {}", "mobile {} (ask for Susan)", "tel. {}", "You can phone Linda on {}"]
+    other = ["order no. {}", "part {}, 12 pieces", "Invoice {}", "see item {} in the table", "serial {}", "ticket {} of version 3"]
+    number = lambda: f"{rng.choice((212, 303, 415, 617))}-{rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}"
+    rows, want = [], {}
+    for templates, is_personal in ((personal, True), (other, False)):
+        for i, template in enumerate(templates):
+            for _ in range(1 if i == len(templates) - 1 else 40):
+                want[len(rows)] = is_personal
+                rows.append((len(rows), template.format(number())))
+    mail = "a" * 60 + " at gmail [dot] com"
+    rows.append((len(rows), f"Write to Anna, {mail}"))
+    found = {row.doc_id: row.spans for row in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [rows[-1][1][s.start : s.end] for s in found.pop(len(rows) - 1)] == [mail]
+    assert {doc for doc, spans in found.items() if bool(spans) != want[doc]} == set()
+
+
 def test_random_strings_of_every_alphabet_are_found(spark):
     # All of these credentials are random and made up.
     rng = random.Random(3)
