@@ -260,9 +260,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .distinct(),
         "across",
     )
-    across = stored(_narrowed(across, described_docs), "across")
-    # Each such pair is compared as a family of its own, numbered below zero.
-    numbered = across.select((-1 - F.monotonically_increasing_id()).alias("component"), F.explode(F.array("a", "b")).alias("node"))
+    # Each such pair is compared as a family of its own, numbered below zero. The
+    # numbers are stored before the pairs are taken apart, so that both ends keep the same one.
+    across = stored(_narrowed(across, described_docs).withColumn("component", -1 - F.monotonically_increasing_id()), "across")
+    numbered = across.select("component", F.explode(F.array("a", "b")).alias("node"))
     links = _compared(described_docs.select("row", "packed"), families.unionByName(numbered))
     groups = components(links)
     member = (

@@ -142,6 +142,14 @@ def test_similar_documents_equal_brute_force(docs):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(doc for doc in sets if group[doc] == doc)
 
 
+def test_similar_documents_outside_of_any_family_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALLEST", 0)  # no families form, so only the pairs across them are left
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[:100]), " ".join([*words[:98], "x", "y"]), " ".join(words[100:])]
+    found = jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_comparing_shared_shingles_in_steps_gives_the_same_links(monkeypatch):
     pack = jaccard_join.zstandard.ZstdCompressor().compress
     texts = [(row[0], row[1].encode()) for row in _rows()[:32]]
