@@ -1,27 +1,19 @@
-"""Champion statistics kept as counts, which a stream of match documents adds to.
+"""Champion statistics over the fact table, kept current from a stream of match documents.
 
 The fact table keeps the earliest champion and result of each participant, and
-fetches may arrive in any order. The stream's checkpointed state therefore holds,
-for each match, what counts for its participants now and which fetch it came from.
-An earlier fetch that arrives late takes the old values back and adds its own. A
-micro-batch so touches only its own matches and adds a few rows of counts; neither
-the fact table nor earlier documents are read again.
+fetches may arrive in any order. A `DeltaTable` therefore holds, for each
+participant, what counts now and which fetch it came from. A micro-batch only
+adds its own earliest values; an earlier fetch that arrives late replaces what
+later ones said. Neither the fact table nor earlier documents are read again.
 
 The rows stored before the stream began enter it as the earliest values of all.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ladderflow import schemas
 from ladderflow.operators import stats, upsert
 from ladderflow.plans.loads import document_rows
 from ladderflow.session import work_folder
@@ -30,85 +22,60 @@ from ladderflow.sources.landed import table_path
 from ladderflow.streaming.runner import drain_with_batches, read_stream
 from ladderflow.streaming.state import DeltaTable
 
-COUNTS = "championName string, participants bigint, wins bigint"
-_ORDER = ["src", "fetched", "fetch_id", "pos"]
+_EARLIEST = "struct<src:int,fetched:bigint,fetch_id:bigint,pos:int,championName:string,won:boolean>"
+PICKS = f"matchId bigint, puuid string, earliest {_EARLIEST}"
 
 
-def _ordered(rows: DataFrame, src: int, fetched, fetch_id, pos) -> DataFrame:
-    order = [F.lit(src), *[F.coalesce(c, F.lit(-1)).cast("bigint") for c in (fetched, fetch_id, pos)]]
-    return rows.select(
-        "matchId", "puuid", "championName", F.coalesce("win", F.lit(False)).cast("int").alias("won"), *[c.alias(name) for c, name in zip(order, _ORDER)]
-    )
+def _pick(src: int, *order: Column) -> Column:
+    """A participant's champion and result behind their order, so that the smallest one is the earliest."""
+    return F.struct(F.lit(src), *order, "championName", F.coalesce("win", F.lit(False))).cast(_EARLIEST).alias("earliest")
 
 
-def count_changes(stored: DataFrame, docs: DataFrame) -> DataFrame:
-    """Changes of `participants` and `wins` by champion spelling, match by match.
+def champion_picks(stored: DataFrame, docs: DataFrame) -> DataFrame:
+    """Champion and result of each participant in streamed rows of the fact table and streamed match documents.
 
-    `stored` are streamed rows of the fact table, `docs` streamed match documents.
-    Rows that break a constraint of the fact table don't count. Repeated
-    deliveries and fetches later than the one that counts give no row.
+    Rows that break a constraint of the fact table don't count.
     """
-
-    def changed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = json.loads(state.get[0]) if state.exists else {}
-        participants, wins = Counter(), Counter()
-        for batch in batches:
-            for puuid, name, won, *order in zip(*(batch[c].tolist() for c in ["puuid", "championName", "won", *_ORDER])):
-                known = held.get(puuid)
-                if known and known[0] <= order:
-                    continue
-                if known:
-                    participants[known[1]] -= 1
-                    wins[known[1]] -= known[2]
-                participants[name] += 1
-                wins[name] += won
-                held[puuid] = [order, name, won]
-        names = [name for name in participants if participants[name] or wins[name]]
-        state.update((json.dumps(held),))
-        if names:
-            yield pd.DataFrame({"championName": pd.Series(names, dtype=object), "participants": [participants[n] for n in names], "wins": [wins[n] for n in names]})
-
-    none = F.lit(None).cast("bigint")
     good = document_rows(docs).where(upsert.violation_reason().isNull())
-    rows = _ordered(stored, 0, none, none, none).unionByName(_ordered(good, 1, F.unix_micros("fetched_at"), F.col("fetch_id"), F.col("pos")))
-    return rows.groupBy("matchId").applyInPandasWithState(changed, COUNTS, "held string", "append", GroupStateTimeout.NoTimeout)
+    return stored.select("matchId", "puuid", _pick(0, *[F.lit(None)] * 3)).unionByName(
+        good.select("matchId", "puuid", _pick(1, F.unix_micros("fetched_at"), F.col("fetch_id"), F.col("pos")))
+    )
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("championName").agg(F.sum("participants").alias("participants"), F.sum("wins").alias("wins"))
+def _earliest(picks: DataFrame) -> DataFrame:
+    return picks.groupBy("matchId", "puuid").agg(F.min("earliest").alias("earliest"))
 
 
 class ChampionCounts:
-    """Participants and wins by champion spelling, with one delta for each micro-batch."""
+    """The pick that counts for each participant, with one delta for each micro-batch."""
 
     def __init__(self, spark: SparkSession, store: TableStore, compact_every: int = 10):
-        self.counts = DeltaTable(spark, store, "champion_counts", spark.createDataFrame([], COUNTS).schema, _summed, compact_every=compact_every)
+        self.picks = DeltaTable(spark, store, "champion_picks", spark.createDataFrame([], PICKS).schema, _earliest, compact_every=compact_every)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch of `count_changes`; a replayed batch id is a no-op."""
-        self.counts.append(changes, batch_id + 1)
+    def apply(self, picks: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch of `champion_picks`; a replayed batch id is a no-op."""
+        self.picks.append(picks, batch_id + 1)
 
     def stats(self) -> DataFrame:
         """Plays, wins and win rate per champion; participants without a champion's name are no plays."""
-        plays = F.when(F.col("championName").isNull(), 0).otherwise(F.col("participants"))
-        counts = self.counts.read().where("participants > 0")
-        return stats.stats_of_spellings(counts.select("championName", plays.alias("playCount"), F.col("wins").alias("winCount")))
+        counts = self.picks.read().groupBy("earliest.championName").agg(F.count("earliest.championName").alias("playCount"), F.count_if("earliest.won").alias("winCount"))
+        return stats.stats_of_spellings(counts)
 
 
 def run_champion_counts(
     spark: SparkSession, docs_path: str, stored_path: str, work_dir: str, files_per_batch: int | None = None, compact_every: int = 10
 ) -> ChampionCounts:
-    """Stream `docs_path` into the counts kept under `work_dir`, which start from the table at `stored_path`.
+    """Stream `docs_path` into the picks kept under `work_dir`, which start from the table at `stored_path`.
 
     Running again with the same `work_dir` goes on where the last run stopped.
     """
     job = ChampionCounts(spark, TableStore(spark, f"{work_dir}/tables"), compact_every)
-    changes = count_changes(read_stream(spark, stored_path, "participant_stats"), read_stream(spark, docs_path, "match_docs", files_per_batch))
-    drain_with_batches(changes, f"{work_dir}/checkpoint", job.apply, "champion_counts")
+    picks = champion_picks(read_stream(spark, stored_path, "participant_stats"), read_stream(spark, docs_path, "match_docs", files_per_batch))
+    drain_with_batches(picks, f"{work_dir}/checkpoint", job.apply, "champion_counts")
     return job
 
 
 def streaming_champion_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Champion statistics after draining the document stream into the counts of the stored table."""
+    """Champion statistics after draining the document stream into the picks of the stored table."""
     paths = [table_path(tables_dir, name) for name in ("match_docs", "participant_stats")]
     return run_champion_counts(spark, *paths, work_folder(spark, "streaming_champion_stats")).stats()

@@ -200,3 +200,14 @@ def test_an_earlier_fetch_that_arrives_late_takes_counts_back(spark, scratch):
         job = run_champion_counts(spark, landing, stored, os.path.join(scratch, "work"))
         got.append([(r.championName, r.playCount, r.winCount) for r in job.stats().collect()])
     assert got == [[("Ash", 1, 1)], [("Ash", 1, 1)], [("Cole", 1, 0)], [("Cole", 1, 0)]]
+
+
+def test_champion_counts_need_no_state_in_the_stream(spark, scratch):
+    from tests.builders import doc, frame
+
+    landing, stored, work = (os.path.join(scratch, name) for name in ("docs", "stored", "work"))
+    frame(spark, "participant_stats", []).write.parquet(stored)
+    frame(spark, "match_docs", [doc(1, "m", 10, {"gameId": 7, "participants": [{"puuid": "p", "championName": "Ash", "win": True}]})]).write.parquet(landing)
+    job = run_champion_counts(spark, landing, stored, work)
+    assert [(r.championName, r.playCount) for r in job.stats().collect()] == [("Ash", 1)]
+    assert not os.path.exists(os.path.join(work, "checkpoint", "state"))
