@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.fetches import latest_per_key
-from ladderflow.operators.documents import document_view
+from ladderflow.operators.documents import current_documents, document_view
 from ladderflow.operators.history import recent_match_ids
+from ladderflow.operators.player_numbers import player_numbers
 from ladderflow.session import checkpoint_root
 
 
@@ -51,27 +52,25 @@ def crawl_frontier(seeds: DataFrame, histories: DataFrame, docs: DataFrame, roun
 def coplay_components(docs: DataFrame) -> DataFrame:
     """Connected groups of players linked by sharing a current document.
 
-    Min-label propagation over the player-document graph: a document takes
-    the smallest label of its players, and a player the smallest label of its
-    documents, until no label changes. Labels start as the player's own puuid,
-    so each component ends labelled by its smallest puuid. Every round also
-    replaces a label by that label's own label, which shortens long chains.
+    Players are numbers here, and each document links its smallest one to the
+    others. In every round each player is merged into the smallest one linked to
+    it, which leaves a smaller graph of the merged players, until no link is
+    left. In the end each component is named by its smallest puuid.
     """
-    checkpoint_root(docs.sparkSession)
-    edges = document_players(docs).checkpoint()
-    labels = edges.select("puuid").distinct().withColumn("component", F.col("puuid")).checkpoint()
-    while True:
-        doc_labels = edges.join(labels, "puuid").groupBy("match_ref").agg(F.min("component").alias("_doc"))
-        proposed = edges.join(doc_labels, "match_ref").groupBy("puuid").agg(F.min("_doc").alias("_new"))
-        updated = labels.join(proposed, "puuid", "left").select(
-            "puuid", F.least("component", F.coalesce("_new", "component")).alias("component"),
-            (F.col("_new") < F.col("component")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-        further = labels.select(F.col("puuid").alias("component"), F.col("component").alias("_next"))
-        labels = labels.join(further, "component").select("puuid", F.col("_next").alias("component")).checkpoint()
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("puuid", "component", F.col("size").cast("bigint").alias("size"))
+    players, number = player_numbers(docs)
+    current = current_documents(docs, (), ("puuid",))
+    team = current.select(F.array_distinct(F.transform(F.filter("participants.puuid", lambda p: p.isNotNull()), number)).alias("team"))
+    links = team.select(F.array_min("team").alias("a"), F.explode("team").alias("b")).distinct().checkpoint()
+    # A player whose matches were all corrected away is in no current document.
+    merged = links.select(F.col("b").alias("player")).distinct().withColumn("into", F.col("player")).checkpoint()
+    links = links.where("a <> b")
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).checkpoint()
+        of = lambda end: smallest.select(F.col("a").alias(end), F.col("low").alias(f"_{end}"))
+        ends = links.join(of("a"), "a").select("_a", "b").distinct().join(of("b"), "b").where("_a <> _b")
+        links = ends.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct().checkpoint()
+        merged = merged.join(of("into"), "into", "left").select("player", F.coalesce("_into", "into").alias("into")).checkpoint()
+    named = merged.join(players, "player").select("into", "puuid")
+    groups = named.groupBy("into").agg(F.min("puuid").alias("component"), F.count(F.lit(1)).alias("size"))
+    return named.join(groups, "into").select("puuid", "component", "size")
