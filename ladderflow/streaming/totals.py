@@ -1,24 +1,18 @@
 """Each player's totals per champion, kept current from a stream of match documents.
 
-The stream's checkpointed state holds what the current document of each match
-added. When a later document of the match lands, only the difference is passed
-on: what the old one added, taken back, and what the new one adds. A micro-batch
-therefore never reads earlier documents.
-
-The differences are summed by player, champion and time of the game in a
-`DeltaTable`, so that the latest game of a player is still known when one is taken back.
+What each match's current document adds is kept as one row in a `DeltaTable`. A
+micro-batch writes only the rows of its own documents. A later document of a
+match replaces its row, which takes back what the earlier one had added, in
+whatever order they arrive. Neither updating nor publishing the totals reads
+earlier documents again; publishing adds up the kept rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ladderflow.functions.fetches import successful
+from ladderflow.functions.fetches import latest_per_key, successful
 from ladderflow.session import work_folder
 from ladderflow.sources import TableStore
 from ladderflow.sources.landed import table_path
@@ -28,62 +22,38 @@ from ladderflow.streaming.state import DeltaTable
 TOTALS = "player_champion_totals"
 SUMS = ["games", "wins", "kills", "deaths", "assists"]
 KEYS = ["puuid", "championId"]
-_LEDGER = "puuid string, championId int, played bigint, " + ", ".join(f"{name} bigint" for name in SUMS)
-
-
-def document_changes(stream: DataFrame) -> DataFrame:
-    """For each match with a newer document: `taken_back` and `added`, both JSON lists of participants.
-
-    The latest fetched_at counts, then the largest fetch_id, in whatever order
-    fetches arrive. Fetches that aren't newer, such as repeated deliveries, give no row.
-    """
+_PLAYED = "array<struct<puuid:string,championId:int,win:boolean,kills:int,deaths:int,assists:int>>"
+_MATCHES = f"match_ref string, fetched_at timestamp, fetch_id bigint, played bigint, players {_PLAYED}"
 
-    def newer(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = tuple(state.get) if state.exists else None
-        latest = max((tuple(row) for batch in batches for row in batch[["fetched", "fetch_id", "added"]].itertuples(index=False)), key=lambda row: row[:2])
-        if held is None or latest[:2] > held[:2]:
-            state.update((int(latest[0]), int(latest[1]), latest[2]))
-            yield pd.DataFrame({"taken_back": [held[2] if held else "[]"], "added": [latest[2]]})
 
-    fields = ["puuid", "championId", "win", "kills", "deaths", "assists"]
+def match_rows(docs: DataFrame) -> DataFrame:
+    """What each successful document adds: the game's start, and the participants that count."""
     counted = F.filter("body.info.participants", lambda p: p.puuid.isNotNull() & p.championId.isNotNull())
-    listed = F.transform(counted, lambda p: F.struct(*[p[name].alias(name) for name in fields], F.col("body.info.gameCreation").alias("played")))
-    documents = successful(stream).select("match_ref", F.unix_micros("fetched_at").alias("fetched"), "fetch_id", F.coalesce(F.to_json(listed), F.lit("[]")).alias("added"))
-    return documents.groupBy("match_ref").applyInPandasWithState(
-        newer, "taken_back string, added string", "fetched long, fetch_id long, added string", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _summed(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy(*KEYS, "played").agg(*[F.sum(name).alias(name) for name in SUMS])
+    fields = [*KEYS, "win", "kills", "deaths", "assists"]
+    players = F.transform(counted, lambda p: F.struct(*[p[name].alias(name) for name in fields]))
+    return successful(docs).select("match_ref", "fetched_at", "fetch_id", F.col("body.info.gameCreation").alias("played"), players.alias("players"))
 
 
 class PlayerChampionTotals:
-    """The totals table, and the sums behind it with one delta for each micro-batch."""
+    """The totals table, and the matches behind it with one delta for each micro-batch."""
 
     def __init__(self, spark: SparkSession, store: TableStore, compact_every: int = 10):
         self.store = store
-        self.ledger = DeltaTable(spark, store, "champion_games", spark.createDataFrame([], _LEDGER).schema, _summed, compact_every=compact_every)
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch of `document_changes`; a replayed batch id is a no-op."""
-        kind = "array<struct<puuid:string,championId:int,win:boolean,kills:bigint,deaths:bigint,assists:bigint,played:bigint>>"
-        both = F.array(*[F.struct(F.lit(sign).alias("sign"), F.from_json(name, kind).alias("rows")) for sign, name in ((-1, "taken_back"), (1, "added"))])
-        rows = changes.select(F.inline(both)).select("sign", F.inline("rows"))
-        amounts = {"games": F.lit(1), "wins": F.coalesce("win", F.lit(False)).cast("bigint")}
-        self.ledger.append(
-            rows.select(*KEYS, "played", *[(F.col("sign") * amounts.get(name, F.coalesce(name, F.lit(0)))).cast("bigint").alias(name) for name in SUMS]), batch_id + 1
-        )
+        schema = spark.createDataFrame([], _MATCHES).schema
+        self.matches = DeltaTable(spark, store, "champion_matches", schema, lambda rows: latest_per_key(rows, ["match_ref"]), compact_every=compact_every)
+
+    def apply(self, docs: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch of documents; a replayed batch id is a no-op."""
+        self.matches.append(match_rows(docs), batch_id + 1)
 
     def publish(self) -> DataFrame:
         """Write the totals as a table, once for each state of the stream, and read it back."""
-        games = self.ledger.read()
-        totals = (
-            games.groupBy(*KEYS)
-            .agg(*[F.sum(name).alias(name) for name in SUMS], F.timestamp_millis(F.max(F.when(F.col("games") > 0, F.col("played")))).alias("last_game"))
-            .where("games > 0")
+        rows = self.matches.read().select("played", F.inline("players"))
+        amounts = {"games": F.count(F.lit(1)), "wins": F.count_if("win")}
+        totals = rows.groupBy(*KEYS).agg(
+            *[amounts.get(name, F.coalesce(F.sum(name), F.lit(0))).alias(name) for name in SUMS], F.timestamp_millis(F.max("played")).alias("last_game")
         )
-        self.store.publish(TOTALS, totals, version=self.ledger.latest() or 0)
+        self.store.publish(TOTALS, totals, version=self.matches.latest() or 0)
         return self.store.read(TOTALS, totals.schema)
 
 
@@ -93,8 +63,7 @@ def run_totals(spark: SparkSession, docs_path: str, work_dir: str, files_per_bat
     Running again with the same `work_dir` goes on where the last run stopped.
     """
     job = PlayerChampionTotals(spark, TableStore(spark, f"{work_dir}/tables"), compact_every)
-    changes = document_changes(read_stream(spark, docs_path, "match_docs", files_per_batch))
-    drain_with_batches(changes, f"{work_dir}/checkpoint", job.apply, TOTALS)
+    drain_with_batches(read_stream(spark, docs_path, "match_docs", files_per_batch), f"{work_dir}/checkpoint", job.apply, TOTALS)
     return job.publish()
 
 

@@ -65,3 +65,10 @@ def test_components_link_numbers_and_follow_corrections(docs, monkeypatch):
     monkeypatch.setattr(graph, "player_numbers", lambda docs: asked.append(docs) or player_numbers(docs))
     assert sorted(map(tuple, graph.coplay_components(docs).collect())) == [("p", "p", 3), ("q", "p", 3), ("s", "p", 3), ("t", "t", 2), ("u", "t", 2)]
     assert asked
+
+
+def test_totals_take_documents_as_they_land(spark, docs, scratch):
+    job = PlayerChampionTotals(spark, TableStore(spark, scratch))
+    job.apply(docs.where("fetch_id = 3"), 0)
+    job.apply(docs.where("fetch_id < 3"), 1)  # an older document of A_2 lands late
+    assert sorted((row.puuid, row.games, row.kills) for row in job.publish().collect()) == [("p", 1, 1), ("q", 2, 4), ("s", 1, 3)]
