@@ -67,6 +67,14 @@ def test_components_link_numbers_and_follow_corrections(docs, monkeypatch):
     assert asked
 
 
+def test_features_of_styles_are_computed_once(docs, monkeypatch):
+    made = []
+    features = styles.player_style_features(docs)
+    monkeypatch.setattr(styles, "player_style_features", lambda docs: made.append(docs) or features)
+    assert "Scan ExistingRDD" in _plan(styles.player_style_clusters(docs, k=2))
+    assert "FileScan" not in _plan(styles.player_style_clusters(docs, k=2)) and made
+
+
 def test_totals_take_documents_as_they_land(spark, docs, scratch):
     job = PlayerChampionTotals(spark, TableStore(spark, scratch))
     job.apply(docs.where("fetch_id = 3"), 0)
