@@ -67,6 +67,14 @@ def test_components_link_numbers_and_follow_corrections(docs, monkeypatch):
     assert asked
 
 
+def test_percentiles_are_joined_by_number_and_keep_unknown_players(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(percentiles, "player_numbers", lambda docs: asked.append(docs) or player_numbers(docs))
+    found = percentiles.performance_percentiles(_docs(spark, [(1, "A_1", 0, ["p", None])])).select("pos", "puuid", "gold").collect()
+    assert sorted(map(tuple, found)) == [(0, "p", 0.0), (1, None, 1.0)]
+    assert asked
+
+
 def test_features_of_styles_are_computed_once(docs, monkeypatch):
     made = []
     features = styles.player_style_features(docs)
