@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.operators.documents import current_participant_rows
-from ladderflow.session import checkpoint_root
 
 BEFORE = (Window.unboundedPreceding, -1)
 UPTO = (Window.unboundedPreceding, 0)
@@ -80,56 +79,40 @@ def player_streaks(stored: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     )
 
 
+def _joined_spans(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """Spans from `_s` to `_e` joined where the next begins at most `gap` after all earlier ends, per `keys`."""
+    order = Window.partitionBy(*keys).orderBy("_s", "_e")
+    last_end = F.max("_e").over(order.rowsBetween(*BEFORE))
+    opens = spans.withColumn("_opens", F.when(F.col("_s") <= last_end + gap, 0).otherwise(1))
+    numbered = opens.withColumn("_session", F.sum("_opens").over(order.rowsBetween(*UPTO)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("games").alias("games"), F.sum("wins").alias("wins")
+    )
+
+
 def player_sessions(docs: DataFrame, gap_minutes: int = 30, bucket_ms: int = 86_400_000) -> DataFrame:
     """Each player's games grouped into sessions split by breaks of more than `gap_minutes`.
 
     A game opens a new session when it starts more than the gap after the
     latest end among the earlier games (earlier sessions all ended before the
     current one began, so that is the latest end of the current session).
-    Games are bucketed by start time (`bucket_ms`, a day by default); the
-    latest end before a bucket and the number of sessions opened before it come
-    from the per-bucket summary. The narrow game rows are checkpointed once,
-    since every pass reads them.
+    Games are joined to sessions within a bucket of start times (`bucket_ms`, a
+    day by default) first. Breaks lie between these, so a player has a bounded
+    number of them a day, and they are joined across buckets in the same way.
     """
     rows = current_participant_rows(docs, ["puuid", "win"], info_fields=("gameCreation", "gameDuration"))
     games = rows.where(
         F.col("puuid").isNotNull() & F.col("gameCreation").isNotNull() & F.col("gameDuration").isNotNull()
     ).select(
         "puuid",
-        "match_ref",
-        "win",
-        F.col("gameCreation").alias("_start"),
-        (F.col("gameCreation") + F.col("gameDuration").cast("bigint") * 1000).alias("_end"),
         F.floor(F.col("gameCreation") / bucket_ms).alias("_b"),
+        F.col("gameCreation").alias("_s"),
+        (F.col("gameCreation") + F.col("gameDuration").cast("bigint") * 1000).alias("_e"),
+        F.lit(1).cast("bigint").alias("games"),
+        F.coalesce("win", F.lit(False)).cast("bigint").alias("wins"),
     )
-    # The game rows feed several passes; write them once to the checkpoint folder
-    # instead of re-reading and re-choosing the documents for each pass.
-    checkpoint_root(docs.sparkSession)
-    games = games.checkpoint()
-    ends = games.groupBy("puuid", "_b").agg(F.max("_end").alias("_bucket_end"))
-    ends = _prefix_before(ends, ["puuid"], "_b", {"_end_before": (F.max, "_bucket_end")}).select("puuid", "_b", "_end_before")
-    local = Window.partitionBy("puuid", "_b").orderBy("_start", "match_ref", "_end")
-    with_prev = games.join(ends, ["puuid", "_b"]).withColumn(
-        "_local_prev", F.max("_end").over(local.rowsBetween(*BEFORE))
-    )
-    prev_end = F.greatest("_end_before", "_local_prev")
-    opens = prev_end.isNull() | (F.col("_start") > prev_end + gap_minutes * 60 * 1000)
-    flagged = with_prev.withColumn("_opens", opens.cast("int")).withColumn(
-        "_local_sessions", F.sum("_opens").over(local.rowsBetween(*UPTO))
-    )
-    opened = flagged.groupBy("puuid", "_b").agg(F.sum("_opens").alias("_opened"))
-    opened = _prefix_before(opened, ["puuid"], "_b", {"_opened_before": (F.sum, "_opened")}).select(
-        "puuid", "_b", F.coalesce("_opened_before", F.lit(0)).alias("_opened_before")
-    )
-    numbered = flagged.join(opened, ["puuid", "_b"]).withColumn(
-        "_session", F.col("_opened_before") + F.col("_local_sessions")
-    )
-    sessions = numbered.groupBy("puuid", "_session").agg(
-        F.min("_start").alias("_s"),
-        F.max("_end").alias("_e"),
-        F.count(F.lit(1)).alias("games"),
-        F.count_if("win").alias("wins"),
-    )
+    gap = gap_minutes * 60 * 1000
+    sessions = _joined_spans(_joined_spans(games, ["puuid", "_b"], gap), ["puuid"], gap)
     return sessions.select(
         "puuid",
         F.timestamp_millis("_s").alias("session_start"),
