@@ -67,6 +67,14 @@ def test_components_link_numbers_and_follow_corrections(docs, monkeypatch):
     assert asked
 
 
+def test_ratings_are_kept_by_number(docs, monkeypatch):
+    asked = []
+    monkeypatch.setattr(ratings, "player_numbers", lambda docs: asked.append(docs) or player_numbers(docs))
+    found = {row.puuid: (row.rating, row.games) for row in ratings.daily_team_ratings(docs).collect()}
+    assert found == {"p": (1516.0, 1), "q": (1500.0, 2), "s": (1484.0, 1), "t": (1516.0, 1), "u": (1484.0, 1)}
+    assert asked
+
+
 def test_percentiles_are_joined_by_number_and_keep_unknown_players(spark, monkeypatch):
     asked = []
     monkeypatch.setattr(percentiles, "player_numbers", lambda docs: asked.append(docs) or player_numbers(docs))
