@@ -23,6 +23,16 @@ def _counted(champion, name=None, **counts):
     )
 
 
+def champion_totals(counts: DataFrame) -> DataFrame:
+    """Sums for each patch and champion, with the champion's smallest spelling.
+
+    They are summed by spelling first: a hash map can hold these sums, while the
+    smallest of many texts would need all rows sorted.
+    """
+    by_spelling = counts.groupBy("patch", "championId", "championName").agg(*[F.sum(c).alias(c) for c in _COUNTS])
+    return by_spelling.groupBy("patch", "championId").agg(F.min("championName").alias("championName"), *[F.sum(c).alias(c) for c in _COUNTS])
+
+
 def patch_balance_report(docs: DataFrame, drafts: DataFrame) -> DataFrame:
     """Pick, ban and win rate of every champion in every patch, next to those of the patch before.
 
@@ -49,12 +59,7 @@ def patch_balance_report(docs: DataFrame, drafts: DataFrame) -> DataFrame:
     )
     # Picks and bans of "no champion" are dropped; the first element of a game counts the game itself.
     real = F.filter(counted, lambda c: c.championId.isNotNull() & ((c.championId != _NO_CHAMPION) | (c.games == 1)))
-    totals = (
-        games.select("patch", F.inline(real))
-        .groupBy("patch", "championId")
-        .agg(F.min("championName").alias("championName"), *[F.sum(c).alias(c) for c in _COUNTS])
-        .checkpoint()
-    )
+    totals = champion_totals(games.select("patch", F.inline(real))).checkpoint()
 
     patches = totals.where(F.col("championId") == _NO_CHAMPION).select("patch", "games").collect()  # one row per patch
     numbers = lambda patch: tuple(int(part) for part in patch.split("."))

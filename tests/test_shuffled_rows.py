@@ -83,6 +83,13 @@ def test_percentiles_are_joined_by_number_and_keep_unknown_players(spark, monkey
     assert asked
 
 
+def test_patch_counts_are_summed_in_a_hash_map(spark):
+    games = spark.createDataFrame([("16.5", 7, "Ahn", 0, 0, 0, 1, 1), ("16.5", 7, "ahn", 0, 0, 0, 1, 0)], "patch string, championId int, championName string, games long, picked long, banned long, played long, won long")
+    totals = patches.champion_totals(games)
+    assert [(row.championName, row.played, row.won) for row in totals.collect()] == [("Ahn", 2, 1)]
+    assert "HashAggregate(keys=[patch" in _plan(totals) and "championName" in _shuffled(totals)[-1]
+
+
 def test_features_of_styles_are_computed_once(docs, monkeypatch):
     made = []
     features = styles.player_style_features(docs)
