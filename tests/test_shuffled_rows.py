@@ -53,6 +53,13 @@ def test_documents_fetched_once_are_not_shuffled(docs, job):
     assert "LeftAnti, BuildRight" in _plan(job(docs))
 
 
+def test_ranks_at_game_time_leave_documents_fetched_once_in_place(spark, docs):
+    pages = spark.createDataFrame([], schemas.LADDER_PAGES)
+    rows = game_ranks.rank_at_game_time(docs, pages)
+    assert rows.count() == 6
+    assert "LeftAnti, BuildRight" in _plan(rows)
+
+
 def test_players_have_their_own_numbers(docs):
     table, number = player_numbers(docs)
     rows = table.withColumn("again", number("puuid")).collect()
