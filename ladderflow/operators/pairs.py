@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import KEY, fold_column, ratio
 from ladderflow.operators.documents import current_documents
+from ladderflow.operators.player_numbers import player_numbers
 
 
 def _pairs(parts: Column, keep, emit) -> Column:
@@ -115,27 +116,26 @@ def duo_partners(docs: DataFrame, min_games: int = 5) -> DataFrame:
     """Pairs of players on the same team in at least `min_games` current documents.
 
     Within a document each player pair counts once, even if a player appears
-    twice; wins need both players' rows to have win true.
+    twice; wins need both players' rows to have win true. Pairs are counted as
+    pairs of numbers, and only those that are kept get their puuids.
     """
+    players, number = player_numbers(docs)
     current = current_documents(docs, (), ("puuid", "teamId", "win"))
-    parts = F.filter("participants", lambda p: p["puuid"].isNotNull() & p["teamId"].isNotNull())
-    pairs = current.select(
-        "match_ref",
-        F.explode(
-            _pairs(
-                parts,
-                lambda a, i, b, j: (a["teamId"] == b["teamId"]) & (a["puuid"] < b["puuid"]),
-                lambda a, b: F.struct(
-                    a["puuid"].alias("puuid_a"),
-                    b["puuid"].alias("puuid_b"),
-                    (F.coalesce(a["win"], F.lit(False)) & F.coalesce(b["win"], F.lit(False))).alias("both_win"),
-                ),
-            )
-        ).alias("x"),
+    known = F.filter("participants", lambda p: p["puuid"].isNotNull() & p["teamId"].isNotNull())
+    parts = F.transform(known, lambda p: F.struct(number(p["puuid"]).alias("player"), p["teamId"].alias("teamId"), F.coalesce(p["win"], F.lit(False)).alias("win")))
+    pairs = _pairs(
+        F.col("parts"),
+        lambda a, i, b, j: (a["teamId"] == b["teamId"]) & (a["player"] < b["player"]),
+        lambda a, b: F.struct(a["player"].alias("a"), b["player"].alias("b"), (a["win"] & b["win"]).alias("won")),
     )
-    # One row per (document, pair): all rows of both players must have win true.
-    per_doc = pairs.groupBy("match_ref", "x.puuid_a", "x.puuid_b").agg(F.bool_and("x.both_win").alias("won"))
-    out = per_doc.groupBy("puuid_a", "puuid_b").agg(
-        F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins")
+    # Of a pair found twice in a document, the row that isn't won counts.
+    once = F.filter(
+        F.array_distinct("pairs"),
+        lambda p: ~p["won"] | ~F.array_contains("pairs", F.struct(p["a"].alias("a"), p["b"].alias("b"), F.lit(False).alias("won"))),
+    )
+    rows = current.select(parts.alias("parts")).select(pairs.alias("pairs")).select(F.inline(once))
+    counts = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins")).where(F.col("games") >= min_games)
+    one, other = [players.select(F.col("player").alias(end), F.col("puuid").alias(f"_{end}")) for end in ("a", "b")]
+    return counts.join(one, "a").join(other, "b").select(
+        F.least("_a", "_b").alias("puuid_a"), F.greatest("_a", "_b").alias("puuid_b"), "games", "wins"
     )
-    return out.where(F.col("games") >= min_games)

@@ -48,7 +48,7 @@ def test_current_documents_are_the_latest_however_many_are_refetched(spark, docs
     assert sorted(map(tuple, found)) == [("A_1", 1), ("A_2", 3), ("A_3", 4)]
 
 
-@pytest.mark.parametrize("job", [players.player_first_last_seen, sequences.player_sessions, styles.player_style_features])
+@pytest.mark.parametrize("job", [players.player_first_last_seen, sequences.player_sessions, pairs.duo_partners, styles.player_style_features])
 def test_documents_fetched_once_are_not_shuffled(docs, job):
     assert "LeftAnti, BuildRight" in _plan(job(docs))
 
