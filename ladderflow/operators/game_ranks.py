@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ladderflow.functions.fetches import latest_per_key
 from ladderflow.operators import ladder
 from ladderflow.operators.asof import join_latest
-from ladderflow.operators.documents import current_documents, explode_participants
+from ladderflow.operators.documents import current_documents_in_place, explode_participants
 
 #: The ladder that each ranked queue counts for.
 QUEUES = {410: "ranked_solo", 460: "ranked_flex"}
@@ -28,7 +28,7 @@ def rank_at_game_time(docs: DataFrame, pages: DataFrame, top_n: int = 100) -> Da
     snapshots = boards.select("platform", "queue", F.unix_micros("fetched_at").alias("since"), F.col("fetched_at").alias("snapshot_at"), F.col("fetch_id").alias("snapshot"))
 
     queue = F.coalesce(*[F.when(F.col("queueId") == number, name) for number, name in QUEUES.items()])
-    games = current_documents(docs, ("gameId", "gameCreation", "platformId", "queueId"), ("puuid",)).select(
+    games = current_documents_in_place(docs, ("gameId", "gameCreation", "platformId", "queueId"), ("puuid",)).select(
         "match_ref", F.col("gameId").alias("matchId"), "participants", F.lower("platformId").alias("platform"), queue.alias("queue"), (F.col("gameCreation") * 1000).alias("began")
     )
     dated = join_latest(games, snapshots, ["platform", "queue"], "began", "since")

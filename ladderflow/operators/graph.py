@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderflow.functions.fetches import latest_per_key
-from ladderflow.operators.documents import current_documents, document_view
+from ladderflow.operators.documents import current_documents_in_place, document_view
 from ladderflow.operators.history import recent_match_ids
 from ladderflow.operators.player_numbers import player_numbers
 from ladderflow.session import checkpoint_root
@@ -58,7 +58,7 @@ def coplay_components(docs: DataFrame) -> DataFrame:
     left. In the end each component is named by its smallest puuid.
     """
     players, number = player_numbers(docs)
-    current = current_documents(docs, (), ("puuid",))
+    current = current_documents_in_place(docs, (), ("puuid",))
     team = current.select(F.array_distinct(F.transform(F.filter("participants.puuid", lambda p: p.isNotNull()), number)).alias("team"))
     links = team.select(F.array_min("team").alias("a"), F.explode("team").alias("b")).distinct().checkpoint()
     # A player whose matches were all corrected away is in no current document.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import KEY, fold_column, ratio
-from ladderflow.operators.documents import current_documents
+from ladderflow.operators.documents import current_documents, current_documents_in_place
 from ladderflow.operators.player_numbers import player_numbers
 
 
@@ -120,7 +120,7 @@ def duo_partners(docs: DataFrame, min_games: int = 5) -> DataFrame:
     pairs of numbers, and only those that are kept get their puuids.
     """
     players, number = player_numbers(docs)
-    current = current_documents(docs, (), ("puuid", "teamId", "win"))
+    current = current_documents_in_place(docs, (), ("puuid", "teamId", "win"))
     known = F.filter("participants", lambda p: p["puuid"].isNotNull() & p["teamId"].isNotNull())
     parts = F.transform(known, lambda p: F.struct(number(p["puuid"]).alias("player"), p["teamId"].alias("teamId"), F.coalesce(p["win"], F.lit(False)).alias("win")))
     pairs = _pairs(

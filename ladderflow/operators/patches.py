@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import ratio
 from ladderflow.functions.fetches import latest_per_key, successful
-from ladderflow.operators.documents import current_documents
+from ladderflow.operators.documents import current_documents_in_place
 
 RATES = ["pick_rate", "ban_rate", "win_rate"]
 _COUNTS = ["games", "picked", "banned", "played", "won"]
@@ -41,7 +41,7 @@ def patch_balance_report(docs: DataFrame, drafts: DataFrame) -> DataFrame:
     there, and no win rate. All counts of a game are made inside its own row and
     added up in one aggregation; what follows has one row per patch and champion.
     """
-    played = current_documents(docs, ("gameVersion",), ("championId", "championName", "win"))
+    played = current_documents_in_place(docs, ("gameVersion",), ("championId", "championName", "win"))
     played = played.withColumn("patch", F.regexp_extract("gameVersion", r"^[0-9]+\.[0-9]+", 0)).where(F.size("participants") > 0).where("patch <> ''")
     banned = latest_per_key(
         successful(drafts).select("match_ref", "fetch_id", "fetched_at", F.size("body.teams").alias("_teams"), F.flatten(F.filter("body.teams.bans", lambda b: b.isNotNull())).alias("bans")),

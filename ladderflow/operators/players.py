@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.champions import KEY, champion_key_map, ratio
-from ladderflow.operators.documents import current_documents, current_participant_rows
+from ladderflow.operators.documents import current_documents_in_place, current_participant_rows
 
 
 def player_summary(stored: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def one_trick_players(stored: DataFrame, min_games: int = 20, min_share: float =
 
 def player_first_last_seen(docs: DataFrame) -> DataFrame:
     """First and last game time, game count and platforms per player."""
-    current = current_documents(docs, ("gameCreation", "platformId"), ("puuid",)).where("gameCreation is not null")
+    current = current_documents_in_place(docs, ("gameCreation", "platformId"), ("puuid",)).where("gameCreation is not null")
     # Each match has one current document, so a player named once in it counts the match once.
     rows = current.select("gameCreation", "platformId", F.explode(F.array_distinct("participants.puuid")).alias("puuid")).where("puuid is not null")
     by_platform = rows.groupBy("puuid", "platformId").agg(

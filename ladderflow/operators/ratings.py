@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderflow.functions.fetches import utc_date_of_millis
-from ladderflow.operators.documents import current_documents
+from ladderflow.operators.documents import current_documents_in_place
 from ladderflow.operators.player_numbers import player_numbers
 from ladderflow.session import checkpoint_root
 
 
 def rated_games(docs: DataFrame, number: Callable[[Column | str], Column]) -> DataFrame:
     """(day, match_ref, teamId, player, score) for each distinct player of each countable game."""
-    current = current_documents(docs, ("gameCreation",), ("puuid", "teamId", "win"))
+    current = current_documents_in_place(docs, ("gameCreation",), ("puuid", "teamId", "win"))
     parts = F.col("participants")
     teams = F.array_distinct(F.filter(parts["teamId"], lambda t: t.isNotNull()))
 

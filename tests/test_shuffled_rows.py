@@ -44,7 +44,7 @@ def _shuffled(df):
 @pytest.mark.parametrize("listed", [0, 100])
 def test_current_documents_are_the_latest_however_many_are_refetched(spark, docs, monkeypatch, listed):
     monkeypatch.setattr(documents, "LISTED_REFETCHES", listed, raising=False)
-    found = documents.current_documents(docs, (), None).select("match_ref", "fetch_id").collect()
+    found = documents.current_documents_in_place(docs, (), None).select("match_ref", "fetch_id").collect()
     assert sorted(map(tuple, found)) == [("A_1", 1), ("A_2", 3), ("A_3", 4)]
 
 
