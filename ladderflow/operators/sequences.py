@@ -79,17 +79,6 @@ def player_streaks(stored: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     )
 
 
-def _joined_spans(spans: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """Spans from `_s` to `_e` joined where the next begins at most `gap` after all earlier ends, per `keys`."""
-    order = Window.partitionBy(*keys).orderBy("_s", "_e")
-    last_end = F.max("_e").over(order.rowsBetween(*BEFORE))
-    opens = spans.withColumn("_opens", F.when(F.col("_s") <= last_end + gap, 0).otherwise(1))
-    numbered = opens.withColumn("_session", F.sum("_opens").over(order.rowsBetween(*UPTO)))
-    return numbered.groupBy(*keys, "_session").agg(
-        F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("games").alias("games"), F.sum("wins").alias("wins")
-    )
-
-
 def player_sessions(docs: DataFrame, gap_minutes: int = 30, bucket_ms: int = 86_400_000) -> DataFrame:
     """Each player's games grouped into sessions split by breaks of more than `gap_minutes`.
 
@@ -97,8 +86,9 @@ def player_sessions(docs: DataFrame, gap_minutes: int = 30, bucket_ms: int = 86_
     latest end among the earlier games (earlier sessions all ended before the
     current one began, so that is the latest end of the current session).
     Games are joined to sessions within a bucket of start times (`bucket_ms`, a
-    day by default) first. Breaks lie between these, so a player has a bounded
-    number of them a day, and they are joined across buckets in the same way.
+    day by default) first. Breaks lie between these, so a bucket has a bounded
+    number of them, which fit one row. Across buckets, a session goes on with
+    those that begin too soon after the latest end before their bucket.
     """
     rows = current_participant_rows(docs, ["puuid", "win"], info_fields=("gameCreation", "gameDuration"))
     games = rows.where(
@@ -112,7 +102,20 @@ def player_sessions(docs: DataFrame, gap_minutes: int = 30, bucket_ms: int = 86_
         F.coalesce("win", F.lit(False)).cast("bigint").alias("wins"),
     )
     gap = gap_minutes * 60 * 1000
-    sessions = _joined_spans(_joined_spans(games, ["puuid", "_b"], gap), ["puuid"], gap)
+    totals = [F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("games").alias("games"), F.sum("wins").alias("wins")]
+    local = Window.partitionBy("puuid", "_b").orderBy("_s", "_e")
+    opens = F.when(F.col("_s") <= F.max("_e").over(local.rowsBetween(*BEFORE)) + gap, 0).otherwise(1)
+    numbered = games.withColumn("_opens", opens).withColumn("_local", F.sum("_opens").over(local.rowsBetween(*UPTO)))
+    spans = numbered.groupBy("puuid", "_b", "_local").agg(*totals)
+    buckets = spans.groupBy("puuid", "_b").agg(F.max("_e").alias("_end"), F.collect_list(F.struct("_s", "_e", "games", "wins")).alias("_spans"))
+
+    buckets = _prefix_before(buckets, ["puuid"], "_b", {"_end_before": (F.max, "_end")})
+    new = F.filter("_spans", lambda span: F.col("_end_before").isNull() | (span["_s"] > F.col("_end_before") + gap))
+    buckets = buckets.withColumn("_new", F.transform(new, lambda span: span["_s"])).withColumn("_opened", F.size("_new"))
+    buckets = _prefix_before(buckets, ["puuid"], "_b", {"_opened_before": (F.sum, "_opened")})
+    found = buckets.select("puuid", "_new", F.coalesce("_opened_before", F.lit(0)).alias("_opened_before"), F.inline("_spans"))
+    session = F.col("_opened_before") + F.size(F.filter("_new", lambda start: start <= F.col("_s")))
+    sessions = found.groupBy("puuid", session.alias("_session")).agg(*totals)
     return sessions.select(
         "puuid",
         F.timestamp_millis("_s").alias("session_start"),
