@@ -12,13 +12,19 @@ each document leaves out as many of its most common parities as still leaves
 one in common with every similar document. Passages that very many documents
 share, such as licences, then don't make them candidates of each other.
 
-Candidates that share a bucket are then narrowed down by 256-bit parity
-sketches, whose Hamming distance is a lower bound for the number of differing
-shingles, and compared in full.
+Documents that seem related are gathered in families first, and compared in full
+there. Only candidates from different families are paired one by one. They are
+narrowed down by 256-bit parity sketches, whose Hamming distance is a lower bound
+for the number of differing shingles, and compared in full, too. Edited copies of
+one text have most parities in common even where they aren't similar enough to
+link. So families take in documents well below that similarity; otherwise the
+pairs between families would grow with the square of the number of copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -31,6 +37,8 @@ from ladderflow.llm.words import LOWER_ASCII, WordHashes, Windows, mixed, stored
 
 SHINGLE = 5
 SIMILAR_PERCENT = 80
+#: Documents that seem at least this similar are put in one family. This decides where they are compared, not which ones link.
+RELATED_PERCENT = 50
 #: Further deals of the shingles for documents with too many empty buckets.
 DEALS = 4
 #: Families are formed from the smallest shared parities of each document and its neighbours there.
@@ -124,23 +132,29 @@ def _similar(a: np.ndarray | Column, b, common):
     return 100 * common >= SIMILAR_PERCENT * (a + b - common)
 
 
-def _possible(one: str, other: str) -> Column:
+def _may_link(apart: Column, total: Column, bits: int) -> Column:
+    """Whether two sets of `total` elements in all can be similar, with sketches `apart` bits from each other."""
+    return apart * (100 + SIMILAR_PERCENT) <= (100 - SIMILAR_PERCENT) * total
+
+
+def _related(apart: Column, total: Column, bits: int) -> Column:
+    """Whether the sketches are no further apart than those of sets with `RELATED_PERCENT` are on average."""
+    differing = total * ((100 - RELATED_PERCENT) / (100 + RELATED_PERCENT))
+    return apart <= (1 - F.exp(differing * (-2 / bits))) * (bits / 2)
+
+
+def _possible(one: str, other: str, percent: int, near: Callable[[Column, Column, int], Column]) -> Column:
     """Whether sizes and sketches of two rows allow the similarity."""
     a, b = F.col(f"{one}.size"), F.col(f"{other}.size")
     apart = sum((F.bit_count(F.col(f"{one}.{s}").bitwiseXOR(F.col(f"{other}.{s}"))) for s in SKETCH), F.lit(0))
-    return (F.least(a, b) * 100 >= SIMILAR_PERCENT * F.greatest(a, b)) & (apart * (100 + SIMILAR_PERCENT) <= (100 - SIMILAR_PERCENT) * (a + b))
+    return (F.least(a, b) * 100 >= percent * F.greatest(a, b)) & near(apart, a + b, 64 * len(SKETCH))
 
 
-def _narrowed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _narrowed(pairs: DataFrame, docs: DataFrame, near: Callable[[Column, Column, int], Column]) -> DataFrame:
     """The pairs whose long sketches allow the similarity."""
     side = lambda name: docs.select(F.col("row").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return (
-        pairs.join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(apart * (100 + SIMILAR_PERCENT) <= (100 - SIMILAR_PERCENT) * (F.col("size_a") + F.col("size_b")))
-        .select("a", "b")
-    )
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(near(apart, F.col("size_a") + F.col("size_b"), LONG_BITS)).select("a", "b")
 
 
 def _linked_in_family(table: pa.Table) -> pa.Table:
@@ -243,26 +257,26 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .select(
             F.col("doc.row").alias("a"),
             F.explode(
-                F.filter(F.array(*(F.when(_possible("doc", f"near{n}"), F.col(f"near{n}.row")) for n in range(1, NEAR + 1))), lambda x: x.isNotNull())
+                F.filter(F.array(*(F.when(_possible("doc", f"near{n}", RELATED_PERCENT, _related), F.col(f"near{n}.row")) for n in range(1, NEAR + 1))), lambda x: x.isNotNull())
             ).alias("b"),
         )
     )
     described_docs = everything.where("size(shared) > 0")
-    families = stored(components(_narrowed(pairs.distinct(), described_docs)), "families")
+    families = stored(components(_narrowed(pairs.distinct(), described_docs, _related)), "families")
     # Similar documents that ended up in different families still share a parity.
     placed = chosen.join(families.toDF("row", "component"), "row", "left").select(
         F.explode("shared").alias("parity"), doc, F.coalesce("component", "row").alias("family")
     )
     one, two = placed.alias("one"), placed.alias("two")
     across = stored(
-        one.join(two, (F.col("one.parity") == F.col("two.parity")) & (F.col("one.family") < F.col("two.family")) & _possible("one.doc", "two.doc"))
+        one.join(two, (F.col("one.parity") == F.col("two.parity")) & (F.col("one.family") < F.col("two.family")) & _possible("one.doc", "two.doc", SIMILAR_PERCENT, _may_link))
         .select(F.col("one.doc.row").alias("a"), F.col("two.doc.row").alias("b"))
         .distinct(),
         "across",
     )
     # Each such pair is compared as a family of its own, numbered below zero. The
     # numbers are stored before the pairs are taken apart, so that both ends keep the same one.
-    across = stored(_narrowed(across, described_docs).withColumn("component", -1 - F.monotonically_increasing_id()), "across")
+    across = stored(_narrowed(across, described_docs, _may_link).withColumn("component", -1 - F.monotonically_increasing_id()), "across")
     numbered = across.select("component", F.explode(F.array("a", "b")).alias("node"))
     links = _compared(described_docs.select("row", "packed"), families.unionByName(numbered))
     groups = components(links)

@@ -150,6 +150,28 @@ def test_similar_documents_outside_of_any_family_are_linked(spark, monkeypatch):
     assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(0, 0), (1, 0), (2, 2)]
 
 
+def test_edited_copies_of_one_text_are_not_paired_one_by_one(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = []
+    for doc in range(40):  # about 0.65 alike, so that none of them link
+        words = [f"w{i}" for i in range(1000)]
+        for n, at in enumerate(rng.sample(range(1000), 23)):
+            words[at] = f"edit{doc}-{n}"
+        texts.append((doc, " ".join(words)))
+    pairs, stored = [], jaccard_join.stored
+
+    def counted(df, name):
+        written = stored(df, name)
+        if name == "across":
+            pairs.append(written.count())
+        return written
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    found = jaccard_join.similar_documents(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(row.component_id for row in found.collect()) == list(range(40))
+    assert pairs[0] <= len(texts)
+
+
 def test_comparing_shared_shingles_in_steps_gives_the_same_links(monkeypatch):
     pack = jaccard_join.zstandard.ZstdCompressor().compress
     texts = [(row[0], row[1].encode()) for row in _rows()[:32]]
