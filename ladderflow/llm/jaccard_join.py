@@ -13,12 +13,12 @@ one in common with every similar document. Passages that very many documents
 share, such as licences, then don't make them candidates of each other.
 
 Documents that seem related are gathered in families first, and compared in full
-there. Only candidates from different families are paired one by one. They are
-narrowed down by 256-bit parity sketches, whose Hamming distance is a lower bound
-for the number of differing shingles, and compared in full, too. Edited copies of
-one text have most parities in common even where they aren't similar enough to
-link. So families take in documents well below that similarity; otherwise the
-pairs between families would grow with the square of the number of copies.
+there. Similar documents that ended up in different families still share a parity.
+So the holders of each parity that several families share are compared by 2,048-bit
+parity sketches, whose Hamming distance is a lower bound for the number of differing
+shingles. Links that connect those that can be similar form further families, which
+are compared in full, too. There are fewer such links than holders, while the pairs
+would grow with the square of the number of copies of a text.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ LONG_BITS = 2048
 BROADCAST_MEMBERS = 2_000_000
 #: Documents of a family that are compared in one task.
 BLOCK_DOCS = 2000
+#: Holders of parities that are compared by their sketches in one task, unless one parity has more.
+GROUP_HOLDERS = 4000
 #: Shared shingles that a task looks at together; this bounds memory only.
 SHARED_AT_ONCE = 1_000_000
 
@@ -128,11 +130,11 @@ def _sketch(items: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(np.bincount((items & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).view(np.int64)
 
 
-def _similar(a: np.ndarray | Column, b, common):
+def _similar(a: np.ndarray, b, common):
     return 100 * common >= SIMILAR_PERCENT * (a + b - common)
 
 
-def _may_link(apart: Column, total: Column, bits: int) -> Column:
+def _may_link(apart: np.ndarray, total: np.ndarray) -> np.ndarray:
     """Whether two sets of `total` elements in all can be similar, with sketches `apart` bits from each other."""
     return apart * (100 + SIMILAR_PERCENT) <= (100 - SIMILAR_PERCENT) * total
 
@@ -143,18 +145,36 @@ def _related(apart: Column, total: Column, bits: int) -> Column:
     return apart <= (1 - F.exp(differing * (-2 / bits))) * (bits / 2)
 
 
-def _possible(one: str, other: str, percent: int, near: Callable[[Column, Column, int], Column]) -> Column:
-    """Whether sizes and sketches of two rows allow the similarity."""
+def _seem_related(one: str, other: str) -> Column:
+    """Whether two rows seem related by their sizes and short sketches."""
     a, b = F.col(f"{one}.size"), F.col(f"{other}.size")
     apart = sum((F.bit_count(F.col(f"{one}.{s}").bitwiseXOR(F.col(f"{other}.{s}"))) for s in SKETCH), F.lit(0))
-    return (F.least(a, b) * 100 >= percent * F.greatest(a, b)) & near(apart, a + b, 64 * len(SKETCH))
+    return (F.least(a, b) * 100 >= RELATED_PERCENT * F.greatest(a, b)) & _related(apart, a + b, 64 * len(SKETCH))
 
 
-def _narrowed(pairs: DataFrame, docs: DataFrame, near: Callable[[Column, Column, int], Column]) -> DataFrame:
-    """The pairs whose long sketches allow the similarity."""
+def _narrowed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs that seem related by their long sketches, too."""
     side = lambda name: docs.select(F.col("row").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(near(apart, F.col("size_a") + F.col("size_b"), LONG_BITS)).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_related(apart, F.col("size_a") + F.col("size_b"), LONG_BITS)).select("a", "b")
+
+
+def _connecting(ids: np.ndarray, alike: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect each document with the earlier ones that `alike` tells for its place."""
+    parent = np.arange(len(ids))
+    links = []
+    for doc in range(1, len(ids)):
+        for other in np.unique(parent[:doc][alike(doc)]):
+            if parent[doc] != other:
+                links.append((ids[doc], ids[other]))
+                low, high = sorted((parent[doc], other))
+                parent[parent == high] = low
+    return links
+
+
+def _links_table(links: list[tuple[int, int]]) -> pa.Table:
+    a, b = zip(*links) if links else ((), ())
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def _linked_in_family(table: pa.Table) -> pa.Table:
@@ -175,23 +195,59 @@ def _linked_in_family(table: pa.Table) -> pa.Table:
     del items, owner, order, ranked, first
     step = max(1, SHARED_AT_ONCE // len(ids))  # a shingle has at most one holder a document
     ends = np.cumsum(sizes)
-    parent = np.arange(len(ids))
-    links = []
-    for doc in range(1, len(ids)):
+
+    def alike(doc: int) -> np.ndarray:
         own = code[ends[doc] - sizes[doc] : ends[doc]]
         common = np.zeros(len(ids), np.int64)
         for some in (own[i : i + step] for i in range(0, len(own), step)):
             begin, count = starts[some], starts[some + 1] - starts[some]
             at = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
             common += np.bincount(holders[at], minlength=len(ids))
-        common = common[:doc]
-        for other in np.unique(parent[:doc][_similar(sizes[:doc], sizes[doc], common)]):
-            if parent[doc] != other:
-                links.append((ids[doc], ids[other]))
-                low, high = sorted((parent[doc], other))
-                parent[parent == high] = low
-    a, b = zip(*links) if links else ((), ())
-    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        return _similar(sizes[:doc], sizes[doc], common[:doc])
+
+    return _links_table(_connecting(ids, alike))
+
+
+def _linked_by_sketch(table: pa.Table) -> pa.Table:
+    """Links that connect documents of different families which share a parity and can be similar."""
+    table = table.sort_by([("held", "ascending"), ("row", "ascending")])  # so that links found at several parities are the same
+    held, ids, families, sizes = (table.column(name).to_numpy() for name in ("held", "row", "family", "size"))
+    sketches = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    links = []
+    borders = np.flatnonzero(held[1:] != held[:-1]) + 1
+    for start, end in zip([0, *borders], [*borders, len(ids)]):
+        family, size, sketch = families[start:end], sizes[start:end], sketches[start:end]
+
+        def alike(doc: int) -> np.ndarray:
+            apart = np.bitwise_count(sketch[:doc] ^ sketch[doc]).sum(axis=1, dtype=np.int64)
+            low, high = np.minimum(size[:doc], size[doc]), np.maximum(size[:doc], size[doc])
+            return (family[:doc] != family[doc]) & (100 * low >= SIMILAR_PERCENT * high) & _may_link(apart, low + high)
+
+        links += _connecting(ids[start:end], alike)
+    return _links_table(list(set(links)))
+
+
+def _across(placed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Families of documents that can be similar but are in different families (`placed`: `parity`, `row`, `family`)."""
+    mixed = (
+        placed.groupBy("parity")
+        .agg(F.count("*").alias("holders"), F.min("family").alias("low"), F.max("family").alias("high"), F.bit_xor(F.xxhash64("row")).alias("who"))
+        .where("low < high")
+        .groupBy("holders", "low", "high", "who")  # copies share very many parities, of which one will do
+        .agg(F.min("parity").alias("parity"))
+        .select("parity", F.ceil(F.col("holders") / BLOCK_DOCS).cast("int").alias("blocks"))
+    )
+    rows = stored(placed.join(mixed, "parity"), "across")
+    groups = 1 + rows.count() // GROUP_HOLDERS
+    block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
+    links = (
+        rows.join(docs.select("row", "size", "sketch"), "row")
+        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("row", "family", "size", "sketch", F.xxhash64("parity", F.least("block", "other"), F.greatest("block", "other")).alias("held"))
+        .groupBy(F.pmod("held", F.lit(groups)))
+        .applyInArrow(_linked_by_sketch, "a long, b long")
+    )
+    return components(links)
 
 
 def _compared(sets: DataFrame, families: DataFrame) -> DataFrame:
@@ -257,28 +313,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .select(
             F.col("doc.row").alias("a"),
             F.explode(
-                F.filter(F.array(*(F.when(_possible("doc", f"near{n}", RELATED_PERCENT, _related), F.col(f"near{n}.row")) for n in range(1, NEAR + 1))), lambda x: x.isNotNull())
+                F.filter(F.array(*(F.when(_seem_related("doc", f"near{n}"), F.col(f"near{n}.row")) for n in range(1, NEAR + 1))), lambda x: x.isNotNull())
             ).alias("b"),
         )
     )
     described_docs = everything.where("size(shared) > 0")
-    families = stored(components(_narrowed(pairs.distinct(), described_docs, _related)), "families")
-    # Similar documents that ended up in different families still share a parity.
+    families = stored(components(_narrowed(pairs.distinct(), described_docs)), "families")
     placed = chosen.join(families.toDF("row", "component"), "row", "left").select(
-        F.explode("shared").alias("parity"), doc, F.coalesce("component", "row").alias("family")
-    )
-    one, two = placed.alias("one"), placed.alias("two")
-    across = stored(
-        one.join(two, (F.col("one.parity") == F.col("two.parity")) & (F.col("one.family") < F.col("two.family")) & _possible("one.doc", "two.doc", SIMILAR_PERCENT, _may_link))
-        .select(F.col("one.doc.row").alias("a"), F.col("two.doc.row").alias("b"))
-        .distinct(),
-        "across",
+        F.explode("shared").alias("parity"), "row", F.coalesce("component", "row").alias("family")
     )
-    # Each such pair is compared as a family of its own, numbered below zero. The
-    # numbers are stored before the pairs are taken apart, so that both ends keep the same one.
-    across = stored(_narrowed(across, described_docs, _may_link).withColumn("component", -1 - F.monotonically_increasing_id()), "across")
-    numbered = across.select("component", F.explode(F.array("a", "b")).alias("node"))
-    links = _compared(described_docs.select("row", "packed"), families.unionByName(numbered))
+    across = _across(placed, described_docs).withColumn("component", -1 - F.col("component"))  # numbered apart from the others
+    links = _compared(described_docs.select("row", "packed"), families.unionByName(across))
     groups = components(links)
     member = (
         everything.select("row", "doc_id", *alike)

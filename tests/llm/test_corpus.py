@@ -172,6 +172,22 @@ def test_edited_copies_of_one_text_are_not_paired_one_by_one(spark, monkeypatch)
     assert pairs[0] <= len(texts)
 
 
+def test_copies_in_different_families_are_not_linked_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALLEST", 0)  # each document is a family of its own
+    words = " ".join(f"w{i}" for i in range(300))
+    texts = [(doc, f"{words} edit{doc}") for doc in range(60)]
+    links, connected = [], jaccard_join.components
+
+    def counted(found):
+        links.append(found.distinct().count())
+        return connected(found)
+
+    monkeypatch.setattr(jaccard_join, "components", counted)
+    found = jaccard_join.similar_documents(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert max(links) < 4 * len(texts)
+
+
 def test_comparing_shared_shingles_in_steps_gives_the_same_links(monkeypatch):
     pack = jaccard_join.zstandard.ZstdCompressor().compress
     texts = [(row[0], row[1].encode()) for row in _rows()[:32]]
