@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ladderflow import schemas
@@ -115,6 +116,25 @@ def test_erasing_players_reaches_all_tables_once(spark, scratch):
     assert [store.versions(f"{name}_slices") for name in tables] == versions
 
 
+@pytest.mark.parametrize("listed", [0, 100])
+def test_erasing_players_moves_only_documents_that_have_some(spark, scratch, monkeypatch, listed):
+    monkeypatch.setattr(erasure, "LISTED_DOCS", listed, raising=False)
+    docs = [doc(n, f"NX1_{n}", 0, {"gameId": n, "participants": [{"puuid": "ab"[n == 1]}, {"puuid": "c"}]}) for n in (1, 2, 3)]
+    frame(spark, "match_docs", docs).write.parquet(f"{scratch}/match_docs.parquet")
+    store = TableStore(spark, f"{scratch}/tables", initial={"match_docs": f"{scratch}/match_docs.parquet"})
+    table, plans, replace = SlicedTable(store, "match_docs", schemas.MATCH_DOCS, "fetched_at", 86_400), [], SlicedTable.replace
+
+    def planned(self, rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(self, rows, *args, **kwargs)
+
+    monkeypatch.setattr(SlicedTable, "replace", planned)
+    assert erasure.erase_participants(table, spark.createDataFrame([("b",)], "puuid string")) == 1
+    found = {row.fetch_id: [p.puuid for p in row.body.info.participants] for row in table.read().collect()}
+    assert found == {1: ["c"], 2: ["a", "c"], 3: ["a", "c"]}
+    assert ("LeftAnti, BuildRight" in plans[0]) == (listed > 0)
+
+
 def _timeline(fetch_id, ref, minutes, events, participants=((1, "a"), (1, "x"), (2, None))):
     body = {"participants": [{"participantId": n, "puuid": p} for n, p in participants], "events": events}
     return {"fetch_id": fetch_id, "match_ref": ref, "fetched_at": at(minutes), "http_status": 200, "body": body}
