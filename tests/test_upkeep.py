@@ -135,6 +135,20 @@ def test_erasing_players_moves_only_documents_that_have_some(spark, scratch, mon
     assert ("LeftAnti, BuildRight" in plans[0]) == (listed > 0)
 
 
+@pytest.mark.parametrize("listed", [0, 100])
+def test_changes_leave_matches_of_one_version_in_place(spark, scratch, monkeypatch, listed):
+    monkeypatch.setattr("ladderflow.sources.slices.LISTED_VALUES", listed, raising=False)
+    rows = lambda *found: frame(spark, "participant_stats", [{"matchId": match, "puuid": puuid, "kills": kills} for match, puuid, kills in found])
+    rows((1, "a", 1), (1, "b", 1), (1, "c", 1), (2, "a", 1), (None, "a", 1)).write.parquet(f"{scratch}/stats.parquet")
+    table = loads.participants_table(TableStore(spark, f"{scratch}/tables", initial={"participant_stats": f"{scratch}/stats.parquet"}))
+    table.replace(rows((1, "a", 1), (1, "b", 2), (1, "d", 1), (3, "a", 1)), [0])
+    changes = table.changes(["matchId", "puuid"], 0, 1)
+    assert sorted((row.matchId, row.puuid, row.change, row.kills) for row in changes.collect()) == [
+        (1, "b", "update", 2), (1, "c", "delete", 1), (1, "d", "insert", 1), (2, "a", "delete", 1), (3, "a", "insert", 1),
+    ]
+    assert ("LeftAnti, BuildRight" in changes._jdf.queryExecution().executedPlan().toString()) == (listed > 0)
+
+
 def _timeline(fetch_id, ref, minutes, events, participants=((1, "a"), (1, "x"), (2, None))):
     body = {"participants": [{"participantId": n, "puuid": p} for n, p in participants], "events": events}
     return {"fetch_id": fetch_id, "match_ref": ref, "fetched_at": at(minutes), "http_status": 200, "body": body}
