@@ -3,8 +3,9 @@
 States (such as ladder snapshots) are turned into intervals, each from its own
 time to that of the next state. Time is cut into slots, and every slot also gets
 the state that was in force when it began. So each event finds its state within
-its own slot, and the join is dealt out by keys and slot: events that all share
-one key still spread over many tasks.
+its own slot. If the intervals are few enough to be sent to every executor, events
+stay where they are. Otherwise the join is dealt out by keys and slot: events that
+all share one key still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderflow.session import checkpoint_root
+
 HOUR_MICROS = 3_600_000_000
+#: Up to so many intervals are sent to every executor (about 100 bytes each).
+LISTED_INTERVALS = 1_000_000
 
 
 def join_latest(events: DataFrame, states: DataFrame, on: Sequence[str], at: str, since: str, slot: int = HOUR_MICROS) -> DataFrame:
@@ -39,6 +44,10 @@ def join_latest(events: DataFrame, states: DataFrame, on: Sequence[str], at: str
     )
     following = Window.partitionBy(*on, "_slot").orderBy(since)
     intervals = keyed.unionByName(carried).withColumn("_until", F.lead(since).over(following))
+    checkpoint_root(events.sparkSession)
+    intervals = intervals.checkpoint()
+    if intervals.count() <= LISTED_INTERVALS:
+        intervals = F.broadcast(intervals)
     event, state = events.withColumn("_slot", number(at)).alias("event"), intervals.alias("state")
     same = [F.col(f"event.{name}") == F.col(f"state.{name}") for name in [*on, "_slot"]]
     in_force = (F.col(f"state.{since}") <= F.col(f"event.{at}")) & (F.col("state._until").isNull() | (F.col(f"event.{at}") < F.col("state._until")))

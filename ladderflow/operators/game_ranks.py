@@ -12,6 +12,8 @@ from ladderflow.operators.documents import current_documents_in_place, explode_p
 
 #: The ladder that each ranked queue counts for.
 QUEUES = {410: "ranked_solo", 460: "ranked_flex"}
+#: Up to so many players of leaderboards are listed on every executor (8 bytes each, and their hash table).
+LISTED_PLAYERS = 5_000_000
 
 
 def rank_at_game_time(docs: DataFrame, pages: DataFrame, top_n: int = 100) -> DataFrame:
@@ -40,7 +42,15 @@ def rank_at_game_time(docs: DataFrame, pages: DataFrame, top_n: int = 100) -> Da
         .groupBy(F.col("fetch_id").alias("snapshot"), "puuid")
         .agg(F.min_by(F.struct("leaguePoints", "leaderboardRank"), "leaderboardRank").alias("_place"))
     )
-    return rows.join(ranks, ["snapshot", "puuid"], "left").select(
+    # Players who are on no leaderboard at all need no lookup, so their rows stay in place.
+    known = ranks.select(F.xxhash64("puuid").alias("_player")).distinct().checkpoint()
+    if known.count() <= LISTED_PLAYERS:
+        may_rank = F.col("snapshot").isNotNull() & (F.xxhash64("puuid") == F.col("_player"))
+        theirs, others = (rows.join(F.broadcast(known), may_rank, how) for how in ("left_semi", "left_anti"))
+        ranked = theirs.join(ranks, ["snapshot", "puuid"], "left").unionByName(others, allowMissingColumns=True)
+    else:
+        ranked = rows.join(ranks, ["snapshot", "puuid"], "left")
+    return ranked.select(
         "match_ref",
         F.col("pos").cast("int").alias("pos"),
         "matchId",

@@ -5,8 +5,10 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter, defaultdict
 
+import pytest
+
 from ladderflow.functions.champions import fold_name
-from ladderflow.operators import documents
+from ladderflow.operators import asof, documents, game_ranks
 from ladderflow.operators.asof import join_latest
 from ladderflow.plans import learned, reports
 from ladderflow.sources import read_match_docs, read_participant_stats, read_players
@@ -45,6 +47,24 @@ def test_as_of_join_across_slots_and_without_states(spark):
     assert got == {("a", 0): None, ("a", 5): "x", ("a", 9): "y", ("a", 10): "y", ("a", 25): "y", ("a", 99): "z", ("a", None): None, ("b", 5): None, (None, 5): None}
 
 
+@pytest.mark.parametrize("listed", [0, 100_000])
+def test_as_of_join_leaves_events_in_place_where_states_are_few(spark, monkeypatch, listed):
+    monkeypatch.setattr(asof, "LISTED_INTERVALS", listed, raising=False)
+    monkeypatch.setattr(game_ranks, "LISTED_PLAYERS", listed, raising=False)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        events = spark.createDataFrame([("a", 3), ("a", 7), ("b", 7)], "k string, t long")
+        found = join_latest(events, spark.createDataFrame([("a", 5, "x")], "k string, since long, v string"), ["k"], "t", "since")
+        assert sorted((row.k, row.t, row.v) for row in found.collect()) == [("a", 3, None), ("a", 7, "x"), ("b", 7, None)]
+        assert ("LeftOuter, BuildRight" in found._jdf.queryExecution().executedPlan().toString()) == (listed > 0)
+        ranks = reports.rank_at_game_time(spark, data_dir("odd"))
+        assert ("_player" in ranks._jdf.queryExecution().executedPlan().toString()) == (listed > 0)
+        test_ranks_are_those_of_the_latest_earlier_snapshot(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def test_player_pages_equal_plain_counts_and_the_written_records(spark, scratch):
     folder = data_dir("odd")
     stored = read_participant_stats(spark, folder).collect()
